@@ -84,14 +84,16 @@ def patch_rows(base: DataFrame, changes: DataFrame, entity: str, key: str, field
     """
     casts = casts or {}
     log = change_log(changes, entity, fields).where(F.col("op") == "edit")
-    latest = log.groupBy("key").agg(F.max_by("_p", F.struct("changed_at", "change_id")).alias("_patch"))
+    # The struct wrapper keeps an edit whose payload is null visible as a patch.
+    latest = log.groupBy("key").agg(
+        F.max_by(F.struct("_p"), F.struct("changed_at", "change_id")).alias("_patch"))
     d = base.withColumnRenamed(key, "key").join(latest, "key", "left")
     out = [F.col("key").alias(key)]
     for c in base.columns:
         if c == key:
             continue
         if c in fields:
-            v = F.col("_patch")[c]
+            v = F.col("_patch")["_p"][c]
             v2 = v.try_cast(casts[c]) if c in casts else v
             out.append(F.when(_present(v), v2).otherwise(F.col(c)).cast(base.schema[c].dataType).alias(c))
         else:
