@@ -87,3 +87,15 @@ def append_jdbc_table(df: DataFrame, url: str, table: str, batch_size: int = 100
     props = dict(properties or {})
     props["batchsize"] = str(batch_size)
     df.write.jdbc(url, table, mode="append", properties=props)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of the Parquet files that land under its path.
+
+    The path is given as a one-name pattern so that a table held as a single file and
+    a table held as a folder of part files are both accepted by the file source.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
