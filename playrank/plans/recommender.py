@@ -238,17 +238,35 @@ def export_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_table(load_model(spark, root))
 
 
+RECOMMENDATION_SCHEMA = "user int, rank int, item int, score double, name string"
+
+
+def export_recommendations(recs: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write recommendations to a new dated folder below ``root``/recommendations.
+
+    ``fmt`` "parquet" keeps the typed rows; "text" writes one tab-separated line per
+    row (user, rank, item, score, name). Returns the folder.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{root.rstrip('/')}/recommendations/{stamp}"
+    if fmt == "parquet":
+        recs.write.mode("errorifexists").parquet(path)
+    elif fmt == "text":
+        line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in recs.columns])
+        recs.select(line.alias("value")).write.mode("errorifexists").text(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return path
+
+
 def _named_recommendations(spark: SparkSession, data_dir: str, root: str, exclude_played: bool,
                            n: int = 5) -> DataFrame:
     model = load_model(spark, root)
     exclude = read_snapshot(spark, root) if exclude_played else None
     recs = recommend(model, n=n, exclude=exclude)
     named = name_items(recs, text.artist_names(artists(spark, data_dir)))
-    out = named.select("user", "rank", "item", "score", "name")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{root}/recommendations/{stamp}"
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.schema("user int, rank int, item int, score double, name string").parquet(path)
+    path = export_recommendations(named.select("user", "rank", "item", "score", "name"), root)
+    return spark.read.schema(RECOMMENDATION_SCHEMA).parquet(path)
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,16 +27,23 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
-    def manifest(self) -> DataFrame:
-        """All published versions, one row each."""
+    def _manifest_or_none(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+            return None
+
+    def manifest(self) -> DataFrame:
+        """All published versions, one row each."""
+        found = self._manifest_or_none()
+        return found if found is not None else self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def latest(self) -> dict | None:
         """The manifest row of the latest version, or None when nothing is published."""
-        rows = self.manifest().orderBy("version", ascending=False).limit(1).collect()
+        found = self._manifest_or_none()
+        if found is None:
+            return None
+        rows = found.orderBy("version", ascending=False).limit(1).collect()
         if not rows:
             return None
         out = rows[0].asDict()

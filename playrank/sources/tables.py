@@ -45,9 +45,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed with text, JSON or pattern work right after the scan.
+PARSE_HEAVY = {"play_lines", "artist_lines", "alias_lines", "device_messages", "form_records", "registry_changes"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when the scan yields fewer partitions than cores.
+
+    A small table stored as one row group is scanned by one task; a round-robin
+    repartition lets the parsing that follows use every core. Large tables already
+    scan in many partitions and are returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the Parquet folder ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSE_HEAVY else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -26,18 +26,22 @@ def trim_controls(col: Column) -> Column:
     return F.regexp_replace(col, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
+# A whole play line: user, item and a decimal count split by single spaces, trailing spaces allowed.
+PLAY_LINE = r"\A([0-9]+) ([0-9]+) ([0-9]+(?:\.[0-9]+)?) *\z"
+
+
 def _play_tokens(lines: DataFrame) -> DataFrame:
-    toks = F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)
-    d = lines.select("line", toks.alias("_t"))
-    user = int32_token(F.col("_t")[0])
-    item = int32_token(F.col("_t")[1])
-    rating = F.when(F.col("_t")[2].rlike(DECIMAL), F.col("_t")[2].try_cast("double"))
-    valid = (F.size("_t") == 3) & user.isNotNull() & item.isNotNull() & rating.isNotNull()
+    user = F.regexp_extract("line", PLAY_LINE, 1).try_cast("int")
+    item = F.regexp_extract("line", PLAY_LINE, 2).try_cast("int")
+    rating = F.regexp_extract("line", PLAY_LINE, 3).try_cast("double")
+    d = lines.select("line", F.col("line").rlike(PLAY_LINE).alias("_m"), user.alias("_u"), item.alias("_i"),
+                     rating.alias("_r"))
+    valid = F.col("_m") & F.col("_u").isNotNull() & F.col("_i").isNotNull() & F.col("_r").isNotNull()
     return d.select(
         "line",
-        F.when(valid, user).alias("user"),
-        F.when(valid, item).alias("item"),
-        F.when(valid, rating).alias("rating"),
+        F.when(valid, F.col("_u")).alias("user"),
+        F.when(valid, F.col("_i")).alias("item"),
+        F.when(valid, F.col("_r")).alias("rating"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 

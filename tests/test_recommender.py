@@ -154,3 +154,15 @@ def test_recommend_with_exclusion_fills_n_and_skips_played(spark):
         assert scores == sorted(scores, reverse=True)
     plain = recommend(model, n=5).collect()
     assert len(plain) == 30 * 5
+
+
+def test_export_recommendations_text_and_parquet(spark, tmp_path):
+    from playrank.plans.recommender import export_recommendations
+
+    recs = spark.createDataFrame([(1, 1, 10, 0.5, "A, b (c)"), (1, 2, 11, 0.25, None)],
+                                 "user int, rank int, item int, score double, name string")
+    p = export_recommendations(recs, str(tmp_path), "parquet")
+    assert sorted(tuple(r) for r in spark.read.parquet(p).collect()) == sorted(tuple(r) for r in recs.collect())
+    t = export_recommendations(recs, str(tmp_path), "text")
+    assert p != t
+    assert sorted(r[0] for r in spark.read.text(t).collect()) == ["1\t1\t10\t0.5\tA, b (c)", "1\t2\t11\t0.25\t"]
