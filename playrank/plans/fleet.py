@@ -37,6 +37,13 @@ def decode_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_id", "device", "status", "soc", "event_time", "received_at")
 
 
+def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status messages per decoding outcome: "ok" or the reason a message was quarantined."""
+    decoded = fl.status_messages(_messages(spark, data_dir))
+    return decoded.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
 def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status, charge level and reading time per reporting device."""
     return fl.latest_state(status_events(spark, data_dir))

@@ -409,3 +409,27 @@ def unseen_users_items(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
 
 def canonical_site_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_plays(events(spark, data_dir), aliases(spark, data_dir))
+
+
+def alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases whose canonical id is itself an alias: ``alias_id, canonical_id, next_id``.
+
+    Plays are resolved one hop, so these chains leave plays on an id that is still an
+    alias; the report tells the catalogue team which alias lines to fix.
+    """
+    al = aliases(spark, data_dir)
+    nxt = al.select(F.col("alias_id").alias("canonical_id"), F.col("canonical_id").alias("next_id"))
+    return al.join(nxt, "canonical_id").where(F.col("alias_id") != F.col("canonical_id")).select(
+        "alias_id", "canonical_id", "next_id")
+
+
+def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids parsed from several lines with different names: ``item, lines, names``.
+
+    ``names`` lists the distinct names in code-point order; the first is the one used
+    when recommendations are named.
+    """
+    a = artists(spark, data_dir)
+    per = a.groupBy("item").agg(F.count(F.lit(1)).alias("lines"),
+                                F.array_sort(F.collect_set("name")).alias("names"))
+    return per.where(F.size("names") > 1).select("item", "lines", "names")
