@@ -1,7 +1,7 @@
 """Versioned folders with a manifest that names the latest version.
 
-A store is a folder ``root`` holding numbered version folders ``v000001``, ``v000002``
-and a small Parquet manifest table ``_manifest``. Publishing writes the new version
+A store is a folder ``root`` holding numbered version folders (``v000001-<suffix>``,
+``v000002-<suffix>``) and a small Parquet manifest table ``_manifest``. Publishing writes the new version
 completely first and appends its manifest row last, so a reader that follows the
 manifest never sees a half-written version, and a failed write leaves the previous
 latest version in place. Old versions are kept. Everything goes through Spark's
@@ -12,6 +12,7 @@ Version numbers increase by one; a single writer per store is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -59,10 +60,14 @@ class VersionedStore:
 
     def publish_with(self, write: Callable[[str], None], high_water: int | None = None,
                      batch_id: int | None = None, info: dict | None = None) -> int:
-        """Run ``write(path)`` for a new version folder, then record it as latest."""
+        """Run ``write(path)`` for a new version folder, then record it as latest.
+
+        Each attempt writes to a folder with its own suffix, so the leftovers of an
+        attempt that failed before its manifest row was written never block a retry.
+        """
         last = self.latest()
         version = 1 if last is None else last["version"] + 1
-        path = f"{self.root}/v{version:06d}"
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         write(path)
         self._append_manifest(version, path, high_water, batch_id, info)
         return version
@@ -73,12 +78,16 @@ class VersionedStore:
         return self.publish_with(lambda p: df.write.mode("errorifexists").parquet(p), high_water, batch_id, info)
 
     def path_of(self, version: int | None = None) -> str:
+        """Folder of ``version``, or of the latest version when it is None."""
         if version is None:
             last = self.latest()
             if last is None:
                 raise FileNotFoundError(f"nothing published under {self.root}")
             return last["path"]
-        return f"{self.root}/v{version:06d}"
+        rows = self.manifest().where(f"version = {int(version)}").select("path").collect()
+        if not rows:
+            raise FileNotFoundError(f"version {version} is not published under {self.root}")
+        return rows[0][0]
 
     def read(self, schema: str | None = None, version: int | None = None) -> DataFrame:
         """Read the version the pointer names (or ``version``)."""

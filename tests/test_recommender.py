@@ -166,3 +166,23 @@ def test_export_recommendations_text_and_parquet(spark, tmp_path):
     t = export_recommendations(recs, str(tmp_path), "text")
     assert p != t
     assert sorted(r[0] for r in spark.read.text(t).collect()) == ["1\t1\t10\t0.5\tA, b (c)", "1\t2\t11\t0.25\t"]
+
+
+def test_store_survives_a_failed_publish_and_reads_versions(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "s"))
+    first = spark.createDataFrame([(1, 1, 1.0)], "user int, item int, rating double")
+    assert store.publish(first) == 1
+
+    def broken(path):
+        first.write.parquet(path)
+        raise RuntimeError("lost before the pointer moved")
+
+    try:
+        store.publish_with(broken)
+    except RuntimeError:
+        pass
+    assert store.latest()["version"] == 1
+    second = spark.createDataFrame([(2, 2, 2.0)], "user int, item int, rating double")
+    assert store.publish(second) == 2
+    assert [tuple(r) for r in store.read().collect()] == [(2, 2, 2.0)]
+    assert [tuple(r) for r in store.read(version=1).collect()] == [(1, 1, 1.0)]
