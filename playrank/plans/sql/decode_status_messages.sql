@@ -16,7 +16,7 @@ ev AS (
   SELECT msg_id, device,
          CASE run_sta WHEN '0001' THEN 1 WHEN '0002' THEN 2 WHEN '0003' THEN 3 WHEN '0004' THEN 4 WHEN '0005' THEN 5 END::INTEGER AS status,
          CASE WHEN regexp_full_match(soc_t, '[0-9]+') THEN try_cast(soc_t AS INTEGER) END AS soc,
-         epoch_ms(time_t::BIGINT) AS event_time, received_at
+         epoch_ms(time_t::BIGINT) AT TIME ZONE 'UTC' AS event_time, received_at
   FROM f
   WHERE obj AND coalesce(device, '') <> '' AND run_sta IN ('0001', '0002', '0003', '0004', '0005')
     AND regexp_full_match(time_t, '-?[0-9]+')

@@ -9,7 +9,7 @@ p AS (
          CASE WHEN regexp_full_match(s, '[0-9]{8}') THEN try_strptime(s, '%Y%m%d') END AS c
   FROM t
 )
-SELECT record_id, coalesce(a, b, c) AS submitted_at,
+SELECT record_id, coalesce(a, b, c) AT TIME ZONE 'UTC' AS submitted_at,
        CASE WHEN a IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' WHEN b IS NOT NULL THEN 'yyyy/MM/dd'
             WHEN c IS NOT NULL THEN 'yyyyMMdd' END AS layout
 FROM p
