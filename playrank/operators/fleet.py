@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.calendar import DAY_MICROS, month_key, utc_date
+from playrank.functions.calendar import DAY_MICROS, month_key, period_key, utc_date
 from playrank.operators.ordering import bounded_broadcast, previous_values, running_sums, time_chunk
 
 STATUS_CHANNEL = "pile.status"
@@ -121,10 +121,15 @@ def with_entries(events: DataFrame) -> DataFrame:
     return d.withColumn("entry", ~F.col("prev_exists") | (F.col("status") != F.col("prev_status")))
 
 
-def monthly_transitions(events: DataFrame) -> DataFrame:
-    """Per device and UTC month: entries into fault (1), offline (4) and full (5)."""
+def monthly_transitions(events: DataFrame, layout: str = "yyyy-MM") -> DataFrame:
+    """Per device and UTC period (a month by default): entries into fault (1), offline (4) and full (5).
+
+    ``layout`` is any period key layout of :func:`playrank.functions.calendar.period_key`;
+    the period column keeps the name ``month``.
+    """
     d = with_entries(events)
-    return d.groupBy("device", month_key("event_time").alias("month")).agg(
+    period = month_key("event_time") if layout == "yyyy-MM" else period_key("event_time", layout)
+    return d.groupBy("device", period.alias("month")).agg(
         F.count_if(F.col("entry") & (F.col("status") == FAULT)).alias("faults"),
         F.count_if(F.col("entry") & (F.col("status") == OFFLINE)).alias("offlines"),
         F.count_if(F.col("entry") & (F.col("status") == FULL)).alias("fulls"),
@@ -155,20 +160,20 @@ def station_counts(state: DataFrame, devices: DataFrame, stations: DataFrame) ->
                                       for c in ("faults", "free", "charging", "offline", "total")])
 
 
-def alarm_level(faults: Column, total: Column) -> Column:
-    """Null without devices; 0 without faults; 2 at a fault share of at least one half; else 1."""
+def alarm_level(faults: Column, total: Column, critical_share: float = CRITICAL_SHARE) -> Column:
+    """Null without devices; 0 without faults; 2 at a fault share of at least ``critical_share``; else 1."""
     rate = F.try_divide(faults.cast("double"), total.cast("double"))
     return (F.when(total == 0, F.lit(None))
             .when(faults == 0, F.lit(0))
-            .when(rate >= F.lit(CRITICAL_SHARE), F.lit(2))
+            .when(rate >= F.lit(critical_share), F.lit(2))
             .otherwise(F.lit(1))).cast("int")
 
 
-def station_levels(counts: DataFrame) -> DataFrame:
+def station_levels(counts: DataFrame, critical_share: float = CRITICAL_SHARE) -> DataFrame:
     """Fault share and alarm level per station."""
     rate = F.when(F.col("total") > 0, F.col("faults") / F.col("total").cast("double"))
     return counts.select("station_id", "total", "faults", rate.alias("fault_rate"),
-                         alarm_level(F.col("faults"), F.col("total")).alias("level"))
+                         alarm_level(F.col("faults"), F.col("total"), critical_share).alias("level"))
 
 
 def region_levels(prefix: str = "") -> Column:

@@ -136,3 +136,24 @@ def test_submitted_layouts(spark):
            [" 2018-02-03 04:05:06 ", "2018/02/28", "20180230", "yesterday", None, "2018/2/3"]]
     assert [g["layout"] for g in got] == ["yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd", None, None, None, None]
     assert got[0]["submitted_at"] == dt.datetime(2018, 2, 3, 4, 5, 6)
+
+
+def test_generic_cleaning_and_calendar_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from playrank.functions import calendar as cal
+
+    df = spark.createDataFrame([(" ab\tc ",), ("",), (None,)], "s string")
+    got = [r[0] for r in df.select(fm.clean_column("s", trim="both", strip_controls=True, upper=True,
+                                                   replace=[("b", "x")], char_map={"c": "k"}, default="-")).collect()]
+    assert got == ["AXK", "-", None]
+    assert [r[0] for r in df.select(fm.escape_markup(F.lit("<script>"), remove_scripts=False)).collect()][0] == \
+        "&lt;script&gt;"
+    t = spark.createDataFrame([(dt.datetime(2018, 12, 31, 23, 30, 5, tzinfo=UTC),)], "ts timestamp")
+    keys = t.select(*[cal.period_key("ts", k).alias(k) for k in list(cal.PERIOD_FORMATS) + ["YYYY-Www"]]).first()
+    assert keys["yyyy-Qq"] == "2018-Q4" and keys["yyyyMMddHH"] == "2018123123" and keys["YYYY-Www"] == "2019-W01"
+    assert keys["yyyy-MM-dd HH:mm:ss"] == "2018-12-31 23:30:05"
+    moved = t.select(cal.shift("ts", days=1, hours=1)).first()[0]
+    assert moved == dt.datetime(2019, 1, 2, 0, 30, 5)
+    assert cal.day_range("yesterday", "2018-03-01") == (dt.date(2018, 2, 28), dt.date(2018, 2, 28))
+    assert cal.day_range("last_90_days", "2018-03-31")[0] == dt.date(2018, 1, 1)
