@@ -57,8 +57,9 @@ def sample_negatives(heldout: DataFrame, index: DataFrame, seed: int = SEED, max
     below ``N / 2`` always get ``p``; further rounds of draws are added only for users
     still short. A user whose held-out items cover every item gets none.
     """
+    index = index.select("item", "idx").checkpoint(eager=True)
     n_items = index.count()
-    held = heldout.select("user", "item").distinct()
+    held = heldout.select("user", "item").distinct().checkpoint(eager=True)
     need = held.groupBy("user").agg(F.count(F.lit(1)).alias("p")).where(F.col("p") < n_items)
     if n_items == 0:
         return held.select("user", F.lit(0).alias("draw"), "item").limit(0)

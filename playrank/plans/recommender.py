@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.operators import evaluate as ev
@@ -122,21 +122,25 @@ def training_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_set_into(spark: SparkSession, data_dir: str, root: str) -> int:
     """Publish the first typed training snapshot under ``root``/snapshots.
 
-    The cleaned artist table is written beside the snapshot (``root``/artists, one
-    folder per snapshot version). The count of malformed export lines is stored in
-    the manifest.
+    The cleaned artist table is written beside the snapshot (the version folder with an
+    ``_artists`` suffix). The count of malformed export lines is observed while the
+    snapshot is written, in the same pass, and stored in the manifest.
     """
     store = VersionedStore(spark, f"{root}/snapshots")
-    lines = read_table(spark, data_dir, "play_lines")
-    dropped = text.count_dropped_play_lines(lines)
-    snapshot = training_ratings(spark, data_dir)
+    seen = Observation("play_lines")
+    lines = text.play_line_validity(read_table(spark, data_dir, "play_lines")).observe(
+        seen, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("dropped"))
+    parsed = lines.where("valid").select("user", "item", "rating")
+    snapshot = sum_ratings(resolve_aliases(parsed, aliases(spark, data_dir)))
     artist_rows = artists(spark, data_dir)
+    counts: dict = {}
 
     def write(path: str) -> None:
         snapshot.write.mode("errorifexists").parquet(path)
+        counts.update(seen.get)
         artist_rows.write.mode("errorifexists").parquet(path + "_artists")
 
-    return store.publish_with(write, high_water=None, info={"dropped_lines": dropped, "source": "export"})
+    return store.publish_with(write, high_water=None, info=lambda: {"source": "export", **counts})
 
 
 def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:

@@ -59,17 +59,18 @@ class VersionedStore:
         )
 
     def publish_with(self, write: Callable[[str], None], high_water: int | None = None,
-                     batch_id: int | None = None, info: dict | None = None) -> int:
+                     batch_id: int | None = None, info: dict | Callable[[], dict] | None = None) -> int:
         """Run ``write(path)`` for a new version folder, then record it as latest.
 
         Each attempt writes to a folder with its own suffix, so the leftovers of an
         attempt that failed before its manifest row was written never block a retry.
+        ``info`` may be a function, called after the write, for facts the write measured.
         """
         last = self.latest()
         version = 1 if last is None else last["version"] + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         write(path)
-        self._append_manifest(version, path, high_water, batch_id, info)
+        self._append_manifest(version, path, high_water, batch_id, info() if callable(info) else info)
         return version
 
     def publish(self, df: DataFrame, high_water: int | None = None, batch_id: int | None = None,

@@ -186,3 +186,19 @@ def test_store_survives_a_failed_publish_and_reads_versions(spark, tmp_path):
     assert store.publish(second) == 2
     assert [tuple(r) for r in store.read().collect()] == [(2, 2, 2.0)]
     assert [tuple(r) for r in store.read(version=1).collect()] == [(1, 1, 1.0)]
+
+
+def test_build_records_dropped_lines_in_manifest(spark, tmp_path):
+    from playrank.plans.recommender import build_training_set_into
+
+    import os
+
+    root = str(tmp_path / "run")
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    build_training_set_into(spark, data, root)
+    info = VersionedStore(spark, root + "/snapshots").latest()["info"]
+    lines = spark.read.parquet(os.path.join(data, "play_lines.parquet"))
+    from playrank.sources.text import count_dropped_play_lines
+
+    assert info["dropped"] == count_dropped_play_lines(lines)
+    assert info["lines"] == lines.count()
