@@ -40,7 +40,7 @@ def norm(v):
 
 def duck_rows(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    # A non-UTC zone shows that the reference SQL does not depend on the session zone.
+    # A non-UTC zone shows that the SQL files do not depend on the session zone.
     con.execute("SET TimeZone = 'Asia/Shanghai'")
     for t in TABLES:
         p = data_dir / f"{t}.parquet"

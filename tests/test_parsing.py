@@ -12,6 +12,7 @@ def lines(spark, rows):
 
 
 def test_play_lines_keep_only_three_clean_tokens(spark):
+    # Malformed export lines made up for the test.
     df = lines(spark, ["1 10 3", "1 10 3 ", "1 10", "1  10 3", "1 x 3", "", "1\t10\t3", "1 10 12.0",
                        "2147483648 1 1", " 1 10 3", "1 10 0", "1 10 3 4", "7 8 1.5"])
     got = sorted(tuple(r) for r in text.parse_play_lines(df).collect())

@@ -61,6 +61,7 @@ def test_refresh_stream_with_restart_equals_batch(spark, tmp_path):
 
 
 def _messages(n=240):
+    # Status payloads made up for the test, with late readings and one redelivery.
     rnd = random.Random(4)
     base = dt.datetime(2018, 1, 1, tzinfo=UTC)
     rows = []
