@@ -296,7 +296,8 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
                                    "music_name"), "item").select("user", "rank", "item", "track_id", "music_name")
 
 
-def nightly_recommendation_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def nightly_recommendation_run(spark: SparkSession, data_dir: str, root: str | None = None,
+                               grid=DEFAULT_GRID) -> DataFrame:
     """Refresh the snapshot with new plays, retrain with tuning, publish named recommendations.
 
     With ``root`` given, runs against that persistent store: the first run builds the
@@ -307,7 +308,7 @@ def nightly_recommendation_run(spark: SparkSession, data_dir: str, root: str | N
     if VersionedStore(spark, f"{root}/snapshots").latest() is None:
         build_training_set_into(spark, data_dir, root)
     refresh_into(spark, events(spark, data_dir), aliases(spark, data_dir), root)
-    retrain_into(spark, root)
+    retrain_into(spark, root, grid=grid)
     return _named_recommendations(spark, data_dir, root, exclude_played=False)
 
 

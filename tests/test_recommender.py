@@ -202,3 +202,50 @@ def test_build_records_dropped_lines_in_manifest(spark, tmp_path):
 
     assert info["dropped"] == count_dropped_play_lines(lines)
     assert info["lines"] == lines.count()
+
+
+def test_published_model_reads_back_bit_for_bit(spark, tmp_path):
+    from playrank.operators.model import factor_table
+
+    model = train_implicit(planted(spark), rank=4, iterations=3, reg=1.0, alpha=1.0, seed=3)
+    store = VersionedStore(spark, str(tmp_path / "models"))
+    store.publish_with(lambda p: model.write().save(p))
+    from pyspark.ml.recommendation import ALSModel
+
+    back = ALSModel.load(store.path_of())
+    a = sorted((r["side"], r["id"], tuple(r["features"])) for r in factor_table(model).collect())
+    b = sorted((r["side"], r["id"], tuple(r["features"])) for r in factor_table(back).collect())
+    assert a == b
+
+
+def test_cross_validation_prefers_rank_10_on_planted_clusters(spark):
+    from playrank.operators.tuning import cross_validate
+
+    rows = cross_validate(spark, planted(spark), k=3, grid=[(1, 1.0, 1.0), (10, 1.0, 1.0)]).collect()
+    assert [r["rank"] for r in rows if r["chosen"]] == [10]
+    assert all(r["auc_std"] >= 0 for r in rows)
+
+
+def test_nightly_rerun_without_new_plays_publishes_no_snapshot(spark, tmp_path):
+    import os
+
+    from playrank.plans.recommender import nightly_recommendation_run
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = str(tmp_path / "nightly")
+    first = nightly_recommendation_run(spark, data, root=root, grid=[(4, 1.0, 1.0)])
+    versions = VersionedStore(spark, root + "/snapshots").manifest().count()
+    second = nightly_recommendation_run(spark, data, root=root, grid=[(4, 1.0, 1.0)])
+    assert VersionedStore(spark, root + "/snapshots").manifest().count() == versions == 2
+    assert VersionedStore(spark, root + "/models").manifest().count() == 2
+    users = read_snapshot(spark, root).select("user").distinct().count()
+    items = read_snapshot(spark, root).select("item").distinct().count()
+    rows = first.collect()
+    assert len(rows) == users * min(5, items)
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r["user"], []).append((r["rank"], r["score"]))
+    for ranks in by_user.values():
+        scores = [s for _, s in sorted(ranks)]
+        assert scores == sorted(scores, reverse=True)
+    assert second.count() == first.count()
