@@ -28,33 +28,35 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def _checkpoint_root(spark: SparkSession) -> str | None:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the SparkContext has a checkpoint directory and return it.
+
+    The shared folder named by ``spark.checkpoint.dir`` is used when the context has
+    none yet. On a local master with no setting at all, a fresh temporary folder is
+    set; on a cluster the setting is required, since executors must share the folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="playrank-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+    """The shared work folder: ``spark.checkpoint.dir`` when set, else the context's checkpoint folder.
 
     Versioned snapshots, models and stream checkpoints live below it so that any
-    executor can read them after a restart. On a local master with no setting, a
-    fresh temporary folder is set as the checkpoint directory; on a cluster the
-    setting is required.
+    executor can read them after a restart.
     """
-    root = _checkpoint_root(spark)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="playrank-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    current = ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

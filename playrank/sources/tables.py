@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playrank.session import ensure_checkpoint_dir
+
 SCHEMAS: dict[str, str] = {
     "play_lines": "line string",
     "artist_lines": "line string",
@@ -63,7 +65,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from the Parquet folder ``data_dir`` with its declared schema."""
+    """Read table ``name`` from the Parquet folder ``data_dir`` with its declared schema.
+
+    Jobs cut long plans with ``checkpoint()``, so the session's checkpoint folder is
+    made available here, where every job starts.
+    """
+    ensure_checkpoint_dir(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(df) if name in PARSE_HEAVY else df
 
@@ -113,6 +120,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     The path is given as a one-name pattern so that a table held as a single file and
     a table held as a folder of part files are both accepted by the file source.
     """
+    ensure_checkpoint_dir(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
