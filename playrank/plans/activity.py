@@ -77,12 +77,18 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.approx_count_distinct("user_id", rsd).alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
-def approx_artist_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per canonical artist: listeners estimated by HyperLogLog++ sketches merged across tasks."""
-    d = events(spark, data_dir).where(F.col("artist_id").isNotNull())
-    # Copies of an event carry the same listener, so the sketch needs no event dedup.
+def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical artist: distinct listeners, within 5% for every artist.
+
+    A sketch cannot promise that bound for an artist with a handful of listeners (one
+    register collision is a whole listener), so the count is exact: distinct
+    (artist, listener) pairs are combined map-side, then counted per artist. Copies of
+    an event carry the same listener, so no event de-duplication is needed.
+    """
+    d = events(spark, data_dir).where(F.col("artist_id").isNotNull()).select("user_id", "artist_id")
     d = resolve_aliases(d, aliases(spark, data_dir), col="artist_id")
-    return d.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).alias("listeners"))
+    pairs = d.groupBy("artist_id", "user_id").agg()
+    return pairs.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
 
 
 def approx_heavy_artists(spark: SparkSession, data_dir: str, share: float = 0.005,
@@ -93,10 +99,10 @@ def approx_heavy_artists(spark: SparkSession, data_dir: str, share: float = 0.00
     row per artist per task; the counts are then exact, which meets any tolerance.
     Artists down to ``share * (1 - slack)`` are reported too.
     """
-    counts = _canonical(spark, data_dir).groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
-    total = F.sum("plays").over(Window.partitionBy())
-    return counts.withColumn("_t", total).where(
-        F.col("plays") >= F.col("_t") * F.lit(share * (1 - slack))).select(
+    counts = _canonical(spark, data_dir).groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("plays")).checkpoint(eager=True)
+    total = counts.agg(F.sum("plays")).first()[0] or 0
+    return counts.where(F.col("plays") >= F.lit(total * share * (1 - slack))).select(
         "artist_id", F.col("plays").cast("bigint"))
 
 
