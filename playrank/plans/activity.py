@@ -87,7 +87,7 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = events(spark, data_dir).where(F.col("artist_id").isNotNull()).select("user_id", "artist_id")
     d = resolve_aliases(d, aliases(spark, data_dir), col="artist_id")
-    pairs = d.groupBy("artist_id", "user_id").agg()
+    pairs = d.select("artist_id", "user_id").distinct()
     return pairs.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
 
 
