@@ -62,17 +62,17 @@ def build_forest(nodes: DataFrame) -> DataFrame:
         F.coalesce("children", F.array().cast("array<string>")).alias("children"))
 
 
-def ancestors(nodes: DataFrame) -> DataFrame:
+def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``id, ancestor, distance`` for each node and all its ancestors, itself at distance 0.
 
-    A walk stops at a missing parent or when the next node is already on its path, so
-    nodes in a cycle list each member of the cycle once.
+    A walk stops at a missing parent, at ``max_depth`` steps, or when the next node is
+    already on its path, so nodes in a cycle list each member of the cycle once.
     """
     links = parent_links(nodes).checkpoint(eager=True)
     frontier = nodes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("distance"),
                             F.array("id").alias("path")).checkpoint(eager=True)
     parts = [frontier]
-    for _ in range(MAX_DEPTH):
+    for _ in range(max_depth):
         step = frontier.join(links.select(F.col("id").alias("ancestor"), F.col("parent").alias("_next")), "ancestor")
         step = step.where(~F.array_contains("path", F.col("_next"))).select(
             "id", F.col("_next").alias("ancestor"), (F.col("distance") + 1).alias("distance"),

@@ -157,3 +157,9 @@ def test_generic_cleaning_and_calendar_helpers(spark):
     assert moved == dt.datetime(2019, 1, 2, 0, 30, 5)
     assert cal.day_range("yesterday", "2018-03-01") == (dt.date(2018, 2, 28), dt.date(2018, 2, 28))
     assert cal.day_range("last_90_days", "2018-03-31")[0] == dt.date(2018, 1, 1)
+
+
+def test_profile_counts_collection_sizes(spark):
+    df = spark.createDataFrame([(["a", "b"], "zoo"), (None, None), ([], "")], "tags array<string>, s string")
+    got = {r["column_name"]: tuple(r)[1:] for r in fm.profile(df, ["tags", "s"], "o").collect()}
+    assert got == {"tags": (3, 2, 2), "s": (3, 2, 2)}
