@@ -133,3 +133,23 @@ def test_live_rollup_and_routing_equal_batch(spark, tmp_path):
             if code in placed[dev] and fnmatch.fnmatchcase(channel, pat):
                 want.add((sid, msg_id))
     assert got == want
+
+
+def test_live_rollup_after_each_run_equals_batch_on_rows_seen(spark, tmp_path):
+    rows = _messages(160)
+    devices = spark.createDataFrame([("P1", "s1"), ("P2", "s1"), ("P3", "s2"), ("P4", "s2")], "device_code string, station_id string")
+    stations = spark.createDataFrame([("s1", "110000", "110100", "110101"), ("s2", "110000", "110200", "110201")],
+                                     "station_id string, province_code string, city_code string, district_code string")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "live")
+
+    def batch_figures(seen):
+        events = fl.decode_status(spark.createDataFrame(seen, MSG_SCHEMA))
+        counts = fl.station_counts(fl.latest_state(events), devices, stations)
+        return sorted(tuple(r) for r in fl.region_rollup(counts, stations).collect())
+
+    for upto in (60, 161):
+        prior = 0 if upto == 60 else 60
+        land(spark, rows[prior:upto], MSG_SCHEMA, landing, 2, "msg_id")
+        s = spark.readStream.schema(MSG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        live.start_live_rollup(spark, s, devices, stations, root).awaitTermination()
+        assert sorted(tuple(r) for r in live.published_regions(spark, root).collect()) == batch_figures(rows[:upto])
