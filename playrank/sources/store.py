@@ -28,7 +28,18 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
+    def _manifest_exists(self) -> bool | None:
+        """Whether the manifest folder exists, asked of the Hadoop file system; None if unknown."""
+        try:
+            jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        except AttributeError:
+            return None
+        path = jvm.org.apache.hadoop.fs.Path(self.manifest_path)
+        return bool(path.getFileSystem(conf).exists(path))
+
     def _manifest_or_none(self) -> DataFrame | None:
+        if self._manifest_exists() is False:
+            return None
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
