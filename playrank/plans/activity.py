@@ -70,25 +70,43 @@ def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
+# Groups whose sketch estimate is below this are counted exactly.
+EXACT_BELOW = 1000
+
+
+def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """``key, n``: distinct non-null ``value`` per key, estimated where groups are large.
+
+    HyperLogLog++ sketches (relative sd ``rsd``) are merged across tasks for every key.
+    A sketch's error is relative to large counts only: in a group of a dozen, one
+    register collision is a whole value. Keys estimated below ``exact_below`` are
+    therefore recounted exactly, from only their own rows, which are few by definition.
+    """
+    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint(eager=True)
+    small = est.where(F.col("_est") < exact_below).select(key)
+    exact = (df.where(F.col(value).isNotNull()).join(small, key).select(key, value).distinct()
+             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
+    return est.join(exact, key, "left").select(key, F.coalesce("_exact", "_est").alias("n"))
+
+
 def approx_daily_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: listeners estimated by HyperLogLog++ (relative sd ``rsd``), exact plays."""
+    """Per UTC day: listeners estimated by sketches (exact for small days), exact plays."""
     d = distinct_events(events(spark, data_dir).where(F.col("update_time").isNotNull()))
-    return d.groupBy(utc_date("update_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("listeners"), F.count(F.lit(1)).alias("plays"))
+    d = d.select(utc_date("update_time").alias("day"), "user_id").checkpoint(eager=True)
+    plays = d.groupBy("day").agg(F.count(F.lit(1)).alias("plays"))
+    listeners = approx_distinct(d, "day", "user_id", rsd).withColumnRenamed("n", "listeners")
+    return listeners.join(plays, "day").select("day", "listeners", "plays")
 
 
-def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per canonical artist: distinct listeners, within 5% for every artist.
+def approx_artist_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per canonical artist: listeners estimated by sketches, exact for artists with few listeners.
 
-    A sketch cannot promise that bound for an artist with a handful of listeners (one
-    register collision is a whole listener), so the count is exact: distinct
-    (artist, listener) pairs are combined map-side, then counted per artist. Copies of
-    an event carry the same listener, so no event de-duplication is needed.
+    Copies of an event carry the same listener, so no event de-duplication is needed.
     """
     d = events(spark, data_dir).where(F.col("artist_id").isNotNull()).select("user_id", "artist_id")
     d = resolve_aliases(d, aliases(spark, data_dir), col="artist_id")
-    pairs = d.select("artist_id", "user_id").distinct()
-    return pairs.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    return approx_distinct(d, "artist_id", "user_id", rsd).withColumnRenamed("n", "listeners")
 
 
 def approx_heavy_artists(spark: SparkSession, data_dir: str, share: float = 0.005,
