@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.calendar import DAY_MICROS, month_key, period_key, utc_date
-from playrank.operators.ordering import bounded_broadcast, previous_values, running_sums, time_chunk
+from playrank.operators.ordering import (
+    bounded_broadcast,
+    previous_values,
+    rate_chunk,
+    running_sums,
+    with_rate_chunk,
+)
 
 STATUS_CHANNEL = "pile.status"
 ALARM_CHANNEL = "pile.alarm"
@@ -22,8 +28,10 @@ STATUS_CODES = {"0001": 1, "0002": 2, "0003": 3, "0004": 4, "0005": 5}
 FAULT, FREE, CHARGING, OFFLINE, FULL = 1, 2, 3, 4, 5
 # Alarm level thresholds: critical when at least this share of a station's devices is faulty.
 CRITICAL_SHARE = 0.5
-# Seconds per ordering range of event time.
+# Seconds per ordering range of event time, and the rows a range may hold before a busy
+# device's or station's ranges are made shorter.
 ORDER_RANGE_SECONDS = 3600
+CHUNK_ROWS = 1_000_000
 # Registry tables (stations, devices) above this many rows are joined by shuffle.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
@@ -96,8 +104,13 @@ def latest_state(events: DataFrame) -> DataFrame:
 
 
 def with_previous_status(events: DataFrame) -> DataFrame:
-    """Add ``prev_status`` and ``prev_exists`` per device in (event time, message id) order."""
-    return previous_values(events, ["device"], ORDER, time_chunk("event_time", ORDER_RANGE_SECONDS), ["status"])
+    """Add ``prev_status`` and ``prev_exists`` per device in (event time, message id) order.
+
+    Each device's timeline is cut into hour chunks, or shorter ones for a device whose
+    rate would overfill an hour (see :func:`playrank.operators.ordering.with_rate_chunk`).
+    """
+    d = with_rate_chunk(events, ["device"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
+    return previous_values(d, ["device"], ORDER, rate_chunk("event_time"), ["status"]).drop("_chunk_us")
 
 
 def status_deltas(events: DataFrame) -> DataFrame:
@@ -239,7 +252,8 @@ def station_level_changes(events: DataFrame, devices: DataFrame, stations: DataF
         ((F.col("status") == FAULT).cast("int")
          - F.coalesce((F.col("prev_status") == FAULT).cast("int"), F.lit(0))).alias("d_faults"),
     )
-    chunk = time_chunk("event_time", ORDER_RANGE_SECONDS)
+    d = with_rate_chunk(d, ["station_id"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
+    chunk = rate_chunk("event_time")
     d = running_sums(d, ["station_id"], ORDER, chunk, ["d_total", "d_faults"])
     d = d.withColumn("level", alarm_level(F.col("cum_d_faults"), F.col("cum_d_total")))
     d = previous_values(d, ["station_id"], ORDER, chunk, ["level"])

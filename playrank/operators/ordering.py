@@ -134,3 +134,30 @@ def number_chunk(value: str | Column, width: int | float) -> Column:
     """Chunk id of a number: ``floor(value / width)``; nulls fall in their own chunk."""
     col = F.col(value) if isinstance(value, str) else value
     return F.floor(col / F.lit(width))
+
+
+def with_rate_chunk(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
+                    target_rows: int = 1_000_000, broadcast_rows: int = 2_000_000,
+                    out: str = "_chunk_us") -> DataFrame:
+    """Add ``out``: a per-key chunk width in microseconds for ordering by ``ts``.
+
+    Keys keep ``base_seconds`` chunks unless their average rate would put more than
+    ``target_rows`` rows in one; then the width shrinks so that a chunk holds about
+    ``target_rows``. The widths come from one small per-key aggregate (broadcast when
+    it has at most ``broadcast_rows`` rows), so a key holding a large share of all rows
+    is cut into proportionally more chunks without an extra shuffle of the data.
+    """
+    base_us = base_seconds * 1_000_000
+    micros = F.unix_micros(F.col(ts))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                  F.max(micros).alias("_hi"))
+    span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(base_us))
+    per_base = F.col("_n") * F.lit(float(base_us)) / span
+    parts = F.greatest(F.lit(1), F.ceil(per_base / F.lit(target_rows)))
+    widths = stats.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us) / parts)).cast("bigint").alias(out))
+    return df.join(bounded_broadcast(widths, broadcast_rows), list(keys))
+
+
+def rate_chunk(ts: str, width_col: str = "_chunk_us") -> Column:
+    """Chunk id of ``ts`` for a row carrying its key's chunk width (see :func:`with_rate_chunk`)."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.col(width_col))

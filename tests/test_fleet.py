@@ -121,3 +121,17 @@ def test_station_level_changes_match_sequential_replay(spark):
             want.append((st, r["msg_id"], last_level.get(st), level, faults, total))
         last_level[st] = level
     assert got == sorted(want)
+
+
+def test_rate_chunks_cut_a_busy_key_finer_and_keep_results(spark):
+    from playrank.operators.ordering import rate_chunk, with_rate_chunk
+
+    ev = _random_events(spark, n=400, devices=3)
+    widths = {r["device"]: r["_chunk_us"] for r in with_rate_chunk(ev, ["device"], "event_time", 3600, 1)
+              .select("device", "_chunk_us").distinct().collect()}
+    assert all(w < 3600 * 1_000_000 for w in widths.values())
+    d = with_rate_chunk(ev, ["device"], "event_time", 3600, 1)
+    got = previous_values(d, ["device"], ["event_time", "msg_id"], rate_chunk("event_time"), ["status"])
+    w = Window.partitionBy("device").orderBy("event_time", "msg_id")
+    want = ev.withColumn("lag", F.lag("status").over(w))
+    assert {r["msg_id"]: r["prev_status"] for r in got.collect()} == {r["msg_id"]: r["lag"] for r in want.collect()}
