@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playrank.functions.calendar import DAY_MICROS, month_key, period_key, utc_date
 from playrank.operators.ordering import (
     bounded_broadcast,
+    chunk_widths,
     previous_values,
     rate_chunk,
     running_sums,
@@ -109,7 +110,9 @@ def with_previous_status(events: DataFrame) -> DataFrame:
     Each device's timeline is cut into hour chunks, or shorter ones for a device whose
     rate would overfill an hour (see :func:`playrank.operators.ordering.with_rate_chunk`).
     """
-    d = with_rate_chunk(events, ["device"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
+    # The events feed several branches (widths, windows, per-chunk carries); materialising
+    # them once keeps the decoding upstream from running in each branch.
+    d = with_rate_chunk(events, ["device"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS).checkpoint(eager=True)
     return previous_values(d, ["device"], ORDER, rate_chunk("event_time"), ["status"]).drop("_chunk_us")
 
 
@@ -245,6 +248,8 @@ def station_level_changes(events: DataFrame, devices: DataFrame, stations: DataF
     emitted where the level differs from the previous event's level.
     """
     placed = events.join(device_stations(devices, stations).select("device", "station_id"), "device")
+    placed = placed.checkpoint(eager=True)
+    widths = chunk_widths(placed, ["station_id"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
     d = with_previous_status(placed)
     d = d.select(
         "station_id", "msg_id", "event_time",
@@ -252,7 +257,7 @@ def station_level_changes(events: DataFrame, devices: DataFrame, stations: DataF
         ((F.col("status") == FAULT).cast("int")
          - F.coalesce((F.col("prev_status") == FAULT).cast("int"), F.lit(0))).alias("d_faults"),
     )
-    d = with_rate_chunk(d, ["station_id"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
+    d = with_rate_chunk(d, ["station_id"], "event_time", widths=widths).checkpoint(eager=True)
     chunk = rate_chunk("event_time")
     d = running_sums(d, ["station_id"], ORDER, chunk, ["d_total", "d_faults"])
     d = d.withColumn("level", alarm_level(F.col("cum_d_faults"), F.col("cum_d_total")))

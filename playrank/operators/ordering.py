@@ -136,17 +136,9 @@ def number_chunk(value: str | Column, width: int | float) -> Column:
     return F.floor(col / F.lit(width))
 
 
-def with_rate_chunk(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
-                    target_rows: int = 1_000_000, broadcast_rows: int = 2_000_000,
-                    out: str = "_chunk_us") -> DataFrame:
-    """Add ``out``: a per-key chunk width in microseconds for ordering by ``ts``.
-
-    Keys keep ``base_seconds`` chunks unless their average rate would put more than
-    ``target_rows`` rows in one; then the width shrinks so that a chunk holds about
-    ``target_rows``. The widths come from one small per-key aggregate (broadcast when
-    it has at most ``broadcast_rows`` rows), so a key holding a large share of all rows
-    is cut into proportionally more chunks without an extra shuffle of the data.
-    """
+def chunk_widths(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
+                 target_rows: int = 1_000_000, out: str = "_chunk_us") -> DataFrame:
+    """Per key, a chunk width in microseconds for ordering by ``ts`` (see :func:`with_rate_chunk`)."""
     base_us = base_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
@@ -154,8 +146,24 @@ def with_rate_chunk(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: i
     span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(base_us))
     per_base = F.col("_n") * F.lit(float(base_us)) / span
     parts = F.greatest(F.lit(1), F.ceil(per_base / F.lit(target_rows)))
-    widths = stats.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us) / parts)).cast("bigint").alias(out))
-    return df.join(bounded_broadcast(widths, broadcast_rows), list(keys))
+    return stats.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us) / parts)).cast("bigint").alias(out))
+
+
+def with_rate_chunk(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
+                    target_rows: int = 1_000_000, out: str = "_chunk_us",
+                    widths: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: a per-key chunk width in microseconds for ordering by ``ts``.
+
+    Keys keep ``base_seconds`` chunks unless their average rate would put more than
+    ``target_rows`` rows in one; then the width shrinks so that a chunk holds about
+    ``target_rows``. The widths come from one per-key aggregate that combines
+    map-side; adaptive execution broadcasts it when its measured size is small and
+    joins it by key otherwise. ``widths`` may be given when computed from a cheaper
+    frame with the same keys and times.
+    """
+    if widths is None:
+        widths = chunk_widths(df, keys, ts, base_seconds, target_rows, out)
+    return df.join(widths, list(keys))
 
 
 def rate_chunk(ts: str, width_col: str = "_chunk_us") -> Column:
