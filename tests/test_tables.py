@@ -163,3 +163,21 @@ def test_profile_counts_collection_sizes(spark):
     df = spark.createDataFrame([(["a", "b"], "zoo"), (None, None), ([], "")], "tags array<string>, s string")
     got = {r["column_name"]: tuple(r)[1:] for r in fm.profile(df, ["tags", "s"], "o").collect()}
     assert got == {"tags": (3, 2, 2), "s": (3, 2, 2)}
+
+
+def test_strict_time_parsing_fails_on_junk_and_search_modes(spark):
+    import pytest
+
+    from playrank.functions.search import filter_by_example, search_text
+
+    ok = fm.parse_times(form(spark, submitted="  "), "submitted", strict=True).first()
+    assert ok["submitted_at"] is None
+    with pytest.raises(Exception) as err:
+        fm.parse_times(form(spark, submitted="yesterday"), "submitted", strict=True).collect()
+    assert "yesterday" in str(err.value)
+    tracks = spark.createDataFrame([(1, "Echo river"), (2, "river echo"), (3, "Echo"), (4, None)], "id int, music_name string")
+    assert [r["id"] for r in search_text(tracks, "music_name", " Echo\t", "prefix").collect()] == [1, 3]
+    assert [r["id"] for r in search_text(tracks, "music_name", "echo", "suffix").collect()] == [2]
+    assert search_text(tracks, "music_name", "  ", "substring").count() == 4
+    assert [r["id"] for r in filter_by_example(tracks, {"music_name": "Echo", "id": None}).collect()] == [3]
+    assert filter_by_example(tracks, {"music_name": ""}).count() == 4
