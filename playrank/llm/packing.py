@@ -10,6 +10,7 @@ of two, which need no padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from playrank.llm.text import WordHasher, slices, words
 
 #: Distinct words a task remembers the tokens of, before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Text tokenised at once; new words of a larger slice are merged into the known ones less often.
 TOKENISED_BYTES = 2 << 20
 #: Output rows sent back at once.
@@ -38,6 +39,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task; threads would each hold memory
         self.tokenizer = Tokenizer.from_str(definition)
         self.marks = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.hasher = WordHasher()
