@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import licenses, packing, url_filter, warc
+from playrank.llm import licenses, packing, repeats, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -36,6 +36,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages that earlier documents have too."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents carry licence notices, where, and how far these restrict reuse."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
