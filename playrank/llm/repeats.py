@@ -134,8 +134,8 @@ def count_windows(docs: DataFrame, width: int, text_column: str = "text") -> Rep
         if current is not None:
             yield done()
 
-    merged = (docs.select(text_column).mapInArrow(sketch, "range int, cells binary").repartition("range")
-              .sortWithinPartitions("range").mapInArrow(merge, "range int, cells binary"))
+    merged = stored(docs.select(text_column).mapInArrow(sketch, "range int, cells binary").repartition("range")
+                    .sortWithinPartitions("range").mapInArrow(merge, "range int, cells binary"), "repeats")
     return RepeatedCells(bits, {r["range"]: bytes(r["cells"]) for r in merged.toLocalIterator()})
 
 
@@ -159,8 +159,8 @@ def repeated_windows(docs: DataFrame, width: int, id_column: str = "doc_id", tex
     found = docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(candidates, schema)
     first = found.groupBy("h0", "h1").agg(F.min("id").alias("first"), F.max("id").alias("_last"))
     first = stored(first.where("first < _last").drop("_last"), "repeats")
-    return (found.join(first, ["h0", "h1"]).where("first < id")
-            .groupBy("id").agg(F.collect_list("start").alias("starts")))
+    return stored(found.join(first, ["h0", "h1"]).where("first < id")
+                  .groupBy("id").agg(F.collect_list("start").alias("starts")), "repeats")
 
 
 def remove_repeats(docs: DataFrame, width: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

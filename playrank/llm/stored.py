@@ -7,15 +7,25 @@ from pyspark.sql import DataFrame
 from playrank.session import run_folder
 
 
+#: Tells Spark to delete a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder and read it back.
 
     Later steps start from the files: a lost executor costs them nothing, no step is computed
-    twice, and joins deal the rows out anew, so that adaptive execution can split hot keys.
+    twice, and joins deal the rows out anew, so that adaptive execution can split hot keys. The
+    step's shuffle files are deleted at once instead of filling the executors' disks.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, name: str) -> str:
