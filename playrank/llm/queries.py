@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import licenses, packing, repeats, url_filter, warc
+from playrank.llm import licenses, near_duplicates, packing, repeats, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -43,6 +43,11 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least 80% of their 4-word shingles, and which of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), size=4)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents carry licence notices, where, and how far these restrict reuse."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
