@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import licenses, near_duplicates, packing, repeats, url_filter, warc
+from playrank.llm import licenses, near_duplicates, packing, phrase_index, repeats, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -48,6 +48,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), size=4)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold 10-word passages of benchmark items, how many words, and of which items."""
+    found = phrase_index.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents carry licence notices, where, and how far these restrict reuse."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
