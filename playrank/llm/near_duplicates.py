@@ -1,9 +1,9 @@
 """Groups of near-duplicate texts by the similarity of their word shingles.
 
-MinHash bands propose pairs of texts. The same MinHash samples, folded into a small bitmap in
-which each sample flips one bit (an odd sketch), estimate a pair's similarity from the number of
-bits in which two bitmaps differ, and sort out the improbable ones. What is left is decided on
-the full shingle sets.
+MinHash bands propose pairs of texts. An odd sketch then estimates each pair's similarity: the
+smallest shingle hash in each of many bins, a MinHash sample, flips one bit of a bitmap, and the
+number of bits in which two bitmaps differ tells how many samples do. It is precise for similar
+texts and sorts out the others. What is left is decided on the full shingle sets.
 
 Texts with equal sets are one text from the start. In a band's bucket, every text is first
 compared with the bucket's smallest id, which joins most groups. Only texts that this left apart
@@ -13,7 +13,6 @@ link that matters for the groups is lost, and a group of n copies costs about n
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -27,10 +26,10 @@ from playrank.llm.stored import stored
 
 #: 28 bands of 5 samples miss a pair of similarity 0.8 with a probability of 1.5e-5.
 BANDS, BAND_SIZE = 28, 5
-#: Bits of an odd sketch.
-BITS = 256
-#: How far an estimate may lie below the similarity asked for; about five standard errors.
-MARGIN = 0.2
+#: Bins that a text's shingles fall into, each giving one sample, and bits of an odd sketch.
+BINS = BITS = 2048
+#: Standard errors by which an estimate may exceed what is expected at the similarity asked for.
+ERRORS = 5
 
 _RANDOM = np.random.default_rng(15485863)
 _FACTORS = _RANDOM.integers(0, 1 << 32, BANDS * BAND_SIZE, np.uint32, endpoint=False) | np.uint32(1)
@@ -74,23 +73,42 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return t.mix(mixed.reshape(len(samples), BANDS, BAND_SIZE).sum(axis=2, dtype=np.uint64))
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Each sample flips the bit that it hashes to; rows of 64-bit words."""
-    bits = (t.mix(samples.astype(np.uint64) ^ _WEIGHTS) % np.uint64(BITS)).astype(np.int64)
-    flips = np.bincount((bits + BITS * np.arange(len(samples))[:, None]).ravel(), minlength=BITS * len(samples))
+def odd_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest hash in each bin flips the bit that it hashes to; rows of 64-bit words."""
+    if not sets:
+        return np.zeros((0, BITS // 64), np.int64)
+    values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bins = row * BINS + (values >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))  # sets are sorted, so a bin's smallest comes first
+    bits = row[first] * BITS + (t.mix(values[first]) % np.uint64(BITS)).astype(np.int64)
+    flips = np.bincount(bits, minlength=BITS * len(sets))
     return np.packbits((flips & 1).astype(bool).reshape(-1, BITS), axis=1).view(np.int64)
 
 
-def most_differing_bits(similarity: float) -> int:
-    """Bits in which the sketches of texts of this similarity differ, as expected."""
-    return math.ceil(BITS / 2 * (1 - math.exp(-4 * BANDS * BAND_SIZE * (1 - similarity) / BITS)))
+_WORDS = [f"o{k}" for k in range(BITS // 64)]
 
 
-_WORDS = [f"o{k}" for k in range(BITS // 64)]
+def improbable(left: str, right: str, similarity: float) -> Column:
+    """Whether two texts' sizes or odd sketches rule out this similarity.
+
+    ``left`` and ``right`` name structs of the set size ``n`` and the sketch. Of ``u`` distinct shingles
+    in both texts, an expected number of bins is filled, in which a share of ``similarity`` of the
+    samples agree; the others flip bits, of which some meet.
+    """
+    a, b = F.col(f"{left}.n"), F.col(f"{right}.n")
 
+    def filled(n: Column) -> Column:
+        return BINS * (1 - F.exp(-n / BINS))
 
-def differing_bits(left: str, right: str) -> Column:
-    return sum((F.bit_count(F.col(f"{left}.{w}").bitwiseXOR(F.col(f"{right}.{w}"))) for w in _WORDS), F.lit(0))
+    union = (a + b) / (1 + similarity)
+    flips = filled(a) + filled(b) - 2 * similarity * filled(union)
+    spread = similarity * (1 - similarity) * F.least(union * union / BINS, 4 * filled(union))
+    fading = F.exp(-2 * flips / BITS)
+    expected = BITS / 2 * (1 - fading)
+    variance = fading * fading * (spread - flips) + BITS / 4 * (1 - fading * fading)
+    differing = sum((F.bit_count(F.col(f"{left}.{w}").bitwiseXOR(F.col(f"{right}.{w}"))) for w in _WORDS), F.lit(0))
+    return (F.least(a, b) < similarity * F.greatest(a, b) - 1e-9) | (
+        differing > expected + ERRORS * F.sqrt(F.greatest(variance, F.lit(1.0))) + 1)
 
 
 def signatures(docs: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
@@ -99,8 +117,8 @@ def signatures(docs: DataFrame, size: int, id_column: str, text_column: str) ->
 
     def results(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, size, t.WordHasher(fold_case=True))
-        samples = minhashes([s for s in sets if len(s)])
-        keys, sketches = band_keys(samples).view(np.int64), odd_sketches(samples)
+        filled = [s for s in sets if len(s)]
+        keys, sketches = band_keys(minhashes(filled)).view(np.int64), odd_sketches(filled)
         place = np.cumsum([len(s) > 0 for s in sets]) - 1
         found = {"n": [len(s) for s in sets], "bands": [keys[i] if len(s) else None for i, s in zip(place, sets)]}
         for name, seed in (("set0", 1), ("set1", 2)):
@@ -136,17 +154,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     key = ["n", "set0", "set1"]
     copies = stored(sig.where("n > 0").groupBy(*key).agg(F.min("id").alias("same")), "near-duplicates")
     texts = stored(copies.select(F.col("same").alias("id")).join(sig, "id").dropDuplicates(["id"])
-                   .select("id", "bands", F.struct(*_WORDS).alias("odd")), "near-duplicates")
+                   .select("id", "bands", F.struct("n", *_WORDS).alias("odd")), "near-duplicates")
 
     members = texts.select("id", F.explode("bands").alias("bucket"))
     hubs = stored(members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
                   .where("hub < _last").drop("_last"), "near-duplicates")
     members = stored(members.join(hubs, "bucket"), "near-duplicates")
-    within = most_differing_bits(percent / 100 - MARGIN)
+    least = percent / 100
     odd = texts.select("id", "odd")
     pairs = members.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = (pairs.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b")
-             .where(differing_bits("odd_a", "odd_b") <= within).select("a", "b"))
+             .where(~improbable("odd_a", "odd_b", least)).select("a", "b"))
 
     shared = members.select("id").distinct()
     sets = stored(t.map_texts(docs.join(shared.toDF("_shared"), F.col(id_column) == F.col("_shared")), id_column,
@@ -155,7 +173,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     links = stored(confirmed(pairs, sets, percent), "near-duplicates")
     groups = connected_components(links)
 
-    rest = stored(confirmed(_left_apart(members, groups, odd, within), sets, percent), "near-duplicates")
+    rest = stored(confirmed(_left_apart(members, groups, odd, least), sets, percent), "near-duplicates")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
 
@@ -172,7 +190,7 @@ def _set_lists(size: int) -> Callable[[pa.Array], dict]:
     return results
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, odd: DataFrame, within: int) -> DataFrame:
+def _left_apart(members: DataFrame, groups: DataFrame, odd: DataFrame, least: float) -> DataFrame:
     """Similar pairs of one bucket but of different groups, one of them outside the bucket's largest group."""
     placed = stored(members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group")),
                     "near-duplicates")
@@ -184,5 +202,5 @@ def _left_apart(members: DataFrame, groups: DataFrame, odd: DataFrame, within: i
     others = mixed.select("bucket", F.struct("id", "group", "largest").alias("y"), F.col("odd").alias("odd_y"))
     met = apart.join(others, "bucket").where(
         "x.group != y.group and (y.group = y.largest or x.id > y.id)"
-    ).where(differing_bits("odd_x", "odd_y") <= within)
+    ).where(~improbable("odd_x", "odd_y", least))
     return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
