@@ -134,9 +134,9 @@ def count_windows(docs: DataFrame, width: int, text_column: str = "text") -> Rep
         if current is not None:
             yield done()
 
-    merged = stored(docs.select(text_column).mapInArrow(sketch, "range int, cells binary").repartition("range")
-                    .sortWithinPartitions("range").mapInArrow(merge, "range int, cells binary"), "repeats")
-    return RepeatedCells(bits, {r["range"]: bytes(r["cells"]) for r in merged.toLocalIterator()})
+    merged = (docs.select(text_column).mapInArrow(sketch, "range int, cells binary").repartition("range")
+              .sortWithinPartitions("range").mapInArrow(merge, "range int, cells binary"))
+    return RepeatedCells(bits, {r["range"]: bytes(r["cells"]) for r in merged.collect()})  # at most ROWS << MOST_BITS bits
 
 
 def repeated_windows(docs: DataFrame, width: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
