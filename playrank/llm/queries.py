@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import licenses, near_duplicates, packing, phrase_index, repeats, url_filter, warc
+from playrank.llm import embedding_links, licenses, near_duplicates, packing, phrase_index, repeats, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -55,6 +55,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vectors have a cosine of at least 0.95 with others, and which of each group to keep."""
+    return embedding_links.link_embeddings(_table(spark, data_dir, "embeddings"), 0.95)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents carry licence notices, where, and how far these restrict reuse."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
