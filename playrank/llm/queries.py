@@ -11,10 +11,10 @@ import csv
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import embedding_links, licenses, near_duplicates, packing, phrase_index, repeats, url_filter, warc
+from playrank.llm import embedding_links, licenses, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -36,6 +36,19 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(doc_id: str) -> Column:
+    """A fixed fifth of the labels that nothing is learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~_held_out("doc_id"))))
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that earlier documents have too."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
