@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.stored import stored
@@ -24,10 +24,11 @@ from playrank.llm.text import map_texts
 
 #: Labelled examples used at most; those with the smallest hashes of their ids.
 EXAMPLES = 20_000
-#: Terms used at most, and the least chi-squared statistic a term must reach.
-TERMS, LEAST_CHI2 = 5_000, 20.0
+#: Terms used at most, and the evidence each needs: a term whose label shares are off by chance reaches
+#: it with a probability of at most exp(-EVIDENCE), also if few texts have it.
+TERMS, EVIDENCE = 5_000, 14.0
 #: Lengths of word beginnings that count as terms beside whole words.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 BLOCK = 64
 
@@ -158,12 +159,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
     counts = texts.select("text", "label").mapInArrow(count, "term string, n0 bigint, n1 bigint")
-    a, b = F.col("n1"), F.col("n0")
-    crossed = a * (n0 - b) - b * (n1 - a)
-    chi2 = (n0 + n1) * crossed * crossed / (F.lit(float(max(n0 * n1, 1))) * (a + b) * (n0 + n1 - a - b + 1))
-    telling = (counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).where("n0 + n1 >= 3")
-               .withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2)
-               .orderBy(F.desc("chi2"), "term").limit(TERMS).collect())
+    share = (n1 + 1) / (n0 + n1 + 2)
+
+    def surprise(n: str, expected: float) -> Column:  # n times the log of observed over expected share
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("n0") + F.col("n1")) / expected)).otherwise(0.0)
+
+    telling = (counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+               .withColumn("evidence", surprise("n0", 1 - share) + surprise("n1", share))
+               .where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "term").limit(TERMS).collect())
     terms = {r["term"]: (i, float(np.log(1 + (n0 + n1) / (r["n0"] + r["n1"])))) for i, r in enumerate(telling)}
 
     def reduce(texts: pa.Array) -> dict:
