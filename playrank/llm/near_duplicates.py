@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     links = stored(confirmed(pairs, sets, percent), "near-duplicates")
     groups = connected_components(links)
 
-    rest = stored(confirmed(_left_apart(members, groups, odd, least), sets, percent), "near-duplicates")
+    rest = stored(confirmed(_left_apart(members, groups, texts, least), sets, percent), "near-duplicates")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
 
@@ -190,17 +190,17 @@ def _set_lists(size: int) -> Callable[[pa.Array], dict]:
     return results
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, odd: DataFrame, least: float) -> DataFrame:
+def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Similar pairs of one bucket but of different groups, one of them outside the bucket's largest group."""
     placed = stored(members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group")),
                     "near-duplicates")
     sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("_n"))
     largest = (sizes.groupBy("bucket").agg(F.max_by("group", F.struct("_n", "group")).alias("largest"), F.count("*").alias("_groups"))
                .where("_groups > 1").drop("_groups"))
-    mixed = stored(placed.join(largest, "bucket").join(odd, "id"), "near-duplicates")
-    apart = mixed.where("group != largest").select("bucket", F.struct("id", "group").alias("x"), F.col("odd").alias("odd_x"))
-    others = mixed.select("bucket", F.struct("id", "group", "largest").alias("y"), F.col("odd").alias("odd_y"))
+    mixed = stored(placed.join(largest, "bucket").join(texts, "id"), "near-duplicates")
+    apart = mixed.where("group != largest").select("bucket", F.struct("id", "group", "bands").alias("x"), F.col("odd").alias("odd_x"))
+    others = mixed.select("bucket", F.struct("id", "group", "largest", "bands").alias("y"), F.col("odd").alias("odd_y"))
     met = apart.join(others, "bucket").where(
-        "x.group != y.group and (y.group = y.largest or x.id > y.id)"
-    ).where(~improbable("odd_x", "odd_y", least))
-    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+        F.expr("x.group != y.group and (y.group = y.largest or x.id > y.id)") & ~improbable("odd_x", "odd_y", least)
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("bucket")))  # once, however many buckets they share
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
