@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import embedding_links, licenses, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc
+from playrank.llm import embedding_links, licenses, main_text, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -36,6 +36,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without all that surrounds it."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _held_out(doc_id: str) -> Column:
     """A fixed fifth of the labels that nothing is learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0

@@ -140,22 +140,21 @@ def windows(hashes: np.ndarray, first: np.ndarray, width: int, seed: int = 0) ->
     return mix(out[at]), at
 
 
-def map_texts(df: DataFrame, id_column: str, text_column: str, schema: str, results: Callable[..., dict],
+def map_texts(df: DataFrame, kept: str | list[str], text_column: str, schema: str, results: Callable[..., dict],
               limit: int = SLICE_BYTES) -> DataFrame:
-    """Apply ``results(texts)`` to slices of a text column, keeping each row's id.
+    """Apply ``results(texts)`` to slices of a text column, keeping each row's id or a few columns.
 
-    ``results`` returns one value list per result column, in row order. Only the id and the
-    results come back, so columns of ``df`` can't clash with them. ``schema`` names the results.
+    ``results`` returns one value list per result column, in row order. Only the kept columns and the
+    results come back, so other columns of ``df`` can't clash with them. ``schema`` names the results.
     """
-    kind = df.schema[id_column].dataType.simpleString()
-    full = f"`{id_column}` {kind}, {schema}"
+    kept = [kept] if isinstance(kept, str) else kept
+    full = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), schema])
     target = to_arrow_schema(StructType.fromDDL(full))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column, limit):
             found = results(part.column(text_column))
-            ids = part.column(id_column).cast(target.field(0).type)
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array(found[f.name], f.type) for f in list(target)[1:])],
-                                             schema=target)
+            columns = [part.column(f.name).cast(f.type) if f.name in kept else pa.array(found[f.name], f.type) for f in target]
+            yield pa.RecordBatch.from_arrays(columns, schema=target)
 
-    return df.select(id_column, text_column).mapInArrow(run, full)
+    return df.select(*kept, text_column).mapInArrow(run, full)
