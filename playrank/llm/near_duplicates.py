@@ -183,6 +183,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Of repeated rows one stays. Rows without an id or without words all stay.
+    """
+    found = stored(near_duplicates(docs, size, percent, id_column, text_column), "near-duplicates")
+    repeated = stored(found.where(F.col(id_column).isNotNull() & F.col("kept")).groupBy(id_column).count()
+                      .where("count > 1").select(id_column), "near-duplicates")
+    others = found.where("not kept").select(id_column).union(repeated)
+    once = docs.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return docs.join(others, id_column, "left_anti").union(once)
+
+
 def _set_lists(size: int) -> Callable[[pa.Array], dict]:
     def results(texts: pa.Array) -> dict:
         return {"shingles": [s.view(np.int64) for s in shingle_sets(texts, size, t.WordHasher(fold_case=True))]}

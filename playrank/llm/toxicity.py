@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.stored import stored
-from playrank.llm.text import map_texts
+from playrank.llm.text import map_texts, slices
 
 #: Labelled examples used at most; those with the smallest hashes of their ids.
 EXAMPLES = 20_000
@@ -192,3 +192,15 @@ def score_toxicity(docs: DataFrame, examples: Examples, id_column: str = "doc_id
         return {"score": [s for s, _ in found], "evidence": [e for _, e in found]}
 
     return map_texts(docs, id_column, text_column, f"score double, evidence array<{kind}>", results)
+
+
+def drop_toxic(docs: DataFrame, examples: Examples, limit: float = 0.5, text_column: str = "text") -> DataFrame:
+    """Rows of ``docs``, with all their columns, whose toxicity score is below ``limit``."""
+    known = docs.sparkSession.sparkContext.broadcast(examples)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_column):
+            texts = part.column(text_column).to_pylist()
+            yield part.filter(pa.array([known.value.score(x or "")[0] < limit for x in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
