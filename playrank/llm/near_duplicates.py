@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         groups = connected_components(links.union(rest))
 
     found = sig.select("id", *key).join(copies, key, "left").join(groups.toDF("same", "component"), "same", "left")
-    component = F.coalesce("component", "same", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "same", "id"))
     return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"),
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
