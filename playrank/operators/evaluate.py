@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.operators.ordering import bounded_broadcast, number_chunk, positions, running_sums
+from playrank.operators.ordering import number_chunk, positions, running_sums
 
 SEED = 42
 # Width of the score ranges that bound how many scores of one listener are sorted together.
@@ -47,59 +47,33 @@ def item_index(ratings: DataFrame, buckets: int = 256) -> DataFrame:
     return positions(items, [], ["item"], F.col("_b"), out="idx").select("item", "idx")
 
 
-def sample_negatives(heldout: DataFrame, index: DataFrame, seed: int = SEED, max_rounds: int = 12,
-                     index_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Per user with held-out items, draw as many negatives as held-out items.
+def sample_negatives(heldout: DataFrame, index: DataFrame, seed: int = SEED) -> DataFrame:
+    """Per user with ``p`` held-out items, ``p`` random items that aren't held out, numbered ``draw`` 0..p-1.
 
-    Draws are uniform over the ``N`` indexed items, with replacement; a draw that hits
-    one of the user's held-out items is rejected and the first ``p`` accepted draws
-    are kept, numbered ``draw`` 0..p-1. Training items may be drawn. Users with ``p``
-    below ``N / 2`` always get ``p``; further rounds of draws are added only for users
-    still short. A user whose held-out items cover every item gets none.
+    Draws are uniform, with replacement, over the ``N`` indexed items without the user's held-out
+    ones; training items may be drawn. Each draw picks one of ``N - p`` places directly: with the
+    held-out positions h_0 < h_1 < ..., the r-th free position is r plus the number of j with
+    h_j - j <= r. No draw is rejected. A user whose held-out items cover every item gets none.
     """
     index = index.select("item", "idx").checkpoint(eager=True)
     n_items = index.count()
-    held = heldout.select("user", "item").distinct().checkpoint(eager=True)
+    held = heldout.select("user", "item").distinct().join(index, "item").select("user", "idx")
+    held = positions(held, ["user"], ["idx"], number_chunk("idx", DRAW_SEGMENT), out="_j").checkpoint(eager=True)
     need = held.groupBy("user").agg(F.count(F.lit(1)).alias("p")).where(F.col("p") < n_items)
-    if n_items == 0:
-        return held.select("user", F.lit(0).alias("draw"), "item").limit(0)
-    idx = bounded_broadcast(index.select("item", "idx"), index_broadcast_rows)
-
-    todo = need.select("user", "p", F.lit(0).cast("bigint").alias("start"), F.col("p").alias("short"))
-    accepted = None
-    for round_no in range(max_rounds):
-        # Draws to add: about twice what the acceptance rate (N - p) / N needs, plus slack.
-        m = F.least(
-            F.ceil(F.lit(2.0) * F.col("short") * n_items / (F.lit(n_items) - F.col("p"))) + 16,
-            F.lit(4 * n_items + 16),
-        ).cast("bigint")
-        segs = todo.select(
-            "user", "start", m.alias("m"),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((m - 1) / DRAW_SEGMENT).cast("bigint"))).alias("_seg"),
-        ).repartition("user", "_seg")
-        lo = F.col("start") + F.col("_seg") * DRAW_SEGMENT
-        hi = F.col("start") + F.least(F.col("m"), (F.col("_seg") + 1) * DRAW_SEGMENT) - 1
-        draws = segs.select("user", F.explode(F.sequence(lo, hi)).alias("draw_no"))
-        draws = draws.withColumn("idx", F.pmod(F.xxhash64(F.lit(seed), "user", "draw_no"), F.lit(n_items)))
-        hit = draws.join(idx, "idx").join(held, ["user", "item"], "left_anti").select("user", "draw_no", "item")
-        accepted = hit if accepted is None else accepted.unionByName(hit)
-        accepted = accepted.checkpoint(eager=True)
-        got = accepted.groupBy("user").agg(F.count(F.lit(1)).alias("got"), F.max("draw_no").alias("last"))
-        drawn = todo.select("user", (F.col("start") + m).alias("next_start"))
-        todo = (
-            need.join(got, "user", "left").join(drawn, "user")
-            .where((F.coalesce("got", F.lit(0)) < F.col("p")) & (F.col("p") * 2 < n_items))
-            .select("user", "p", F.col("next_start").alias("start"),
-                    (F.col("p") - F.coalesce("got", F.lit(0))).alias("short"))
-        ).checkpoint(eager=True)
-        if todo.isEmpty():
-            break
-    ranked = positions(accepted, ["user"], ["draw_no"], number_chunk("draw_no", DRAW_SEGMENT), out="draw")
-    return (
-        ranked.join(need, "user")
-        .where(F.col("draw") < F.col("p"))
-        .select("user", F.col("draw").cast("int").alias("draw"), "item")
-    )
+
+    last_segment = F.floor((F.col("p") - 1) / DRAW_SEGMENT).cast("bigint")
+    segments = need.select("user", "p", F.explode(F.sequence(F.lit(0).cast("bigint"), last_segment)).alias("_seg"))
+    low = F.col("_seg") * DRAW_SEGMENT
+    high = F.least(F.col("p"), low + DRAW_SEGMENT) - 1
+    draws = segments.repartition("user", "_seg").select("user", "p", F.explode(F.sequence(low, high)).alias("draw"))
+    place = F.pmod(F.xxhash64(F.lit(seed), "user", "draw"), F.lit(n_items) - F.col("p"))
+
+    rows = held.select("user", (F.col("idx") - F.col("_j")).alias("place"), F.lit(-1).cast("bigint").alias("draw"),
+                       F.lit(1).alias("taken")).unionByName(
+        draws.select("user", place.alias("place"), "draw", F.lit(0).alias("taken"))).checkpoint(eager=True)
+    passed = running_sums(rows, ["user"], ["place", "draw"], number_chunk("place", DRAW_SEGMENT), ["taken"])
+    free = passed.where("draw >= 0").select("user", "draw", (F.col("place") + F.col("cum_taken")).alias("idx"))
+    return free.join(index, "idx").select("user", F.col("draw").cast("int").alias("draw"), "item")
 
 
 def _auc_from_counts(counts: DataFrame, key: str = "user") -> DataFrame:

@@ -36,20 +36,26 @@ CHUNK_ROWS = 1_000_000
 # Registry tables (stations, devices) above this many rows are joined by shuffle.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
-STATUS_JSON = "pileCode string, runSta string, soc string, time string, _corrupt string"
+STATUS_JSON = "pileCode variant, runSta string, soc string, time string"
 ALARM_JSON = (
     "chargingPileNum string, chargingPileInterfaceNum string, faultStatus string, warningStatus string, "
     "indexValue array<map<string,string>>, status string, sampTime string, faultWarningNum string, "
-    "indexNum string, value string, _corrupt string"
+    "indexNum string, value string"
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+# The largest number of microseconds that a timestamp holds.
+MAX_MICROS = (1 << 63) - 1
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 ORDER = ["event_time", "msg_id"]
 
 
 def parse_json(col: str | Column, schema: str) -> Column:
-    """Parse JSON text with a declared schema; non-objects and broken text land in ``_corrupt``."""
-    return F.from_json(F.col(col) if isinstance(col, str) else col, schema, JSON_OPTIONS)
+    """Parse the text of one JSON object with a declared schema; null for anything else.
+
+    The text is read as an array's only element, so that text after the object is an error too.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>")
+    return F.when((F.size(found) == 1) & text.rlike(r"\}\s*\z"), found[0])
 
 
 def integer_field(text: Column, type_name: str) -> Column:
@@ -57,38 +63,44 @@ def integer_field(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
 
 
-def is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+def time_field(text: Column, unit: int) -> Column:
+    """A number of ``unit`` microseconds since the epoch as a timestamp; null if none can hold it."""
+    number = integer_field(text, "bigint")
+    return F.when(number.between(-(MAX_MICROS // unit), MAX_MICROS // unit), F.timestamp_micros(number * unit))
+
 
+def status_messages(messages: DataFrame, once: bool = True) -> DataFrame:
+    """Every ``pile.status`` message, with decoded fields and a ``reason`` (null when valid).
 
-def status_messages(messages: DataFrame) -> DataFrame:
-    """Every ``pile.status`` message once, with decoded fields and a ``reason`` (null when valid)."""
-    d = messages.where(F.col("channel") == STATUS_CHANNEL).dropDuplicates(["msg_id"])
-    j = parse_json("payload", STATUS_JSON)
-    d = d.withColumn("_j", j)
+    Redelivered copies are dropped after decoding, when rows are narrow: only undecodable
+    ones keep their payload. Where copies do no harm, ``once=False`` saves that shuffle.
+    """
+    d = messages.where(F.col("channel") == STATUS_CHANNEL).withColumn("_j", parse_json("payload", STATUS_JSON))
+    device = F.when(F.schema_of_variant(F.col("_j.pileCode")) == "STRING",
+                    F.try_variant_get(F.col("_j.pileCode"), "$", "string"))
     code_map = F.create_map(*[x for k, v in STATUS_CODES.items() for x in (F.lit(k), F.lit(v))])
     status = code_map[F.col("_j.runSta")]
-    time_ok = F.coalesce(F.col("_j.time").rlike(INTEGER_TEXT), F.lit(False))
+    time = time_field(F.col("_j.time"), 1_000)
     reason = (
-        F.when(~is_object(F.col("_j")), "bad json")
-        .when(F.coalesce(F.col("_j.pileCode"), F.lit("")) == "", "no device")
+        F.when(F.col("_j").isNull(), "bad json")
+        .when(F.coalesce(device, F.lit("")) == "", "no device")
         .when(status.isNull(), "bad status")
-        .when(~time_ok, "no time")
+        .when(time.isNull(), "no time")
     )
-    soc = F.when(F.col("_j.soc").rlike(r"\A[0-9]+\z"), F.col("_j.soc").try_cast("int"))
-    return d.select(
-        "msg_id", "channel", "payload", "received_at",
-        F.col("_j.pileCode").alias("device"),
+    out = d.select(
+        "msg_id", "channel", F.when(reason.isNotNull(), F.col("payload")).alias("payload"), "received_at",
+        device.alias("device"),
         status.cast("int").alias("status"),
-        soc.alias("soc"),
-        F.timestamp_millis(F.col("_j.time").try_cast("bigint")).alias("event_time"),
+        integer_field(F.col("_j.soc"), "int").alias("soc"),
+        time.alias("event_time"),
         reason.alias("reason"),
     )
+    return out.dropDuplicates(["msg_id"]) if once else out
 
 
-def decode_status(messages: DataFrame) -> DataFrame:
+def decode_status(messages: DataFrame, once: bool = True) -> DataFrame:
     """Valid status events: ``msg_id, device, status, soc, event_time, received_at``."""
-    return status_messages(messages).where(F.col("reason").isNull()).select(
+    return status_messages(messages, once).where(F.col("reason").isNull()).select(
         "msg_id", "device", "status", "soc", "event_time", "received_at")
 
 
@@ -98,7 +110,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 
 def latest_state(events: DataFrame) -> DataFrame:
-    """Per device, the values of its last event by (event time, message id)."""
+    """Per device, the values of its last event by (event time, message id); copies do no harm."""
     last = F.max_by(F.struct("status", "soc", "event_time", "msg_id"), F.struct(*ORDER))
     return events.groupBy("device").agg(last.alias("_s")).select(
         "device", "_s.status", "_s.soc", "_s.event_time", "_s.msg_id")
@@ -291,9 +303,8 @@ def state_documents(state: DataFrame) -> DataFrame:
 
 def alarm_messages(messages: DataFrame) -> DataFrame:
     """Every ``pile.alarm`` message once, decoded, with ``reason`` null when valid."""
-    d = messages.where(F.col("channel") == ALARM_CHANNEL).dropDuplicates(["msg_id"])
-    d = d.withColumn("_j", parse_json("payload", ALARM_JSON))
-    reason = (F.when(~is_object(F.col("_j")), "bad json")
+    d = messages.where(F.col("channel") == ALARM_CHANNEL).withColumn("_j", parse_json("payload", ALARM_JSON))
+    reason = (F.when(F.col("_j").isNull(), "bad json")
               .when(F.coalesce(F.col("_j.chargingPileNum"), F.lit("")) == "", "no device"))
 
     def entry(e: Column) -> Column:
@@ -305,19 +316,19 @@ def alarm_messages(messages: DataFrame) -> DataFrame:
     )
     fault = integer_field(F.col("_j.faultStatus"), "bigint").cast("string")
     return d.select(
-        "msg_id", "channel", "payload", "received_at",
+        "msg_id", "channel", F.when(reason.isNotNull(), F.col("payload")).alias("payload"), "received_at",
         F.col("_j.chargingPileNum").alias("device"),
         integer_field(F.col("_j.chargingPileInterfaceNum"), "smallint").alias("interface_num"),
         fault.alias("fault_status"),
         integer_field(F.col("_j.warningStatus"), "smallint").alias("warning_status"),
         index_value.alias("index_value"),
         integer_field(F.col("_j.status"), "smallint").alias("status"),
-        F.timestamp_seconds(integer_field(F.col("_j.sampTime"), "bigint")).alias("samp_time"),
+        time_field(F.col("_j.sampTime"), 1_000_000).alias("samp_time"),
         integer_field(F.col("_j.faultWarningNum"), "bigint").alias("fault_warning_num"),
         integer_field(F.col("_j.indexNum"), "int").alias("index_num"),
         integer_field(F.col("_j.value"), "smallint").alias("value"),
         reason.alias("reason"),
-    )
+    ).dropDuplicates(["msg_id"])
 
 
 ALARM_COLUMNS = ["msg_id", "device", "interface_num", "fault_status", "warning_status", "index_value", "status",
@@ -359,15 +370,14 @@ def channel_daily_stats(messages: DataFrame) -> DataFrame:
     """Per channel and UTC day of receipt: messages, redeliveries, undecodable payloads, devices."""
     day = utc_date("received_at").alias("day")
     raw = messages.groupBy("channel", day).agg(F.count(F.lit(1)).alias("_rows"))
-    once = messages.dropDuplicates(["msg_id"])
-    j = parse_json("payload", "pileCode string, chargingPileNum string, _corrupt string")
-    once = once.select("channel", day, j.alias("_j"))
-    ok = is_object(F.col("_j"))
-    dev = F.when(ok, F.coalesce(F.nullif(F.col("_j.pileCode"), F.lit("")),
-                                F.nullif(F.col("_j.chargingPileNum"), F.lit(""))))
+    j = parse_json("payload", "pileCode string, chargingPileNum string")
+    parsed = messages.select("msg_id", "channel", day, j.alias("_j"))
+    dev = F.coalesce(F.nullif(F.col("_j.pileCode"), F.lit("")), F.nullif(F.col("_j.chargingPileNum"), F.lit("")))
+    once = parsed.select("msg_id", "channel", "day", F.col("_j").isNull().alias("bad"), dev.alias("device")).dropDuplicates(
+        ["msg_id"])
     agg = once.groupBy("channel", "day").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(~ok).alias("bad_json"),
-        F.count_distinct(dev).alias("devices"))
+        F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("bad_json"),
+        F.count_distinct("device").alias("devices"))
     return agg.join(raw, ["channel", "day"]).select(
         "channel", "day", "messages", (F.col("_rows") - F.col("messages")).alias("redelivered"),
         "bad_json", "devices")

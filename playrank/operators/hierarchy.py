@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 10_000
-
 
 def parent_links(nodes: DataFrame) -> DataFrame:
     """``id, parent`` where the parent is non-empty and is itself a node; roots have no row."""
@@ -45,7 +43,7 @@ def build_forest(nodes: DataFrame) -> DataFrame:
     frontier = roots(nodes).select("id", F.col("id").alias("root"), F.lit(0).alias("depth"),
                                    F.array("id").alias("path")).checkpoint(eager=True)
     levels = [frontier]
-    for _ in range(MAX_DEPTH):
+    while True:
         nxt = links.join(frontier.select(F.col("id").alias("parent"), "root", "depth", "path"), "parent").select(
             "id", "root", (F.col("depth") + 1).alias("depth"), F.concat("path", F.array("id")).alias("path"))
         nxt = nxt.checkpoint(eager=True)
@@ -62,17 +60,17 @@ def build_forest(nodes: DataFrame) -> DataFrame:
         F.coalesce("children", F.array().cast("array<string>")).alias("children"))
 
 
-def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestors(nodes: DataFrame, max_depth: int | None = None) -> DataFrame:
     """``id, ancestor, distance`` for each node and all its ancestors, itself at distance 0.
 
-    A walk stops at a missing parent, at ``max_depth`` steps, or when the next node is
+    A walk stops at a missing parent, at ``max_depth`` steps if given, or when the next node is
     already on its path, so nodes in a cycle list each member of the cycle once.
     """
     links = parent_links(nodes).checkpoint(eager=True)
     frontier = nodes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("distance"),
                             F.array("id").alias("path")).checkpoint(eager=True)
     parts = [frontier]
-    for _ in range(max_depth):
+    while max_depth is None or len(parts) <= max_depth:
         step = frontier.join(links.select(F.col("id").alias("ancestor"), F.col("parent").alias("_next")), "ancestor")
         step = step.where(~F.array_contains("path", F.col("_next"))).select(
             "id", F.col("_next").alias("ancestor"), (F.col("distance") + 1).alias("distance"),

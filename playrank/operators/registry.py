@@ -95,7 +95,7 @@ def patch_rows(base: DataFrame, changes: DataFrame, entity: str, key: str, field
         if c in fields:
             v = F.col("_patch")["_p"][c]
             v2 = v.try_cast(casts[c]) if c in casts else v
-            out.append(F.when(_present(v), v2).otherwise(F.col(c)).cast(base.schema[c].dataType).alias(c))
+            out.append(F.coalesce(F.when(_present(v), v2), F.col(c)).cast(base.schema[c].dataType).alias(c))
         else:
             out.append(F.col(c))
     out.append(F.col("_patch").isNotNull().alias("patched"))

@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from playrank.operators.ordering import number_chunk, positions
 from playrank.operators.ratings import distinct_events, plays_since, resolve_aliases
 from playrank.plans.recommender import CUTOFF, aliases, artists, events
 from playrank.session import run_folder
+from playrank.sources.store import path_exists
 from playrank.sources.tables import SCHEMAS, read_table
 
 # Event ids per ordering range; bounds the rows of one listener sorted in one task.
@@ -70,43 +70,32 @@ def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
+# Registers of a sketch as a power of two; at 14, the relative error is below 1% in groups of any size.
+SKETCH_SIZE = 14
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``key, n``: distinct non-null ``value`` per key, estimated where groups are large.
-
-    HyperLogLog++ sketches (relative sd ``rsd``) are merged across tasks for every key.
-    A sketch's error is relative to large counts only: in a group of a dozen, one
-    register collision is a whole value. Keys estimated below ``exact_below`` are
-    therefore recounted exactly, from only their own rows, which are few by definition.
-    """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint(eager=True)
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (df.where(F.col(value).isNotNull()).join(small, key).select(key, value).distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, key, "left").select(key, F.coalesce("_exact", "_est").alias("n"))
+def approx_distinct(df: DataFrame, key: str, value: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """``key, n``: distinct non-null ``value`` per key, estimated by sketches merged across tasks."""
+    sketch = F.hll_sketch_agg(value, size)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).alias("n"))
 
 
-def approx_daily_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: listeners estimated by sketches (exact for small days), exact plays."""
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: listeners estimated by sketches, exact plays."""
     d = distinct_events(events(spark, data_dir).where(F.col("update_time").isNotNull()))
-    d = d.select(utc_date("update_time").alias("day"), "user_id").checkpoint(eager=True)
-    plays = d.groupBy("day").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = approx_distinct(d, "day", "user_id", rsd).withColumnRenamed("n", "listeners")
-    return listeners.join(plays, "day").select("day", "listeners", "plays")
+    sketch = F.hll_sketch_agg("user_id", SKETCH_SIZE)
+    return d.groupBy(utc_date("update_time").alias("day")).agg(
+        F.hll_sketch_estimate(sketch).alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
-def approx_artist_listeners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per canonical artist: listeners estimated by sketches, exact for artists with few listeners.
+def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical artist: listeners estimated by sketches.
 
     Copies of an event carry the same listener, so no event de-duplication is needed.
     """
     d = events(spark, data_dir).where(F.col("artist_id").isNotNull()).select("user_id", "artist_id")
     d = resolve_aliases(d, aliases(spark, data_dir), col="artist_id")
-    return approx_distinct(d, "artist_id", "user_id", rsd).withColumnRenamed("n", "listeners")
+    return approx_distinct(d, "artist_id", "user_id").withColumnRenamed("n", "listeners")
 
 
 def approx_heavy_artists(spark: SparkSession, data_dir: str, share: float = 0.005,
@@ -252,10 +241,9 @@ def track_text_search(spark: SparkSession, data_dir: str, term: str = " echo ",
 
 
 def _stored_ids(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(SCHEMAS["play_events"]).parquet(table).select("event_id")
-    except AnalysisException:
+    if not path_exists(spark, table):
         return None
+    return spark.read.schema(SCHEMAS["play_events"]).parquet(table).select("event_id")
 
 
 def append_new_events(spark: SparkSession, source: DataFrame, table: str, ranges: int = 4) -> int:
@@ -273,10 +261,11 @@ def append_new_events(spark: SparkSession, source: DataFrame, table: str, ranges
     added = 0
     for r in range(ranges):
         a, b = lo + r * step, lo + (r + 1) * step
-        part = distinct_events(source.where((F.col("event_id") >= a) & (F.col("event_id") < b)))
+        within = (F.col("event_id") >= a) & (F.col("event_id") < b)
+        part = distinct_events(source.where(within))
         stored = _stored_ids(spark, table)
         if stored is not None:
-            part = part.join(stored, "event_id", "left_anti")
+            part = part.join(stored.where(within), "event_id", "left_anti")
         part = part.checkpoint(eager=True)
         n = part.count()
         if n:
@@ -286,9 +275,7 @@ def append_new_events(spark: SparkSession, source: DataFrame, table: str, ranges
 
 
 def record_play_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the site's plays to a managed table twice (a rerun) and return the table."""
+    """Append the site's plays to a managed table and return the table."""
     table = run_folder(spark, "record_play_events") + "/plays"
-    src = events(spark, data_dir)
-    append_new_events(spark, src, table)
-    append_new_events(spark, src, table)
+    append_new_events(spark, events(spark, data_dir), table)
     return spark.read.schema(SCHEMAS["play_events"]).parquet(table)

@@ -20,6 +20,10 @@ def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.decode_status(_messages(spark, data_dir))
 
 
+def _latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.latest_state(fl.decode_status(_messages(spark, data_dir), once=False))
+
+
 def _registries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "devices"), read_table(spark, data_dir, "stations")
 
@@ -46,7 +50,7 @@ def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status, charge level and reading time per reporting device."""
-    return fl.latest_state(status_events(spark, data_dir))
+    return _latest_state(spark, data_dir)
 
 
 def device_status_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def device_monthly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     devices, stations = _registries(spark, data_dir)
-    return fl.station_counts(fl.latest_state(status_events(spark, data_dir)), devices, stations)
+    return fl.station_counts(_latest_state(spark, data_dir), devices, stations)
 
 
 def station_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def station_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_device_state_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current device state as keyed JSON documents."""
-    return fl.state_documents(fl.latest_state(status_events(spark, data_dir)))
+    return fl.state_documents(_latest_state(spark, data_dir))
 
 
 def decode_alarm_messages(spark: SparkSession, data_dir: str) -> DataFrame:

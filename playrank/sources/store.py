@@ -16,34 +16,27 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST_SCHEMA = "version int, path string, high_water bigint, batch_id bigint, created_at timestamp, info string"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
-    def _manifest_exists(self) -> bool | None:
-        """Whether the manifest folder exists, asked of the Hadoop file system; None if unknown."""
-        try:
-            jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        except AttributeError:
-            return None
-        path = jvm.org.apache.hadoop.fs.Path(self.manifest_path)
-        return bool(path.getFileSystem(conf).exists(path))
-
     def _manifest_or_none(self) -> DataFrame | None:
-        if self._manifest_exists() is False:
-            return None
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.manifest_path):
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def manifest(self) -> DataFrame:
         """All published versions, one row each."""

@@ -44,13 +44,13 @@ def test_ranked_slice_all_modes_match_python(spark):
         assert got == sorted(want), (start, stop)
 
 
-def test_approx_distinct_is_exact_below_the_cut_and_close_above(spark):
+def test_approx_distinct_is_close_in_groups_of_any_size(spark):
     from pyspark.sql import functions as F
 
     df = spark.range(200_000).select((F.col("id") % 3).alias("k"), F.when(F.col("id") % 3 == 0, F.col("id") % 50)
                                       .otherwise(F.col("id")).alias("v"))
     got = {r["k"]: r["n"] for r in activity.approx_distinct(df, "k", "v").collect()}
-    assert got[0] == 50
+    assert abs(got[0] - 50) <= 2
     for k in (1, 2):
         exact = df.where(F.col("k") == k).select("v").distinct().count()
         assert abs(got[k] - exact) <= 0.05 * exact
