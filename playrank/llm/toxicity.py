@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +26,28 @@ from playrank.llm.text import map_texts, slices
 EXAMPLES = 20_000
 #: Terms used at most, and the evidence each needs: a term whose label shares are off by chance reaches
 #: it with a probability of at most exp(-EVIDENCE), also if few texts have it.
-TERMS, EVIDENCE = 5_000, 14.0
+TERMS, EVIDENCE = 2_000, 14.0
 #: Lengths of word beginnings that count as terms beside whole words.
 STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
+#: Words whose terms a task remembers.
+REMEMBERED = 200_000
 BLOCK = 64
 
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str) -> Counter:
-    """Words, and stems marked with ``*``, with their counts."""
-    found = Counter(WORD.findall(text.lower()))
-    out = Counter(found)
-    for word, n in found.items():
-        for size in STEMS:
-            if len(word) >= size:
-                out[f"{word[:size]}*"] += n
+def forms_of(word: str) -> list[str]:
+    """A word and its stems, marked with ``*``."""
+    return [word, *(f"{word[:size]}*" for size in STEMS if len(word) >= size)]
+
+
+def terms_of(text: str, known: Callable[[str], Iterable[str]] = forms_of) -> Counter:
+    """Terms of a text with their counts; ``known`` tells which a word has."""
+    out: Counter = Counter()
+    for word, n in Counter(WORD.findall(text.lower())).items():
+        for term in known(word):
+            out[term] += n
     return out
 
 
@@ -63,6 +68,7 @@ class Examples:
         self.blank = (blank.sum() + self.share) / (len(blank) + 1)
         self._index()
         self.steps = np.zeros(0), np.zeros(0)
+        self.told: dict[str, tuple[str, ...]] = {}
         self._calibrate()
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,11 +101,10 @@ class Examples:
             least = cosines[-1] if len(rows) == NEIGHBOURS else 0.0
             if bounds[block] <= 0 or bounds[block] < least - 1e-12:
                 break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(at, weights):
-                key = term * (blocks + 1) + block
-                a, b = self.cuts[key], self.cuts[key + 1]
-                sums[self.rows[a:b] - block * BLOCK] += weight * self.weights[a:b]
+            lists = at * (blocks + 1) + block
+            begin, n = self.cuts[lists], self.cuts[lists + 1] - self.cuts[lists]
+            places = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            sums = np.bincount(self.rows[places] - block * BLOCK, np.repeat(weights, n) * self.weights[places], BLOCK)
             found = np.flatnonzero(sums)
             found = found[found + block * BLOCK != skip]
             rows = np.concatenate([rows, found + block * BLOCK])
@@ -125,8 +130,17 @@ class Examples:
                 pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, last]
         self.steps = np.array([p[2] for p in pools]), np.array([(p[0] + self.share) / (p[1] + 1) for p in pools])
 
+    def telling(self, word: str) -> tuple[str, ...]:
+        """The indexed terms of a word, remembered for some words."""
+        if (found := self.told.get(word)) is None:
+            if len(self.told) >= REMEMBERED:
+                self.told.clear()
+            found = self.told[word] = tuple(t for t in forms_of(word) if t in self.terms)
+        return found
+
     def score(self, text: str) -> tuple[float, list]:
-        at, weights = self.vector(terms_of(text))
+        """The probability that a text is toxic, and the ids of its nearest examples."""
+        at, weights = self.vector(terms_of(text, self.telling))
         if not len(at):
             return self.blank, []
         rows, cosines = self.nearest(at, weights)
