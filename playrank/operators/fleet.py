@@ -1,8 +1,8 @@
 """Charging-fleet state: decoding status and alarm messages, device state, station and region figures.
 
 Device order is (event time, message id). Order-dependent steps (previous status,
-running station counters) work inside hour ranges of event time per device or
-station (see :mod:`playrank.operators.ordering`), so a device that sends a large
+running station counters) cut the timelines of very busy devices and stations into
+chunks (see :mod:`playrank.operators.ordering`), so a device that sends a large
 share of all messages is still spread over many tasks. Current state comes from a
 ``max_by`` aggregate, which combines map-side.
 """
@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from playrank.functions.calendar import DAY_MICROS, month_key, period_key, utc_date
 from playrank.operators.ordering import (
     bounded_broadcast,
-    chunk_widths,
     previous_values,
-    rate_chunk,
+    row_chunks,
     running_sums,
-    with_rate_chunk,
 )
 
 STATUS_CHANNEL = "pile.status"
@@ -29,9 +27,7 @@ STATUS_CODES = {"0001": 1, "0002": 2, "0003": 3, "0004": 4, "0005": 5}
 FAULT, FREE, CHARGING, OFFLINE, FULL = 1, 2, 3, 4, 5
 # Alarm level thresholds: critical when at least this share of a station's devices is faulty.
 CRITICAL_SHARE = 0.5
-# Seconds per ordering range of event time, and the rows a range may hold before a busy
-# device's or station's ranges are made shorter.
-ORDER_RANGE_SECONDS = 3600
+# Rows of one device or station that are sorted together; busier ones are cut into chunks.
 CHUNK_ROWS = 1_000_000
 # Registry tables (stations, devices) above this many rows are joined by shuffle.
 DIMENSION_BROADCAST_ROWS = 1_000_000
@@ -116,21 +112,34 @@ def latest_state(events: DataFrame) -> DataFrame:
         "device", "_s.status", "_s.soc", "_s.event_time", "_s.msg_id")
 
 
-def with_previous_status(events: DataFrame) -> DataFrame:
-    """Add ``prev_status`` and ``prev_exists`` per device in (event time, message id) order.
+def with_previous(events: DataFrame, values: tuple[str, ...] = ("status",)) -> DataFrame:
+    """Add ``prev_exists`` and the previous ``values`` per device in (event time, message id) order.
 
-    Each device's timeline is cut into hour chunks, or shorter ones for a device whose
-    rate would overfill an hour (see :func:`playrank.operators.ordering.with_rate_chunk`).
+    Only the timelines of very busy devices are cut into chunks (see :func:`playrank.operators.ordering.row_chunks`).
     """
-    # The events feed several branches (widths, windows, per-chunk carries); materialising
-    # them once keeps the decoding upstream from running in each branch.
-    d = with_rate_chunk(events, ["device"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS).checkpoint(eager=True)
-    return previous_values(d, ["device"], ORDER, rate_chunk("event_time"), ["status"]).drop("_chunk_us")
+    d, chunk = row_chunks(events.checkpoint(eager=True), ["device"], "event_time", CHUNK_ROWS)
+    d = previous_values(d, ["device"], ORDER, chunk, values)
+    return d if chunk is None else d.drop("_part")
+
+
+def status_durations(events: DataFrame) -> DataFrame:
+    """Per device, UTC day and status: milliseconds from each event to the device's next one.
+
+    Time that crosses midnight is split between the days. A device's last event adds none.
+    """
+    d = with_previous(events, ("status", "event_time")).where("prev_exists")
+    begin, end = F.unix_micros("prev_event_time"), F.unix_micros("event_time")
+    days = F.sequence(F.floor(begin / DAY_MICROS), F.floor((end - 1) / DAY_MICROS))
+    spans = d.where(end > begin).select("device", F.col("prev_status").alias("status"), begin.alias("_from"), end.alias("_to"),
+                                        F.explode(days).alias("_day"))
+    within = F.least("_to", (F.col("_day") + 1) * DAY_MICROS) - F.greatest("_from", F.col("_day") * DAY_MICROS)
+    return spans.groupBy("device", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "status").agg(
+        (F.sum(within) / 1000).cast("bigint").alias("millis"))
 
 
 def status_deltas(events: DataFrame) -> DataFrame:
     """Per event: (previous status, -1) when there is one, and (own status, +1); codes 1..4 only."""
-    d = with_previous_status(events)
+    d = with_previous(events)
     rows = F.array(
         F.struct(F.col("prev_status").alias("status"), F.lit(-1).alias("delta"), F.col("prev_exists").alias("_on")),
         F.struct(F.col("status").alias("status"), F.lit(1).alias("delta"), F.lit(True).alias("_on")),
@@ -145,7 +154,7 @@ def status_deltas(events: DataFrame) -> DataFrame:
 
 def with_entries(events: DataFrame) -> DataFrame:
     """Add ``entry``: the event's status differs from the device's previous one, or it is the first."""
-    d = with_previous_status(events)
+    d = with_previous(events)
     return d.withColumn("entry", ~F.col("prev_exists") | (F.col("status") != F.col("prev_status")))
 
 
@@ -260,17 +269,14 @@ def station_level_changes(events: DataFrame, devices: DataFrame, stations: DataF
     emitted where the level differs from the previous event's level.
     """
     placed = events.join(device_stations(devices, stations).select("device", "station_id"), "device")
-    placed = placed.checkpoint(eager=True)
-    widths = chunk_widths(placed, ["station_id"], "event_time", ORDER_RANGE_SECONDS, CHUNK_ROWS)
-    d = with_previous_status(placed)
+    d = with_previous(placed)
     d = d.select(
         "station_id", "msg_id", "event_time",
         F.when(F.col("prev_exists"), 0).otherwise(1).alias("d_total"),
         ((F.col("status") == FAULT).cast("int")
          - F.coalesce((F.col("prev_status") == FAULT).cast("int"), F.lit(0))).alias("d_faults"),
     )
-    d = with_rate_chunk(d, ["station_id"], "event_time", widths=widths).checkpoint(eager=True)
-    chunk = rate_chunk("event_time")
+    d, chunk = row_chunks(d.checkpoint(eager=True), ["station_id"], "event_time", CHUNK_ROWS)
     d = running_sums(d, ["station_id"], ORDER, chunk, ["d_total", "d_faults"])
     d = d.withColumn("level", alarm_level(F.col("cum_d_faults"), F.col("cum_d_total")))
     d = previous_values(d, ["station_id"], ORDER, chunk, ["level"])
@@ -347,6 +353,24 @@ def fault_dictionary(spark, ac_codes: int = 21, dc_codes: int = 40) -> DataFrame
     return d.withColumn("label", F.concat_ws("-", "domain", F.col("code").cast("string")))
 
 
+def label_codes(df: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``label`` for each row's ``domain`` and ``code`` from a dictionary (domain, code, label) of any domains."""
+    entries = dictionary.select("domain", "code", "label").dropDuplicates(["domain", "code"])
+    return df.join(entries, ["domain", "code"], "left")
+
+
+def order_board(orders: DataFrame, devices: DataFrame, dictionary: DataFrame, domain: str = "WO") -> DataFrame:
+    """Work orders (``device``, ``code``) per station and status code, with the code's label.
+
+    Orders of unknown or unplaced devices form a group without a station.
+    """
+    placed = orders.join(devices.select(F.col("device_code").alias("device"), "station_id"), "device", "left")
+    counts = placed.groupBy("station_id", "code").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("device").alias("devices"))
+    return label_codes(counts.withColumn("domain", F.lit(domain)), dictionary).select(
+        "station_id", "code", "label", "orders", "devices")
+
+
 def label_faults(alarms: DataFrame, devices: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Fault label per alarm from the dictionary of the device's AC ("01") or DC ("02") type."""
     dev = bounded_broadcast(devices.select(F.col("device_code").alias("device"), "equip_cate"),
@@ -355,8 +379,7 @@ def label_faults(alarms: DataFrame, devices: DataFrame, dictionary: DataFrame) -
     domain = F.when(F.col("equip_cate") == "01", "AC").when(F.col("equip_cate") == "02", "DC")
     code = F.when(F.col("fault_status").rlike(INTEGER_TEXT), F.col("fault_status").try_cast("int"))
     d = d.select("msg_id", "device", "samp_time", domain.alias("domain"), code.alias("code"))
-    dic = bounded_broadcast(dictionary.select("domain", "code", "label"), DIMENSION_BROADCAST_ROWS)
-    return d.join(dic, ["domain", "code"], "left").select("msg_id", "device", "domain", "code", "label", "samp_time")
+    return label_codes(d, dictionary).select("msg_id", "device", "domain", "code", "label", "samp_time")
 
 
 def alarm_counts(labelled: DataFrame) -> DataFrame:

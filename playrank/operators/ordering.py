@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_chunk"
+# The most chunks that one key's timeline is cut into.
+QUANTILES = 1000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -65,17 +67,21 @@ def previous_values(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    chunk: Column,
+    chunk: Column | None,
     values: Sequence[str],
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + v`` holding the value of ``v`` on the previous row of the key.
 
     The first row of a key gets nulls, and ``prefix + 'exists'`` tells whether a
-    previous row exists at all. ``order`` must be unique within a key.
+    previous row exists at all. ``order`` must be unique within a key. Without a
+    ``chunk``, each key is sorted as a whole.
     """
     keys, values = list(keys), list(values)
     order_cols = _cols(order)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        return df.withColumns({prefix + v: F.lag(v).over(w) for v in values} | {prefix + "exists": F.row_number().over(w) > 1})
     d = df.withColumn(_CHUNK, chunk)
     w_in = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
     d = d.withColumn("_first_in_chunk", F.row_number().over(w_in) == 1)
@@ -100,12 +106,18 @@ def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    chunk: Column,
+    chunk: Column | None,
     values: Sequence[str],
     prefix: str = "cum_",
 ) -> DataFrame:
-    """Add inclusive running sums ``prefix + v`` of each ``v`` within the key, by ``order``."""
+    """Add inclusive running sums ``prefix + v`` of each ``v`` within the key, by ``order``.
+
+    Without a ``chunk``, each key is sorted as a whole.
+    """
     keys, values = list(keys), list(values)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({prefix + v: F.sum(v).over(w) for v in values})
     d = df.withColumn(_CHUNK, chunk)
     w_in = Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -124,48 +136,29 @@ def running_sums(
     return d.drop(*drop)
 
 
-def time_chunk(ts: str | Column, seconds: int = 3600) -> Column:
-    """Chunk id of a timestamp: whole ``seconds``-long periods since the epoch."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000))
-
-
 def number_chunk(value: str | Column, width: int | float) -> Column:
     """Chunk id of a number: ``floor(value / width)``; nulls fall in their own chunk."""
     col = F.col(value) if isinstance(value, str) else value
     return F.floor(col / F.lit(width))
 
 
-def chunk_widths(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
-                 target_rows: int = 1_000_000, out: str = "_chunk_us") -> DataFrame:
-    """Per key, a chunk width in microseconds for ordering by ``ts`` (see :func:`with_rate_chunk`)."""
-    base_us = base_seconds * 1_000_000
-    micros = F.unix_micros(F.col(ts))
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
-                                  F.max(micros).alias("_hi"))
-    span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(base_us))
-    per_base = F.col("_n") * F.lit(float(base_us)) / span
-    parts = F.greatest(F.lit(1), F.ceil(per_base / F.lit(target_rows)))
-    return stats.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us) / parts)).cast("bigint").alias(out))
-
-
-def with_rate_chunk(df: DataFrame, keys: Sequence[str], ts: str, base_seconds: int = 3600,
-                    target_rows: int = 1_000_000, out: str = "_chunk_us",
-                    widths: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: a per-key chunk width in microseconds for ordering by ``ts``.
-
-    Keys keep ``base_seconds`` chunks unless their average rate would put more than
-    ``target_rows`` rows in one; then the width shrinks so that a chunk holds about
-    ``target_rows``. The widths come from one per-key aggregate that combines
-    map-side; adaptive execution broadcasts it when its measured size is small and
-    joins it by key otherwise. ``widths`` may be given when computed from a cheaper
-    frame with the same keys and times.
-    """
-    if widths is None:
-        widths = chunk_widths(df, keys, ts, base_seconds, target_rows, out)
-    return df.join(widths, list(keys))
-
+def row_chunks(df: DataFrame, keys: Sequence[str], ts: str, target_rows: int = 1_000_000,
+               out: str = "_part") -> tuple[DataFrame, Column | None]:
+    """Cut the timelines of keys with more than ``target_rows`` rows at quantiles of their own times.
 
-def rate_chunk(ts: str, width_col: str = "_chunk_us") -> Column:
-    """Chunk id of ``ts`` for a row carrying its key's chunk width (see :func:`with_rate_chunk`)."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.col(width_col))
+    Returns the frame and the chunk column to pass on, or the frame as it is and None if no key
+    is that busy. Other keys keep one chunk, and rows of one instant stay together.
+    """
+    keys, micros = list(keys), F.unix_micros(F.col(ts))
+    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).checkpoint(eager=True)
+    if busy.isEmpty():
+        return df, None
+    steps = [i / QUANTILES for i in range(1, QUANTILES)]
+    chunks = F.least(F.ceil(F.col("_n") / F.lit(target_rows)), F.lit(QUANTILES)).cast("int")
+    cuts = df.join(busy, keys).groupBy(*keys, chunks.alias("_k")).agg(F.percentile_approx(micros, steps).alias("_at"))
+    chosen = F.transform(F.sequence(F.lit(1), F.col("_k") - 1),
+                         lambda j: F.get("_at", (j * F.lit(QUANTILES) / F.col("_k")).cast("int") - 1))
+    cuts = cuts.select(*keys, chosen.alias("_cuts")).checkpoint(eager=True)
+    passed = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= micros)), F.lit(0))
+    return df.join(cuts, keys, "left").withColumn(out, F.when(F.col("_cuts").isNull(), 0).otherwise(passed)).drop(
+        "_cuts"), F.col(out)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.operators.ordering import bounded_broadcast
@@ -82,9 +82,18 @@ def canonical_plays(events: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def to_ratings(df: DataFrame, user: str = "user", item: str = "item", rating: str = "rating") -> DataFrame:
-    """Bind columns by name and coerce them to ``int, int, double``; bad values fail the job."""
-    return df.select(
-        F.col(user).cast("int").alias("user"),
-        F.col(item).cast("int").alias("item"),
-        F.col(rating).cast("double").alias("rating"),
-    )
+    """A caller's columns as ``user int, item int, rating double`` and a ``reason`` where they don't fit.
+
+    Nothing is rounded or cut: ids must be whole numbers within 32 bits and the rating finite.
+    """
+    def whole(name: str) -> Column:
+        number = F.col(name).try_cast("decimal(38,18)")
+        return F.when(number == F.floor(number), number.try_cast("int"))
+
+    value = F.col(rating).try_cast("double")
+    finite = F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    reason = (F.when(F.col(user).isNull() | F.col(item).isNull() | F.col(rating).isNull(), "missing value")
+              .when(whole(user).isNull(), "bad user").when(whole(item).isNull(), "bad item").when(finite.isNull(), "bad rating"))
+    return df.select(whole(user).alias("user"), whole(item).alias("item"), finite.alias("rating"), reason.alias("reason"),
+                     F.to_json(F.struct(F.col(user).alias("user"), F.col(item).alias("item"), F.col(rating).alias("rating")),
+                               {"ignoreNullFields": "false"}).alias("source"))

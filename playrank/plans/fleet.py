@@ -96,6 +96,11 @@ def region_monthly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.region_monthly_transitions(fl.monthly_transitions(status_events(spark, data_dir)), devices, stations)
 
 
+def device_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each device spent in each status, by UTC day, for availability reports."""
+    return fl.status_durations(status_events(spark, data_dir))
+
+
 def station_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of station alarm-level changes in event order."""
     devices, stations = _registries(spark, data_dir)

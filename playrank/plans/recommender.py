@@ -10,11 +10,13 @@ an explicit store root for production use.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playrank.functions.calendar import utc_date
 from playrank.operators import evaluate as ev
 from playrank.operators.model import factor_table, name_items, recommend, score_pairs, train_implicit
 from playrank.operators.ratings import (
@@ -23,12 +25,13 @@ from playrank.operators.ratings import (
     plays_since,
     resolve_aliases,
     sum_ratings,
+    to_ratings,
 )
 from playrank.operators.tuning import DEFAULT_GRID, cross_validate, grid_search
 from playrank.session import run_folder
 from playrank.sources import text
 from playrank.sources.store import VersionedStore
-from playrank.sources.tables import read_table
+from playrank.sources.tables import read_table, read_text_lines
 
 RATINGS_SCHEMA = "user int, item int, rating double"
 FACTORS_SCHEMA = "id int, features array<float>"
@@ -74,8 +77,8 @@ def parse_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_play_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`parse_play_lines`, but the job fails on the first malformed line."""
-    return plays(spark, data_dir, strict=True)
+    """All rows of an export that must be clean; fails before any row is returned if a line is malformed."""
+    return text.all_play_lines(read_table(spark, data_dir, "clean_play_lines"))
 
 
 def parse_artist_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +205,41 @@ def load_model(spark: SparkSession, root: str, version: int | None = None) -> AL
     return ALSModel.load(VersionedStore(spark, f"{root}/models").path_of(version))
 
 
+def import_exports(spark: SparkSession, play_files: str, artist_files: str, alias_files: str, root: str) -> DataFrame:
+    """Build the named training set from plain or gzipped text exports and publish it below ``root``.
+
+    Ratings and artists are stored as typed tables; the lines each parser dropped are counted in the
+    manifest. Returns ``user, item, rating, name``.
+    """
+    files = {"plays": read_text_lines(spark, play_files), "artists": read_text_lines(spark, artist_files),
+             "aliases": read_text_lines(spark, alias_files)}
+    named = text.parse_artist_lines(files["artists"])
+    ratings = sum_ratings(resolve_aliases(text.parse_play_lines(files["plays"]), text.parse_alias_lines(files["aliases"])))
+    kept = {"plays": text.parse_play_lines(files["plays"]).count(), "artists": named.count(),
+            "aliases": text.valid_alias_lines(files["aliases"]).count()}
+    dropped = {name: lines.count() - kept[name] for name, lines in files.items()}
+    VersionedStore(spark, f"{root}/artists").publish(named)
+    store = VersionedStore(spark, f"{root}/snapshots")
+    store.publish(ratings, info={"source": "text exports", "dropped": dropped})
+    return store.read(RATINGS_SCHEMA).join(text.artist_names(named), "item", "left").select("user", "item", "rating", "name")
+
+
+def import_table(source: DataFrame, root: str, user: str, item: str, rating: str, strict: bool = False) -> DataFrame:
+    """Publish a caller's own table as a training snapshot below ``root`` and return it.
+
+    Rows that don't fit are written to a quarantine table with a reason; with ``strict`` the first
+    one fails the job and nothing is published.
+    """
+    spark = source.sparkSession
+    bound = to_ratings(source, user, item, rating).checkpoint(eager=True)
+    rejected = bound.where("reason is not null").select("source", "reason")
+    if strict and (bad := rejected.first()):
+        raise ValueError(f"{bad['reason']}: {bad['source']}")
+    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine-{uuid.uuid4().hex}")
+    VersionedStore(spark, f"{root}/snapshots").publish(sum_ratings(bound.where("reason is null")), info={"source": "table"})
+    return read_snapshot(spark, root)
+
+
 def _prepared_run(spark: SparkSession, data_dir: str, job: str) -> str:
     """A new run folder holding the first snapshot refreshed with the site's plays."""
     root = run_folder(spark, job)
@@ -264,10 +302,10 @@ def export_recommendations(recs: DataFrame, root: str, fmt: str = "parquet") ->
 
 
 def _named_recommendations(spark: SparkSession, data_dir: str, root: str, exclude_played: bool,
-                           n: int = 5) -> DataFrame:
+                           n: int = 5, users: DataFrame | None = None) -> DataFrame:
     model = load_model(spark, root)
     exclude = read_snapshot(spark, root) if exclude_played else None
-    recs = recommend(model, n=n, exclude=exclude)
+    recs = recommend(model, n=n, users=users, exclude=exclude)
     named = name_items(recs, text.artist_names(artists(spark, data_dir)))
     path = export_recommendations(named.select("user", "rank", "item", "score", "name"), root)
     return spark.read.schema(RECOMMENDATION_SCHEMA).parquet(path)
@@ -280,6 +318,28 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named_recommendations(spark, data_dir, root, exclude_played=False)
 
 
+def serve_recommendations(spark: SparkSession, data_dir: str, root: str, users: DataFrame, exclude_played: bool = False,
+                          grid=DEFAULT_GRID) -> DataFrame:
+    """Top five named artists for chosen listeners (``user``) from the model the store's pointer names.
+
+    Nothing is trained unless the store under ``root`` holds no model yet.
+    """
+    if VersionedStore(spark, f"{root}/models").latest() is None:
+        if VersionedStore(spark, f"{root}/snapshots").latest() is None:
+            build_training_set_into(spark, data_dir, root)
+            refresh_into(spark, events(spark, data_dir), aliases(spark, data_dir), root)
+        retrain_into(spark, root, grid=grid)
+    return _named_recommendations(spark, data_dir, root, exclude_played, users=users)
+
+
+def recommend_from_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Named top five for the listeners of the latest day on which anything was played."""
+    played = events(spark, data_dir).select(F.col("user_id").alias("user"), utc_date("update_time").alias("day"))
+    last = played.agg(F.max("day")).first()[0]
+    users = played.where(F.col("day") == F.lit(last)).select("user").distinct()
+    return serve_recommendations(spark, data_dir, root or run_folder(spark, "recommend_from_store"), users)
+
+
 def recommend_unplayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five named artists per listener, never one the listener already played."""
     root = _prepared_run(spark, data_dir, "recommend_unplayed")

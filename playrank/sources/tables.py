@@ -13,6 +13,7 @@ from playrank.session import ensure_checkpoint_dir
 
 SCHEMAS: dict[str, str] = {
     "play_lines": "line string",
+    "clean_play_lines": "line string",
     "artist_lines": "line string",
     "alias_lines": "line string",
     "tracks": (
@@ -48,7 +49,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 # Tables whose rows are parsed with text, JSON or pattern work right after the scan.
-PARSE_HEAVY = {"play_lines", "artist_lines", "alias_lines", "device_messages", "form_records", "registry_changes"}
+PARSE_HEAVY = {"play_lines", "clean_play_lines", "artist_lines", "alias_lines", "device_messages", "form_records", "registry_changes"}
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain or gzip-compressed text export as one ``line`` per row."""
+    """Read plain or gzip-compressed text exports as one ``line`` per row; lines end at LF, CR or CRLF."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

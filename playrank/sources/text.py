@@ -69,6 +69,14 @@ def parse_play_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     return d.where("valid").select("user", "item", "rating")
 
 
+def all_play_lines(lines: DataFrame) -> DataFrame:
+    """Every line parsed; raises before any row is returned if one is malformed, and quotes it."""
+    bad = _play_tokens(lines).where(~F.col("valid")).first()
+    if bad is not None:
+        raise ValueError(f"malformed play line: {bad['line']!r}")
+    return parse_play_lines(lines, strict=True)
+
+
 def count_dropped_play_lines(lines: DataFrame) -> int:
     """Number of lines that :func:`parse_play_lines` drops."""
     return _play_tokens(lines).where(~F.col("valid")).count()
@@ -96,14 +104,16 @@ def parse_alias_lines(lines: DataFrame) -> DataFrame:
     self-maps are kept. The aggregation combines map-side, so a repeated alias costs
     one row per task before the shuffle.
     """
+    return valid_alias_lines(lines).groupBy("alias_id").agg(F.min("canonical_id").alias("canonical_id"))
+
+
+def valid_alias_lines(lines: DataFrame) -> DataFrame:
+    """``alias_id, canonical_id`` of every well-formed alias line."""
     toks = F.split("line", "\t", -1)
-    alias_id = int32_token(toks[0])
-    canonical = int32_token(toks[1])
-    parsed = lines.select(
-        F.when(F.size(toks) == 2, alias_id).alias("alias_id"),
-        F.when(F.size(toks) == 2, canonical).alias("canonical_id"),
+    return lines.select(
+        F.when(F.size(toks) == 2, int32_token(F.get(toks, 0))).alias("alias_id"),
+        F.when(F.size(toks) == 2, int32_token(F.get(toks, 1))).alias("canonical_id"),
     ).where(F.col("alias_id").isNotNull() & F.col("canonical_id").isNotNull())
-    return parsed.groupBy("alias_id").agg(F.min("canonical_id").alias("canonical_id"))
 
 
 def artist_names(artists: DataFrame) -> DataFrame:

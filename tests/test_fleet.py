@@ -123,15 +123,28 @@ def test_station_level_changes_match_sequential_replay(spark):
     assert got == sorted(want)
 
 
-def test_rate_chunks_cut_a_busy_key_finer_and_keep_results(spark):
-    from playrank.operators.ordering import rate_chunk, with_rate_chunk
-
-    ev = _random_events(spark, n=400, devices=3)
-    widths = {r["device"]: r["_chunk_us"] for r in with_rate_chunk(ev, ["device"], "event_time", 3600, 1)
-              .select("device", "_chunk_us").distinct().collect()}
-    assert all(w < 3600 * 1_000_000 for w in widths.values())
-    d = with_rate_chunk(ev, ["device"], "event_time", 3600, 1)
-    got = previous_values(d, ["device"], ["event_time", "msg_id"], rate_chunk("event_time"), ["status"])
+def test_busy_timelines_are_cut_at_quantiles_and_keep_results(spark):
+    from playrank.operators.ordering import row_chunks
+
+    # d0 sends most of its messages within one hour
+    ev = _random_events(spark, n=400, devices=3).unionByName(spark.range(1000).select(
+        (F.col("id") + 10_000).alias("msg_id"), F.lit("d0").alias("device"), (F.col("id") % 5 + 1).cast("int").alias("status"),
+        F.timestamp_millis(F.lit(1_514_764_800_000) + F.col("id") * 7).alias("event_time")), allowMissingColumns=True)
+    d, chunk = row_chunks(ev, ["device"], "event_time", 250)
+    sizes = {(r["device"], r["_part"]): r["count"] for r in d.groupBy("device", "_part").count().collect()}
+    assert len([1 for device, _ in sizes if device == "d0"]) >= 4 and max(sizes.values()) < 400
+    assert len([1 for device, _ in sizes if device == "d1"]) == 1
+    got = previous_values(d, ["device"], ["event_time", "msg_id"], chunk, ["status"])
     w = Window.partitionBy("device").orderBy("event_time", "msg_id")
     want = ev.withColumn("lag", F.lag("status").over(w))
     assert {r["msg_id"]: r["prev_status"] for r in got.collect()} == {r["msg_id"]: r["lag"] for r in want.collect()}
+    assert row_chunks(ev, ["device"], "event_time", 10_000)[1] is None
+
+
+def test_status_durations_split_at_midnight(spark):
+    at = dt.datetime(2018, 1, 1)
+    rows = [(1, "A", 2, at.replace(hour=23)), (2, "A", 2, at.replace(hour=23, minute=30)), (3, "A", 1, at + dt.timedelta(hours=25)),
+            (4, "B", 1, at), (5, "C", 3, at), (6, "C", 4, at), (7, "C", 5, at + dt.timedelta(days=3))]
+    ev = spark.createDataFrame(rows, "msg_id bigint, device string, status int, event_time timestamp")
+    got = {(r["device"], r["day"].day, r["status"]): r["millis"] for r in fl.status_durations(ev).collect()}
+    assert got == {("A", 1, 2): 3_600_000, ("A", 2, 2): 3_600_000, **{("C", d, 4): 86_400_000 for d in (1, 2, 3)}}
