@@ -32,7 +32,9 @@ STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 #: Words whose terms a task remembers.
 REMEMBERED = 200_000
-BLOCK = 64
+BLOCK = 256
+#: Indexed examples whose votes calibrate the scores, evenly spread.
+CALIBRATED = 2_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -120,10 +122,12 @@ class Examples:
 
     def _calibrate(self) -> None:
         """Isotonic fit of labels to votes, by pooling adjacent violators."""
-        votes = np.array([self.vote(*self.nearest(*v, skip=i)) for i, v in enumerate(self.vectors)])
+        chosen = range(0, len(self.vectors), -(-len(self.vectors) // CALIBRATED) or 1)
+        votes = np.array([self.vote(*self.nearest(*self.vectors[i], skip=i)) for i in chosen])
+        labels = self.labels[list(chosen)]
         order = np.argsort(votes, kind="stable")
         pools: list[list[float]] = []  # sum of labels, number, largest vote
-        for vote, label in zip(votes[order], self.labels[order]):
+        for vote, label in zip(votes[order], labels[order]):
             pools.append([label, 1.0, vote])
             while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
                 total, n, last = pools.pop()
