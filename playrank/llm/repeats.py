@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playrank.llm import text as t
-from playrank.llm.stored import free_name, stored
+from playrank.llm.stored import free_name, short_lived_shuffles, stored
 
 #: Rows of the sketch; a window's estimate is the smallest count among its cells.
 ROWS = 2
@@ -136,7 +136,8 @@ def count_windows(docs: DataFrame, width: int, text_column: str = "text") -> Rep
 
     merged = (docs.select(text_column).mapInArrow(sketch, "range int, cells binary").repartition("range")
               .sortWithinPartitions("range").mapInArrow(merge, "range int, cells binary"))
-    return RepeatedCells(bits, {r["range"]: bytes(r["cells"]) for r in merged.collect()})  # at most ROWS << MOST_BITS bits
+    with short_lived_shuffles(docs.sparkSession):
+        return RepeatedCells(bits, {r["range"]: bytes(r["cells"]) for r in merged.collect()})  # at most ROWS << MOST_BITS bits
 
 
 def repeated_windows(docs: DataFrame, width: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
