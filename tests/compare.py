@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["play_lines", "artist_lines", "alias_lines", "tracks", "play_events", "stations", "devices",
+TABLES = ["play_lines", "clean_play_lines", "artist_lines", "alias_lines", "tracks", "play_events", "stations", "devices",
           "device_messages", "registry_changes", "org_nodes", "subscriptions", "form_records"]
 
 
