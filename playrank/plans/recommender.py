@@ -10,6 +10,7 @@ an explicit store root for production use.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.ml.recommendation import ALSModel
@@ -38,6 +39,8 @@ FACTORS_SCHEMA = "id int, features array<float>"
 # Plays recorded after this instant are new relative to the historical export.
 CUTOFF = dt.datetime(2018, 1, 16, tzinfo=dt.timezone.utc)
 SEED = 42
+# Refreshes after which the ids of all folded plays are written together.
+COMPACTED = 50
 
 
 # ----------------------------------------------------------------------------- inputs
@@ -150,34 +153,55 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return VersionedStore(spark, f"{root}/snapshots").read(RATINGS_SCHEMA, version)
 
 
+def folded_events(store: VersionedStore) -> DataFrame | None:
+    """``event_id`` of all plays that any published version holds; None before the first refresh.
+
+    Each refreshed version keeps its new ids beside its rows. Every ``COMPACTED``-th refresh keeps all ids,
+    so that a reader opens few folders.
+    """
+    paths = []
+    for row in store.manifest().orderBy("version", ascending=False).select("path", "info").toLocalIterator():
+        kept = json.loads(row["info"] or "{}").get("events")
+        if kept:
+            paths.append(row["path"] + "_events")
+        if kept == "all":
+            break
+    return store.spark.read.schema("event_id bigint").parquet(*paths) if paths else None
+
+
 def refresh_into(spark: SparkSession, events_df: DataFrame, aliases_df: DataFrame, root: str,
                  cutoff: dt.datetime = CUTOFF, batch_id: int | None = None) -> int | None:
-    """Fold plays not yet folded into the latest snapshot and publish a new version.
+    """Fold plays that no version holds yet into the latest snapshot and publish a new version.
 
-    Events are read above the stored high-water mark of ``event_id`` (arrival order),
-    so each play is counted once however the new rows are split into runs. Rows that
-    share an event id are one play. Returns the new version, or None when there was
-    nothing new (or ``batch_id`` was already published).
+    Batch runs and stream micro-batches both come here. A play is known by its event id, whatever the
+    order in which rows arrive or are split into runs, so a repeated or replayed row changes
+    nothing. Returns the new version, or None when there was nothing new.
     """
     store = VersionedStore(spark, f"{root}/snapshots")
     latest = store.latest()
     if latest is None:
         raise FileNotFoundError(f"no snapshot published under {root}")
-    if batch_id is not None and latest["batch_id"] is not None and batch_id <= latest["batch_id"]:
-        return None
-    mark = latest["high_water"]
-    fresh = events_df if mark is None else events_df.where(F.col("event_id") > F.lit(mark))
-    new_mark = fresh.agg(F.max("event_id")).first()[0]
-    if new_mark is None:
+    new, known = plays_since(events_df, cutoff), folded_events(store)
+    if known is not None:
+        low, high = new.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is None:
+            return None
+        new = new.join(known.where(F.col("event_id").between(low, high)), "event_id", "left_anti")
+    new = new.checkpoint(eager=True)
+    count, high = new.agg(F.count(F.lit(1)), F.max("event_id")).first()
+    if not count:
         return None
-    inc = resolve_aliases(plays_since(fresh, cutoff), aliases_df).select("user", "item", "rating")
-    inc = inc.checkpoint(eager=True)
-    if inc.isEmpty():
-        return None
-    merged = merge_ratings(store.read(RATINGS_SCHEMA), inc)
-    high = new_mark if mark is None else max(mark, new_mark)
-    return store.publish(merged, high_water=high, batch_id=batch_id,
-                         info={"source": "refresh", "cutoff": cutoff.isoformat()})
+    merged = merge_ratings(store.read(RATINGS_SCHEMA), resolve_aliases(new, aliases_df).select("user", "item", "rating"))
+    compact = known is not None and (latest["version"] + 1) % COMPACTED == 0
+    ids = new.select("event_id").union(known) if compact else new.select("event_id")
+
+    def write(path: str) -> None:
+        merged.write.mode("errorifexists").parquet(path)
+        ids.repartitionByRange("event_id").sortWithinPartitions("event_id").write.mode("errorifexists").parquet(path + "_events")
+
+    return store.publish_with(write, high_water=max(high, latest["high_water"] or high), batch_id=batch_id,
+                              info={"source": "refresh", "cutoff": cutoff.isoformat(),
+                                    "events": "all" if compact or known is None else "new"})
 
 
 def retrain_into(spark: SparkSession, root: str, grid=DEFAULT_GRID, final_iterations: int = 5,

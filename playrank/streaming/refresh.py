@@ -1,10 +1,8 @@
 """Streaming refresh of the training snapshot from recorded plays.
 
-Plays are filtered to the refresh window, de-duplicated by event id in the stream's
-state store (so a copy that lands in a later micro-batch is still one play), aliased
-on entry and folded into the latest snapshot inside ``foreachBatch``. Each micro-batch
-publishes one snapshot version tagged with its batch id; a batch that is replayed after
-a restart finds its id already published and writes nothing.
+Each micro-batch is folded into the latest snapshot as a batch refresh would do it. The ids of
+folded plays are stored with the snapshot, not in the stream's state, so a copy in a later
+micro-batch, a replay after a restart or a batch refresh in between counts nothing twice.
 """
 
 from __future__ import annotations
@@ -12,31 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playrank.operators.ratings import merge_ratings, resolve_aliases
-from playrank.plans.recommender import CUTOFF, RATINGS_SCHEMA
-from playrank.sources.store import VersionedStore
-
-
-def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, aliases: DataFrame, root: str) -> int | None:
-    """Fold one micro-batch of de-duplicated plays into the snapshot; skip a published batch id."""
-    store = VersionedStore(spark, f"{root}/snapshots")
-    latest = store.latest()
-    if latest is None:
-        raise FileNotFoundError(f"no snapshot published under {root}")
-    if latest["batch_id"] is not None and batch_id <= latest["batch_id"]:
-        return None
-    inc = resolve_aliases(
-        batch.select(F.col("user_id").alias("user"), F.col("artist_id").alias("item"), F.lit(1.0).alias("rating")),
-        aliases)
-    inc = inc.checkpoint(eager=True)
-    if inc.isEmpty():
-        return None
-    merged = merge_ratings(store.read(RATINGS_SCHEMA), inc)
-    high = batch.agg(F.max("event_id")).first()[0]
-    return store.publish(merged, high_water=high, batch_id=batch_id, info={"source": "stream"})
+from playrank.plans.recommender import CUTOFF, refresh_into
 
 
 def start_refresh_stream(spark: SparkSession, plays: DataFrame, aliases: DataFrame, root: str,
@@ -44,15 +20,12 @@ def start_refresh_stream(spark: SparkSession, plays: DataFrame, aliases: DataFra
                          checkpoint: str | None = None) -> StreamingQuery:
     """Start the refresh stream over ``plays`` (a streaming frame of play events).
 
-    The snapshot under ``root`` must exist. Progress and the set of seen event ids
-    are kept in ``checkpoint`` (default ``root``/_stream), so a restart resumes.
+    The snapshot under ``root`` must exist. Progress is kept in ``checkpoint`` (default
+    ``root``/_stream), so a restart resumes.
     """
-    lit_cut = F.lit(cutoff).cast("timestamp")
-    new = plays.where((F.col("update_time") > lit_cut) & F.col("artist_id").isNotNull())
-    unique = new.dropDuplicates(["event_id"])
-    writer = (
-        unique.writeStream.foreachBatch(lambda df, bid: fold_batch(spark, df, bid, aliases, root))
-        .option("checkpointLocation", checkpoint or f"{root}/_stream")
-    )
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        refresh_into(spark, batch, aliases, root, cutoff, batch_id)
+
+    writer = plays.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint or f"{root}/_stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
     return writer.start()

@@ -60,6 +60,36 @@ def test_refresh_stream_with_restart_equals_batch(spark, tmp_path):
     assert versions >= 3
 
 
+def test_plays_count_once_across_batch_stream_and_replay(spark, tmp_path):
+    at = CUT + dt.timedelta(hours=1)
+    rows = [(i, i % 3, 10, 1, at) for i in range(1, 31)]
+    aliases = spark.createDataFrame([], "alias_id int, canonical_id int")
+    events, root = spark.createDataFrame(rows, PLAY_SCHEMA), str(tmp_path / "store")
+    VersionedStore(spark, root + "/snapshots").publish(spark.createDataFrame([(0, 10, 1.0)], "user int, item int, rating double"))
+
+    late = events.where("event_id > 20")  # files land out of id order
+    assert refresh_into(spark, late, aliases, root, batch_id=0) == 2
+    assert refresh_into(spark, events.where("event_id > 12"), aliases, root) == 3
+    assert refresh_into(spark, late, aliases, root, batch_id=0) is None
+    assert refresh_into(spark, events.where("event_id <= 14"), aliases, root, batch_id=1) == 4
+    assert refresh_into(spark, events, aliases, root) is None
+    assert {tuple(r) for r in read_snapshot(spark, root).collect()} == {(0, 10, 11.0), (1, 10, 10.0), (2, 10, 10.0)}
+
+
+def test_folded_ids_are_compacted(spark, tmp_path, monkeypatch):
+    from playrank.plans import recommender
+
+    monkeypatch.setattr(recommender, "COMPACTED", 3)
+    aliases, root = spark.createDataFrame([], "alias_id int, canonical_id int"), str(tmp_path / "store")
+    store = VersionedStore(spark, root + "/snapshots")
+    store.publish(spark.createDataFrame([(0, 10, 1.0)], "user int, item int, rating double"))
+    for i in range(1, 6):
+        one = spark.createDataFrame([(i, 1, 10, 1, CUT + dt.timedelta(hours=1))], PLAY_SCHEMA)
+        assert refresh_into(spark, one, aliases, root) == i + 1
+    assert len(recommender.folded_events(store).inputFiles()) <= 3
+    assert {r.event_id for r in recommender.folded_events(store).collect()} == {1, 2, 3, 4, 5}
+
+
 def _messages(n=240):
     # Status payloads made up for the test, with late readings and one redelivery.
     rnd = random.Random(4)
