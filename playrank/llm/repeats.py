@@ -160,8 +160,10 @@ def repeated_windows(docs: DataFrame, width: int, id_column: str = "doc_id", tex
     found = docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(candidates, schema)
     first = found.groupBy("h0", "h1").agg(F.min("id").alias("first"), F.max("id").alias("_last"))
     first = stored(first.where("first < _last").drop("_last"), "repeats")
-    return stored(found.join(first, ["h0", "h1"]).where("first < id")
-                  .groupBy("id").agg(F.collect_list("start").alias("starts")), "repeats")
+    starts = stored(found.join(first, ["h0", "h1"]).where("first < id")
+                    .groupBy("id").agg(F.collect_list("start").alias("starts")), "repeats")
+    filter_.unpersist()  # the bitmaps have served and take much of a worker's memory
+    return starts
 
 
 def remove_repeats(docs: DataFrame, width: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
