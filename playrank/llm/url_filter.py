@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.session import run_folder
+
 #: Lengths of the character n-grams, and the number of hashed features.
 SIZES = (3, 4, 5)
 FEATURES = 1 << 16
@@ -82,7 +84,10 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit the model on a small table of ``url`` and ``block`` (1 to block, 0 to allow)."""
     rows = examples.select(host_of(F.col("url")).alias("_host"), path_of(F.col("url")).alias("_path"),
                            F.col("block").cast("double").alias("label"))
-    return LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50).fit(_features(rows).coalesce(1))
+    model = LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50).fit(_features(rows).coalesce(1))
+    path = run_folder(examples.sparkSession, "url-filter")
+    model.write().save(path)  # a loaded model is free of the training summary, which holds the session and can't go to tasks
+    return LogisticRegressionModel.load(path)
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[Rule], id_column: str = "page_id",

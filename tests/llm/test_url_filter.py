@@ -40,6 +40,17 @@ def test_model_judges_unseen_hosts(spark, model):
     assert judge(spark.createDataFrame([], PAGES), model, URL_RULES).count() == 0
 
 
+def test_works_after_rows_were_observed(spark, model):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).count()
+    assert seen.get["n"] == 3
+    fresh = train(spark.createDataFrame([("http://casino.example", 1), ("http://garden.example", 0)], "url string, block int"))
+    assert judge(spark.createDataFrame([(1, "http://casino.example/", "")], PAGES), fresh, []).cache().count() == 1
+
+
 def test_query_tells_labelled_kinds_apart(spark, tmp_path):
     rows = [(1, "https://casino-slots.example/free-spins"), (2, "https://library.example/history/catalogue")]
     spark.createDataFrame(rows, "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
