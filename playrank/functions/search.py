@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.sources.text import trim_controls
 
 
 def example_condition(criteria: Mapping[str, Any]) -> Column | None:
@@ -43,7 +42,3 @@ def search_text(df: DataFrame, col: str, term: str | None, mode: str = "substrin
     else:
         raise ValueError(f"unknown search mode {mode!r}")
     return df.where(cond)
-
-
-def trimmed(col: str | Column) -> Column:
-    return trim_controls(F.col(col) if isinstance(col, str) else col)

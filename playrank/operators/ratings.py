@@ -75,12 +75,6 @@ def plays_since(events: DataFrame, after: dt.datetime | str, until: dt.datetime
     )
 
 
-def canonical_plays(events: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All recorded plays, one per event id, with non-null artists mapped to canonical ids."""
-    d = distinct_events(events.where(F.col("artist_id").isNotNull()))
-    return resolve_aliases(d, aliases, col="artist_id")
-
-
 def to_ratings(df: DataFrame, user: str = "user", item: str = "item", rating: str = "rating") -> DataFrame:
     """A caller's columns as ``user int, item int, rating double`` and a ``reason`` where they don't fit.
 

@@ -21,7 +21,6 @@ from playrank.functions.calendar import utc_date
 from playrank.operators import evaluate as ev
 from playrank.operators.model import factor_table, name_items, recommend, score_pairs, train_implicit
 from playrank.operators.ratings import (
-    canonical_plays,
     merge_ratings,
     plays_since,
     resolve_aliases,
@@ -496,10 +495,6 @@ def unseen_users_items(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
         items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), "plays"))
 
 
-def canonical_site_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_plays(events(spark, data_dir), aliases(spark, data_dir))
-
-
 def alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aliases whose canonical id is itself an alias: ``alias_id, canonical_id, next_id``.
 
