@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def example_condition(criteria: Mapping[str, Any]) -> Column | None:
     """AND of ``column = value`` for each criterion whose value is given, non-null and non-empty."""
     conds = [F.col(k) == F.lit(v) for k, v in criteria.items() if v is not None and v != ""]
