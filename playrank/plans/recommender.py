@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playrank.functions.calendar import utc_date
 from playrank.operators import evaluate as ev
-from playrank.operators.model import factor_table, name_items, recommend, score_pairs, train_implicit
+from playrank.operators.model import factor_table, name_items, recommend, score_pairs, similar_items, train_implicit
 from playrank.operators.ratings import (
     merge_ratings,
     plays_since,
@@ -341,20 +341,34 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named_recommendations(spark, data_dir, root, exclude_played=False)
 
 
+def ensure_model(spark: SparkSession, data_dir: str, root: str, grid=DEFAULT_GRID) -> None:
+    """Train and publish a model if the store under ``root`` holds none yet."""
+    if VersionedStore(spark, f"{root}/models").latest() is None:
+        if VersionedStore(spark, f"{root}/snapshots").latest() is None:
+            build_training_set_into(spark, data_dir, root)
+            refresh_into(spark, events(spark, data_dir), aliases(spark, data_dir), root)
+        retrain_into(spark, root, grid=grid)
+
+
 def serve_recommendations(spark: SparkSession, data_dir: str, root: str, users: DataFrame, exclude_played: bool = False,
                           grid=DEFAULT_GRID) -> DataFrame:
     """Top five named artists for chosen listeners (``user``) from the model the store's pointer names.
 
     Nothing is trained unless the store under ``root`` holds no model yet.
     """
-    if VersionedStore(spark, f"{root}/models").latest() is None:
-        if VersionedStore(spark, f"{root}/snapshots").latest() is None:
-            build_training_set_into(spark, data_dir, root)
-            refresh_into(spark, events(spark, data_dir), aliases(spark, data_dir), root)
-        retrain_into(spark, root, grid=grid)
+    ensure_model(spark, data_dir, root, grid)
     return _named_recommendations(spark, data_dir, root, exclude_played, users=users)
 
 
+def similar_artists(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """For each artist the five most similar ones by the latest model, with their names."""
+    root = root or run_folder(spark, "similar_artists")
+    ensure_model(spark, data_dir, root)
+    found = similar_items(load_model(spark, root), f"{root}/similar-{uuid.uuid4().hex}")
+    names = text.artist_names(artists(spark, data_dir)).withColumnRenamed("item", "similar")
+    return found.join(names, "similar", "left").select("item", "rank", "similar", "similarity", "name")
+
+
 def recommend_from_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Named top five for the listeners of the latest day on which anything was played."""
     played = events(spark, data_dir).select(F.col("user_id").alias("user"), utc_date("update_time").alias("day"))

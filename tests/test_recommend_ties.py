@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 
 from playrank.operators.evaluate import item_index, sample_negatives
-from playrank.operators.model import recommend, score_pairs, train_implicit
+from playrank.operators.model import recommend, score_pairs, similar_items, train_implicit
 
 FACTORS = "id int, features array<float>"
 
@@ -69,6 +69,17 @@ def test_scores_are_dot_products(spark, model, factors):
     assert got == pytest.approx({(u, i): sum(a * b for a, b in zip(users[u], items[i])) for u, i in [(3, 70), (4, 0)]}, abs=1e-6)
 
 
+def test_similar_items_by_cosine(model, factors, tmp_path):
+    _, items = factors
+    size = {i: sum(x * x for x in f) ** 0.5 for i, f in items.items()}
+    found = similar_items(model, str(tmp_path / "similar"), 3).collect()
+    assert len(found) == 3 * len(items)
+    for item in (0, 1, 59, 60, 77):
+        want = sorted((-round(sum(a * b for a, b in zip(items[item], f)) / size[item] / size[i], 6), i) for i, f in items.items() if i != item)
+        got = sorted((r["rank"], r.similar, round(r.similarity, 5)) for r in found if r.item == item)
+        assert [(i, s) for _, i, s in got] == [(i, pytest.approx(-c, abs=2e-5)) for c, i in want[:3]]
+
+
 def test_every_user_gets_as_many_negatives_as_held_out_items(spark):
     held = [(1, i) for i in range(45)] + [(2, i) for i in range(50)] + [(3, 7)] + [(u, i) for u in range(10, 400) for i in (0, 25, 49)]
     index = item_index(spark.createDataFrame([(0, i) for i in range(50)], "user int, item int"))
