@@ -111,6 +111,8 @@ def parse(source: str) -> Page:
             if depth:
                 close(depth)
             continue
+        if tag == "svg" and attributes.endswith("/"):
+            continue  # empty; HTML's own elements can't be closed this way
         if tag in HIDDEN:
             until = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(source, at)
             at = until.end() if until else len(source)

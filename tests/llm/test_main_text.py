@@ -49,6 +49,7 @@ CASES = [
      f"<section class=comments><p>{LONG}</p></section>", f"T\n{LINE}"),
     (f"<article><p>{LONG}</p><div class=newsletter><form>Mail</form></div><p>Short.</p><p>cut &am", f"{LINE}\nShort.\ncut &am"),
     (f'<div class="cookie-notice">{LONG}</div><div class="content"><p>{LONG}</p></div>', LINE),
+    (f'<article><svg/><p>{LONG}</p><svg class="icon" /><p>After.</p><svg><text>drawn</text></svg><p>End.</p></article>', f"{LINE}\nAfter.\nEnd."),
 ]
 
 
