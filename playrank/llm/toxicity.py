@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with these as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that tell toxic from harmless
-examples: words and the first letters of words, so that a stem counts in all its forms. The
-examples' vectors lie in an inverted index cut into blocks. A block's largest weight for each term
-bounds the cosine of everything in it, so blocks that can't hold a nearer example are skipped and
-the nearest ones are still exact. Their votes count by similarity, and an isotonic fit on
+Texts are compared by the cosine of their TF-IDF vectors over all their words, so copies and rare
+insults find their like. Words that tell toxic from harmless examples weigh more, and so do telling
+first letters of words, so that a stem counts in all its forms. Rare terms are looked up in an
+inverted index, common ones multiplied as a matrix; together they give every example's cosine, so the
+nearest ones are exact. Their votes count by similarity, and an isotonic fit on
 the examples themselves, each scored by the others, turns vote shares into probabilities.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,44 +26,65 @@ from playrank.llm.text import map_texts, slices
 
 #: Labelled examples used at most; those with the smallest hashes of their ids.
 EXAMPLES = 20_000
-#: Terms used at most, and the evidence each needs: a term whose label shares are off by chance reaches
+#: What a word beginning needs to be a term of its own: one whose label shares are off by chance reaches
 #: it with a probability of at most exp(-EVIDENCE), also if few texts have it.
-TERMS, EVIDENCE = 2_000, 14.0
-#: Lengths of word beginnings that count as terms beside whole words.
+EVIDENCE = 14.0
+#: How much more a term weighs for each nat by which its label shares differ from the overall ones,
+#: and the texts with overall shares that are added to those that have it.
+TELLING, PRIOR = 2.0, 2.0
+#: Lengths of word beginnings that may count as terms beside whole words.
 STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 #: Words whose terms a task remembers.
 REMEMBERED = 200_000
-BLOCK = 256
+#: Texts compared at once.
+BATCH = 64
+#: Terms of more than one in COMMON examples are common.
+COMMON = 30
 #: Indexed examples whose votes calibrate the scores, evenly spread.
 CALIBRATED = 2_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def stems_of(word: str) -> list[str]:
+    """Beginnings of a word, marked with ``*``."""
+    return [f"{word[:size]}*" for size in STEMS if len(word) >= size]
+
+
 def forms_of(word: str) -> list[str]:
-    """A word and its stems, marked with ``*``."""
-    return [word, *(f"{word[:size]}*" for size in STEMS if len(word) >= size)]
+    """A word and its stems."""
+    return [word, *stems_of(word)]
 
 
-def terms_of(text: str, known: Callable[[str], Iterable[str]] = forms_of) -> Counter:
+def terms_of(text: str, known: Callable[[str], Iterable] = forms_of) -> Counter:
     """Terms of a text with their counts; ``known`` tells which a word has."""
-    out: Counter = Counter()
+    out: dict = {}
     for word, n in Counter(WORD.findall(text.lower())).items():
         for term in known(word):
-            out[term] += n
-    return out
+            out[term] = out.get(term, 0) + n
+    return Counter(out)
 
 
-class Examples:
-    """Labelled TF-IDF vectors in a block-max inverted index."""
+def ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``n`` of each, one range after the other."""
+    return np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
-    def __init__(self, terms: dict[str, tuple[int, float]], ids: list, counts: list[dict[str, int]], labels: list[int]):
-        self.terms = terms
-        vectors = [self.vector(c) for c in counts]
+
+class Examples:
+    """Labelled TF-IDF vectors in an inverted index, and as a matrix for common terms."""
+
+    def __init__(self, terms: dict[str, tuple[int, float]], ids: list, counts: Iterable[dict[str, int]], labels: list[int]):
+        self.terms = {t: i for t, (i, _) in terms.items()}
+        self.scales = np.zeros(len(terms))
+        for i, scale in terms.values():
+            self.scales[i] = scale
+        vectors = [(at.astype(np.int32), w.astype(np.float32)) for at, w in map(self.vector, counts)]
+        found = np.bincount(np.concatenate([np.zeros(0, np.int32), *(at for at, _ in vectors)]), minlength=len(terms))
+        common = np.flatnonzero(found * COMMON > len(vectors))
+        self.common = np.full(len(terms), -1, np.int32)  # numbers of the common terms among themselves
+        self.common[common] = np.arange(len(common))
         filled = [i for i, (at, _) in enumerate(vectors) if len(at)]
-        # similar examples side by side make for tight bounds
-        filled.sort(key=lambda i: (vectors[i][0][vectors[i][1].argmax()], ids[i]))
         self.ids = [ids[i] for i in filled]
         self.labels = np.array([labels[i] for i in filled], float)
         self.vectors = [vectors[i] for i in filled]
@@ -70,50 +93,75 @@ class Examples:
         self.blank = (blank.sum() + self.share) / (len(blank) + 1)
         self._index()
         self.steps = np.zeros(0), np.zeros(0)
-        self.told: dict[str, tuple[str, ...]] = {}
+        self.told: dict[str, tuple[int, ...]] = {}
         self._calibrate()
+        self.__dict__.pop("matrix", None)  # made anew where texts are scored
+
+    def __getstate__(self) -> dict:
+        """All that scoring needs, without what can be made from it."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("vectors", "matrix")} | {"told": {}}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length TF-IDF weights of a text's terms."""
-        found = sorted((self.terms[t][0], (1 + np.log(n)) * self.terms[t][1]) for t, n in counts.items() if t in self.terms)
-        at, weights = np.array([x[0] for x in found], np.int64), np.array([x[1] for x in found], float)
+        return self._weigh({self.terms[t]: n for t, n in counts.items() if t in self.terms})
+
+    def _weigh(self, found: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        at, n = np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), float, len(found))
+        order = np.argsort(at)
+        at = at[order]
+        weights = (1 + np.log(n[order])) * self.scales[at]
         return at, weights / (np.sqrt((weights * weights).sum()) or 1.0)
 
     def _index(self) -> None:
-        blocks = -(-len(self.vectors) // BLOCK)
-        self.most = np.zeros((len(self.terms), blocks))
-        rows, terms, weights = [], [], []
-        for row, (at, w) in enumerate(self.vectors):
-            self.most[at, row // BLOCK] = np.maximum(self.most[at, row // BLOCK], w)
-            rows += [row] * len(at)
-            terms += at.tolist()
-            weights += w.tolist()
-        rows, terms, weights = np.array(rows, np.int64), np.array(terms, np.int64), np.array(weights, float)
-        order = np.lexsort((rows, terms))
+        """Rare terms by term, common ones by example."""
+        size = len(self.vectors)
+        terms = np.concatenate([np.zeros(0, np.int32), *(at for at, _ in self.vectors)])
+        weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in self.vectors)])
+        rows = np.repeat(np.arange(size, dtype=np.int32), [len(at) for at, _ in self.vectors])
+        often = self.common[terms] >= 0
+        self.words, self.shares = self.common[terms[often]], weights[often]
+        self.starts = np.searchsorted(rows[often], np.arange(size + 1))
+        terms, weights, rows = terms[~often], weights[~often], rows[~often]
+        order = np.argsort(terms, kind="stable")
         self.rows, self.weights = rows[order], weights[order]
-        keys = terms[order] * (blocks + 1) + self.rows // BLOCK  # a posting list for each term and block
-        self.cuts = np.searchsorted(keys, np.arange(len(self.terms) * (blocks + 1) + 1))
+        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(self.terms)))])
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Weights of common terms, by term and example."""
+        out = np.zeros((self.common.max(initial=-1) + 1, len(self.labels)), np.float32)
+        out[self.words, np.repeat(np.arange(len(self.labels)), np.diff(self.starts))] = self.shares
+        return out
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples, nearest first; equally near ones by row."""
-        bounds = weights @ self.most[at]
-        blocks = self.most.shape[1]
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            least = cosines[-1] if len(rows) == NEIGHBOURS else 0.0
-            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
-                break
-            lists = at * (blocks + 1) + block
-            begin, n = self.cuts[lists], self.cuts[lists + 1] - self.cuts[lists]
-            places = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            sums = np.bincount(self.rows[places] - block * BLOCK, np.repeat(weights, n) * self.weights[places], BLOCK)
-            found = np.flatnonzero(sums)
-            found = found[found + block * BLOCK != skip]
-            rows = np.concatenate([rows, found + block * BLOCK])
-            cosines = np.concatenate([cosines, sums[found]])
+        return next(self.nearest_of([(at, weights)], [skip]))
+
+    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: Iterable[int] = repeat(-1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each of some vectors."""
+        size = len(self.labels)
+        known = np.zeros((len(vectors), len(self.matrix)), np.float32)
+        for row, (at, weights) in zip(known, vectors):
+            often = self.common[at] >= 0
+            row[self.common[at[often]]] = weights[often]
+        for row, about, (at, weights), left_out in zip(known, known @ self.matrix, vectors, skip):
+            rare = self.common[at] < 0
+            at, weights = at[rare], weights[rare]
+            n = self.cuts[at + 1] - self.cuts[at]
+            places = ranges(self.cuts[at], n)
+            sums = np.bincount(self.rows[places], np.repeat(weights, n) * self.weights[places], size)
+            about = about + sums
+            if left_out >= 0:
+                about[left_out] = 0
+            # products of matrices are rounded differently from batch to batch, so the nearest are worked out again
+            least = np.partition(about, size - NEIGHBOURS)[size - NEIGHBOURS] if size > NEIGHBOURS else 0.0
+            rows = np.flatnonzero((about > 0) & (about >= least - 1e-5))
+            n = self.starts[rows + 1] - self.starts[rows]
+            places = ranges(self.starts[rows], n)
+            parts = row[self.words[places]].astype(float) * self.shares[places]
+            cosines = sums[rows] + np.bincount(np.repeat(np.arange(len(rows)), n), parts, len(rows))
             best = np.lexsort((rows, -cosines.round(12)))[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
+            yield rows[best], cosines[best]
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples, weighted by cosine, with one faint vote for the overall share."""
@@ -123,7 +171,8 @@ class Examples:
     def _calibrate(self) -> None:
         """Isotonic fit of labels to votes, by pooling adjacent violators."""
         chosen = range(0, len(self.vectors), -(-len(self.vectors) // CALIBRATED) or 1)
-        votes = np.array([self.vote(*self.nearest(*self.vectors[i], skip=i)) for i in chosen])
+        votes = np.array([self.vote(*found) for k in range(0, len(chosen), BATCH)
+                          for found in self.nearest_of([self.vectors[i] for i in chosen[k : k + BATCH]], chosen[k : k + BATCH])])
         labels = self.labels[list(chosen)]
         order = np.argsort(votes, kind="stable")
         pools: list[list[float]] = []  # sum of labels, number, largest vote
@@ -134,26 +183,32 @@ class Examples:
                 pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, last]
         self.steps = np.array([p[2] for p in pools]), np.array([(p[0] + self.share) / (p[1] + 1) for p in pools])
 
-    def telling(self, word: str) -> tuple[str, ...]:
+    def numbers(self, word: str) -> tuple[int, ...]:
         """The indexed terms of a word, remembered for some words."""
         if (found := self.told.get(word)) is None:
             if len(self.told) >= REMEMBERED:
                 self.told.clear()
-            found = self.told[word] = tuple(t for t in forms_of(word) if t in self.terms)
+            found = self.told[word] = tuple(self.terms[t] for t in forms_of(word) if t in self.terms)
         return found
 
     def score(self, text: str) -> tuple[float, list]:
         """The probability that a text is toxic, and the ids of its nearest examples."""
-        at, weights = self.vector(terms_of(text, self.telling))
-        if not len(at):
-            return self.blank, []
-        rows, cosines = self.nearest(at, weights)
-        if not len(rows):
-            return self.blank, []
-        vote = self.vote(rows, cosines)
-        votes, chances = self.steps
-        calibrated = float(np.interp(vote, votes, chances)) if len(votes) else vote
-        return (calibrated + vote) / 2, [self.ids[r] for r in rows]
+        return self.scores([text])[0]
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list]]:
+        """``score`` of each text; null counts as empty."""
+        out = []
+        for k in range(0, len(texts), BATCH):
+            vectors = [self._weigh(terms_of(text or "", self.numbers)) for text in texts[k : k + BATCH]]
+            for rows, cosines in self.nearest_of(vectors):
+                if not len(rows):
+                    out.append((self.blank, []))
+                    continue
+                vote = self.vote(rows, cosines)
+                votes, chances = self.steps
+                calibrated = float(np.interp(vote, votes, chances)) if len(votes) else vote
+                out.append(((calibrated + vote) / 2, [self.ids[r] for r in rows]))
+        return out
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -169,7 +224,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         found: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                found[label].update(terms_of(text or "").keys())
+                found[label].update(terms_of(text or "", stems_of).keys())
         names = sorted(found[0] | found[1])
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([found[0][t] for t in names], pa.int64()),
                                           pa.array([found[1][t] for t in names], pa.int64())], names=["term", "n0", "n1"])
@@ -182,31 +237,44 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     def surprise(n: str, expected: float) -> Column:  # n times the log of observed over expected share
         return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("n0") + F.col("n1")) / expected)).otherwise(0.0)
 
-    telling = (counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-               .withColumn("evidence", surprise("n0", 1 - share) + surprise("n1", share))
-               .where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "term").limit(TERMS).collect())
-    terms = {r["term"]: (i, float(np.log(1 + (n0 + n1) / (r["n0"] + r["n1"])))) for i, r in enumerate(telling)}
+    stems = {r["term"] for r in counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+             .where(surprise("n0", 1 - share) + surprise("n1", share) >= EVIDENCE).select("term").collect()}
 
     def reduce(texts: pa.Array) -> dict:
-        kept = [{t: n for t, n in terms_of(x or "").items() if t in terms} for x in texts.to_pylist()]
-        return {"terms": [list(k) for k in kept], "counts": [list(k.values()) for k in kept]}
-
-    rows = (map_texts(texts, "id", "text", "terms array<string>, counts array<int>", reduce)
-            .join(texts.select("id", "label"), "id").orderBy("id").collect())
-    return Examples(terms, [r["id"] for r in rows], [dict(zip(r["terms"], r["counts"])) for r in rows], [r["label"] for r in rows])
+        found = [terms_of(x or "", lambda word: [word, *(s for s in stems_of(word) if s in stems)]) for x in texts.to_pylist()]
+        return {"terms": [list(k) for k in found], "counts": [list(k.values()) for k in found]}
+
+    rows = map_texts(texts, ["id", "label"], "text", "terms array<string>, counts array<int>", reduce).toArrow()
+    ids, labels_of = rows.column("id").to_pylist(), rows.column("label").to_pylist()
+    listed = rows.column("terms").combine_chunks()
+    ends = np.cumsum([0, *listed.value_lengths().to_pylist()])
+    flat = listed.flatten().dictionary_encode()
+    names, at = flat.dictionary.to_pylist(), flat.indices.to_numpy()
+    numbers = rows.column("counts").combine_chunks().flatten().to_numpy()
+    having = np.bincount(at, minlength=len(names))
+    toxic = (np.bincount(at, np.repeat(np.array(labels_of, float), np.diff(ends)), len(names)) + PRIOR * share) / (having + PRIOR)
+    differs = toxic * np.log(toxic / share) + (1 - toxic) * np.log((1 - toxic) / (1 - share))
+    weights = np.log(1 + (n0 + n1) / having) * (1 + TELLING * differs)
+    del rows, listed, flat  # the texts' words take much of the driver's memory
+    pa.default_memory_pool().release_unused()
+    by_id = sorted(range(len(ids)), key=ids.__getitem__)  # the same index however the rows came in
+    by_name = sorted(range(len(names)), key=names.__getitem__)
+    each = ({names[t]: n for t, n in zip(at[ends[k] : ends[k + 1]].tolist(), numbers[ends[k] : ends[k + 1]].tolist())} for k in by_id)
+    return Examples({names[t]: (i, float(weights[t])) for i, t in enumerate(by_name)}, [ids[k] for k in by_id], each,
+                    [labels_of[k] for k in by_id])
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``score`` from 0 to 1 for every row, higher for toxic texts, and the nearest examples' ids (``evidence``).
 
-    A text without telling terms, such as an empty or null one, gets the share of toxic examples
-    among texts of that kind, and no evidence. Repeated rows get equal scores; a null id is kept.
+    A text without any word of the examples, such as an empty or null one, gets the share of toxic
+    examples among texts without words, and no evidence. Repeated rows get equal scores; a null id is kept.
     """
     known = docs.sparkSession.sparkContext.broadcast(examples)
     kind = "bigint" if not examples.ids or isinstance(examples.ids[0], int) else "string"
 
     def results(texts: pa.Array) -> dict:
-        found = [known.value.score(x or "") for x in texts.to_pylist()]
+        found = known.value.scores(texts.to_pylist())
         return {"score": [s for s, _ in found], "evidence": [e for _, e in found]}
 
     return map_texts(docs, id_column, text_column, f"score double, evidence array<{kind}>", results)
@@ -219,6 +287,6 @@ def drop_toxic(docs: DataFrame, examples: Examples, limit: float = 0.5, text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):
             texts = part.column(text_column).to_pylist()
-            yield part.filter(pa.array([known.value.score(x or "")[0] < limit for x in texts], pa.bool_()))
+            yield part.filter(pa.array([score < limit for score, _ in known.value.scores(texts)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

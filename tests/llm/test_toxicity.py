@@ -57,3 +57,20 @@ def test_without_labels_or_documents(spark):
     assert score_toxicity(docs, examples).count() == 1
     assert score_toxicity(docs.limit(0), examples).count() == 0
     assert terms_of("Abcdef abc")["abcd*"] == 1
+
+
+def test_copies_and_rare_insults_find_their_examples(spark):
+    rows, labels = texts(300)
+    rng = random.Random(5)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("aeioulmnrst", k=3)) for _ in range(n))
+
+    odd = [(1000 + i, prose(40), 1) for i in range(4)]  # labelled toxic, without any insult
+    rare = [(1010 + i, prose(8) + " wugglepot", 1) for i in range(3)]  # a made-up insult in three texts only
+    rows += [(i, text) for i, text, _ in odd + rare]
+    examples = learn(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels + [(i, t) for i, _, t in odd + rare], "doc_id bigint, toxic int"))
+    assert len(examples.ids) == len(rows)
+    for i, text, _ in odd:
+        assert examples.score(text)[1][0] == i
+    assert {1010, 1011, 1012} <= set(examples.score("you wugglepot")[1][:3])
