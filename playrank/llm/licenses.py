@@ -127,6 +127,7 @@ def scan_text(text: bytes) -> dict:
     joined = f" {b' '.join(tokens).decode()} "
     places: list[int] = []
     base: set[str] = set()
+    notices: set[str] = set()
     more: set[str] = set()
     scores = [0.0]
     gaps = at = 0
@@ -136,6 +137,7 @@ def scan_text(text: bytes) -> dict:
             places.append(gaps - 2 - phrase.count(" "))
             base.add(BASE_PHRASES[phrase])
         elif phrase in NOTICE_PHRASES:
+            notices.add(NOTICE_PHRASES[phrase])
             more.add(NOTICE_PHRASES[phrase])
         elif phrase == TAG and "" not in more:
             more.add("")
@@ -144,6 +146,8 @@ def scan_text(text: bytes) -> dict:
                 more |= identifiers(expression)
                 scores.append(evaluate(expression))
     more.discard("")
+    if any(x.startswith("cc") and x != "cc" for x in base | more):
+        notices.discard("cc")  # the text says which Creative Commons licence it means
     return {
         "n_words": len(tokens),
         "n_base": len(places),
@@ -151,7 +155,7 @@ def scan_text(text: bytes) -> dict:
         "last_word": max(places, default=None),
         "base_labels": ",".join(sorted(base)),
         "labels": ",".join(sorted(base | more)),
-        "score": max(scores + [restriction(x) for x in base]),
+        "score": max(scores + [restriction(x) for x in base | notices]),
     }
 
 

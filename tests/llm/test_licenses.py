@@ -3,7 +3,7 @@
 import pytest
 from corpus import ALNUM, DOCS, FOLD
 
-from playrank.llm.licenses import BASE_PHRASES, evaluate, identifiers, parse_expression, scan_licenses
+from playrank.llm.licenses import BASE_PHRASES, evaluate, identifiers, parse_expression, scan_licenses, scan_text
 
 TEXTS = [
     None, "", "CC-BY", "cc by cc by, CC (BY)", "ccby cc byte", "All rights\nreserved. GNU General Public  License!",
@@ -39,6 +39,14 @@ def test_a_choice_is_as_free_as_its_freest_side():
     assert evaluate(parse_expression("GPL-3.0 OR MIT")) < evaluate(parse_expression("GPL-3.0 AND MIT")) == evaluate(["gpl-3.0"])
 
 
+@pytest.mark.parametrize(("text", "score"), [
+    ("Under the Mozilla Public License", 0.4), ("Creative Commons", 0.5), ("Creative Commons, CC BY 4.0", 0.2),
+    ("Public domain", 0.0), ("No notice", 0.0), ("SPDX-License-Identifier: MIT OR GPL-3.0", 0.1),
+])
+def test_notices_count_for_the_score(text, score):
+    assert scan_text(text.encode())["score"] == score
+
+
 def test_tags_add_labels(spark):
     text = "// SPDX-License-Identifier: MIT OR GPL-2.0-only\n// All rights reserved"
     row = scan_licenses(spark.createDataFrame([(1, text)], DOCS)).first()
