@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import embedding_links, licenses, main_text, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc
+from playrank.llm import embedding_links, licenses, main_text, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc, whitening
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -104,3 +104,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the four directions in which they vary most, each scaled to a deviation of 1."""
+    found = table(spark, data_dir, "embeddings").where(whitening.sound(F.col("embedding"))).select(
+        "vec_id", whitening.fixed_point(F.col("embedding")).alias("x"))
+    fit = whitening.fit_whitening(found, 4)
+    n, shares, error = (fit.n, fit.explained.tolist(), fit.error) if fit else (0, [], 0.0)
+    explained = F.array(*map(F.lit, shares)) if shares else F.lit(None).cast("array<double>")
+    return whitening.whiten(found, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
