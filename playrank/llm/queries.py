@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.llm import embedding_links, licenses, main_text, near_duplicates, packing, phrase_index, repeats, toxicity, url_filter, warc, whitening
+from playrank.llm.vectors import fixed_point, sound
 from playrank.session import ensure_checkpoint_dir, run_folder
 
 #: Hosts and paths that are always blocked or allowed; the longest fitting rule decides.
@@ -108,8 +109,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All embeddings along the four directions in which they vary most, each scaled to a deviation of 1."""
-    found = table(spark, data_dir, "embeddings").where(whitening.sound(F.col("embedding"))).select(
-        "vec_id", whitening.fixed_point(F.col("embedding")).alias("x"))
+    found = table(spark, data_dir, "embeddings").where(sound(F.col("embedding"))).select(
+        "vec_id", fixed_point(F.col("embedding")).alias("x"))
     fit = whitening.fit_whitening(found, 4)
     n, shares, error = (fit.n, fit.explained.tolist(), fit.error) if fit else (0, [], 0.0)
     explained = F.array(*map(F.lit, shares)) if shares else F.lit(None).cast("array<double>")

@@ -15,39 +15,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.llm.stored import stored
+from playrank.llm.vectors import matrices, usual_length
 
 #: Passes that make the columns orthonormal.
 PASSES = 3
-#: Rows whose matrices are multiplied at once.
-ROWS = 4096
 #: Groups in which the tasks' matrices are added up before the driver adds the last ones.
 SUMS = 16
 #: A component counts only if its deviation is at least this share of the first one's.
 LEAST = 1e-9
 
 
-def sound(vector: Column) -> Column:
-    """Whether a vector is there and holds no null or non-finite component."""
-    return F.coalesce(vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
-
-
-def fixed_point(vector: Column, scale: int = 256) -> Column:
-    """Components as whole numbers of 1/``scale``, rounded down, so that sums over any rows are exact."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-
-
-def matrices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of a column of equally long vectors without nulls, as matrices."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            part = batch.slice(at, ROWS)
-            yield part, part.column(column).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-
-
 def summed_gram(rows: DataFrame, size: int, change: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``y.T @ y`` over all vectors, where ``y`` is ``change(x)`` for the rows ``x`` of a slice."""
 
@@ -114,10 +95,9 @@ def fit_whitening(vectors: DataFrame, components: int, vector_column: str = "x")
     """
     x = F.col(vector_column)
     distinct = stored(vectors.where(x.isNotNull() & (F.size(x) > 0)).select(x.alias("x")).distinct(), "whitening")
-    lengths = distinct.groupBy(F.size("x").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("size")).first()
-    if lengths is None:
+    size, n = usual_length(distinct, "x")
+    if n == 0:
         return None
-    size, n = lengths
     rows = distinct.where(F.size("x") == size)
     sums = rows.select(F.posexplode("x").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("total")).orderBy("at")
     fit = Whitening(n, np.array([r["total"] for r in sums.collect()], float), np.eye(size), np.ones(size), np.ones(size))

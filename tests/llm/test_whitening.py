@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playrank.llm.whitening import fit_whitening, fixed_point, sound, whiten
+from playrank.llm.vectors import fixed_point, sound
+from playrank.llm.whitening import fit_whitening, whiten
 
 VECTORS = "vec_id bigint, embedding array<float>, x string"
 
