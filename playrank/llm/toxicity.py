@@ -2,9 +2,8 @@
 
 Texts are compared by the cosine of their TF-IDF vectors over all their words, so copies and rare
 insults find their like. Words that tell toxic from harmless examples weigh more, and so do telling
-first letters of words, so that a stem counts in all its forms. Rare terms are looked up in an
-inverted index, common ones multiplied as a matrix; together they give every example's cosine, so the
-nearest ones are exact. Their votes count by similarity, and an isotonic fit on
+first letters of words, so that a stem counts in all its forms. A block-max index finds each text's
+nearest examples exactly. Their votes count by similarity, and an isotonic fit on
 the examples themselves, each scored by the others, turns vote shares into probabilities.
 """
 
@@ -13,19 +12,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
-from itertools import repeat
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.llm.block_index import BlockMaxIndex
 from playrank.llm.stored import stored
 from playrank.llm.text import map_texts, slices
 
 #: Labelled examples used at most; those with the smallest hashes of their ids.
 EXAMPLES = 20_000
+#: Examples, roughly, whose votes calibrate the scores; those with certain hashes of their ids.
+CALIBRATED = 2_000
 #: What a word beginning needs to be a term of its own: one whose label shares are off by chance reaches
 #: it with a probability of at most exp(-EVIDENCE), also if few texts have it.
 EVIDENCE = 14.0
@@ -39,10 +41,6 @@ NEIGHBOURS = 15
 REMEMBERED = 200_000
 #: Texts compared at once.
 BATCH = 64
-#: Terms of more than one in COMMON examples are common.
-COMMON = 30
-#: Indexed examples whose votes calibrate the scores, evenly spread.
-CALIBRATED = 2_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -66,115 +64,74 @@ def terms_of(text: str, known: Callable[[str], Iterable] = forms_of) -> Counter:
     return Counter(out)
 
 
-def ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The numbers from each ``begin`` on, ``n`` of each, one range after the other."""
-    return np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
+def code(term: str) -> int:
+    """A 64-bit number that stands for a term, so that no index has to hold its text."""
+    return int.from_bytes(blake2b(term.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 class Examples:
-    """Labelled TF-IDF vectors in an inverted index, and as a matrix for common terms."""
-
-    def __init__(self, terms: dict[str, tuple[int, float]], ids: list, counts: Iterable[dict[str, int]], labels: list[int]):
-        self.terms = {t: i for t, (i, _) in terms.items()}
-        self.scales = np.zeros(len(terms))
-        for i, scale in terms.values():
-            self.scales[i] = scale
-        vectors = [(at.astype(np.int32), w.astype(np.float32)) for at, w in map(self.vector, counts)]
-        found = np.bincount(np.concatenate([np.zeros(0, np.int32), *(at for at, _ in vectors)]), minlength=len(terms))
-        common = np.flatnonzero(found * COMMON > len(vectors))
-        self.common = np.full(len(terms), -1, np.int32)  # numbers of the common terms among themselves
-        self.common[common] = np.arange(len(common))
-        filled = [i for i, (at, _) in enumerate(vectors) if len(at)]
-        self.ids = [ids[i] for i in filled]
-        self.labels = np.array([labels[i] for i in filled], float)
-        self.vectors = [vectors[i] for i in filled]
-        blank = np.array([labels[i] for i, (at, _) in enumerate(vectors) if not len(at)], float)
-        self.share = (sum(labels) + 1) / (len(labels) + 2)
-        self.blank = (blank.sum() + self.share) / (len(blank) + 1)
-        self._index()
-        self.steps = np.zeros(0), np.zeros(0)
-        self.told: dict[str, tuple[int, ...]] = {}
-        self._calibrate()
-        self.__dict__.pop("matrix", None)  # made anew where texts are scored
+    """Labelled texts in a block-max index, and how their votes become probabilities.
 
-    def __getstate__(self) -> dict:
-        """All that scoring needs, without what can be made from it."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("vectors", "matrix")} | {"told": {}}
+    ``codes`` are the sorted codes of all terms and ``scales`` their weights. ``rows``, ``terms`` and ``counts`` tell how often
+    each text (by its number in ``ids``) has each term (by its number in ``codes``). ``stems`` are the telling word beginnings.
+    """
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights of a text's terms."""
-        return self._weigh({self.terms[t]: n for t, n in counts.items() if t in self.terms})
+    def __init__(self, codes: np.ndarray, scales: np.ndarray, ids: list, labels: np.ndarray, rows: np.ndarray,
+                 terms: np.ndarray, counts: np.ndarray, stems: set[str]):
+        self.stems = stems
+        self.codes, self.scales, self.ids, self.labels = codes, scales, ids, labels
+        weights = ((1 + np.log(counts)) * scales[terms]).astype(np.float32)
+        lengths = np.sqrt(np.bincount(rows, weights.astype(float) ** 2, len(ids)))
+        self.index = BlockMaxIndex(rows, terms, weights / lengths[rows], len(ids), len(codes))
+        blank = labels[lengths == 0]
+        self.share = (labels.sum() + 1) / (len(labels) + 2)
+        self.blank = float((blank.sum() + self.share) / (len(blank) + 1))
+        self.steps = np.zeros(0), np.zeros(0)
+        self.told: dict[str, list[int]] = {}
 
-    def _weigh(self, found: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"told": {}}
+
+    def look_up(self, words: list[str]) -> None:
+        """Remember the indexed terms of some words."""
+        forms = [[word, *(stem for stem in stems_of(word) if stem in self.stems)] for word in words]
+        sought = np.array([code(form) for of in forms for form in of], np.int64)
+        at = np.searchsorted(self.codes, sought)
+        at[at == len(self.codes)] = -1
+        found = iter(np.where(self.codes[at] == sought, at, -1).tolist() if len(self.codes) else [-1] * len(sought))
+        for word, of in zip(words, forms):
+            self.told[word] = [k for k in islice(found, len(of)) if k >= 0]
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and unit-length TF-IDF weights of a text."""
+        words = Counter(WORD.findall((text or "").lower()))
+        if len(self.told) > REMEMBERED:
+            self.told.clear()
+        self.look_up([word for word in words if word not in self.told])
+        found: dict[int, int] = {}
+        for word, n in words.items():
+            for k in self.told[word]:
+                found[k] = found.get(k, 0) + n
         at, n = np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), float, len(found))
         order = np.argsort(at)
         at = at[order]
         weights = (1 + np.log(n[order])) * self.scales[at]
         return at, weights / (np.sqrt((weights * weights).sum()) or 1.0)
 
-    def _index(self) -> None:
-        """Rare terms by term, common ones by example."""
-        size = len(self.vectors)
-        terms = np.concatenate([np.zeros(0, np.int32), *(at for at, _ in self.vectors)])
-        weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in self.vectors)])
-        rows = np.repeat(np.arange(size, dtype=np.int32), [len(at) for at, _ in self.vectors])
-        often = self.common[terms] >= 0
-        self.words, self.shares = self.common[terms[often]], weights[often]
-        self.starts = np.searchsorted(rows[often], np.arange(size + 1))
-        terms, weights, rows = terms[~often], weights[~often], rows[~often]
-        order = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
-        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(self.terms)))])
-
-    @cached_property
-    def matrix(self) -> np.ndarray:
-        """Weights of common terms, by term and example."""
-        out = np.zeros((self.common.max(initial=-1) + 1, len(self.labels)), np.float32)
-        out[self.words, np.repeat(np.arange(len(self.labels)), np.diff(self.starts))] = self.shares
-        return out
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples, nearest first; equally near ones by row."""
-        return next(self.nearest_of([(at, weights)], [skip]))
-
-    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: Iterable[int] = repeat(-1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``nearest`` for each of some vectors."""
-        size = len(self.labels)
-        known = np.zeros((len(vectors), len(self.matrix)), np.float32)
-        for row, (at, weights) in zip(known, vectors):
-            often = self.common[at] >= 0
-            row[self.common[at[often]]] = weights[often]
-        for row, about, (at, weights), left_out in zip(known, known @ self.matrix, vectors, skip):
-            rare = self.common[at] < 0
-            at, weights = at[rare], weights[rare]
-            n = self.cuts[at + 1] - self.cuts[at]
-            places = ranges(self.cuts[at], n)
-            sums = np.bincount(self.rows[places], np.repeat(weights, n) * self.weights[places], size)
-            about = about + sums
-            if left_out >= 0:
-                about[left_out] = 0
-            # products of matrices are rounded differently from batch to batch, so the nearest are worked out again
-            least = np.partition(about, size - NEIGHBOURS)[size - NEIGHBOURS] if size > NEIGHBOURS else 0.0
-            rows = np.flatnonzero((about > 0) & (about >= least - 1e-5))
-            n = self.starts[rows + 1] - self.starts[rows]
-            places = ranges(self.starts[rows], n)
-            parts = row[self.words[places]].astype(float) * self.shares[places]
-            cosines = sums[rows] + np.bincount(np.repeat(np.arange(len(rows)), n), parts, len(rows))
-            best = np.lexsort((rows, -cosines.round(12)))[:NEIGHBOURS]
-            yield rows[best], cosines[best]
+    def nearest(self, texts: list[str | None], left_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers and cosines of the nearest examples of each text, nearest first."""
+        for k in range(0, len(texts), BATCH):
+            yield from self.index.nearest([self.vector(text) for text in texts[k : k + BATCH]], NEIGHBOURS,
+                                          left_out and left_out[k : k + BATCH])
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples, weighted by cosine, with one faint vote for the overall share."""
         faint = 0.1
         return float((cosines @ self.labels[rows] + faint * self.share) / (cosines.sum() + faint))
 
-    def _calibrate(self) -> None:
+    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Isotonic fit of labels to votes, by pooling adjacent violators."""
-        chosen = range(0, len(self.vectors), -(-len(self.vectors) // CALIBRATED) or 1)
-        votes = np.array([self.vote(*found) for k in range(0, len(chosen), BATCH)
-                          for found in self.nearest_of([self.vectors[i] for i in chosen[k : k + BATCH]], chosen[k : k + BATCH])])
-        labels = self.labels[list(chosen)]
-        order = np.argsort(votes, kind="stable")
+        order = np.lexsort((labels, votes))
         pools: list[list[float]] = []  # sum of labels, number, largest vote
         for vote, label in zip(votes[order], labels[order]):
             pools.append([label, 1.0, vote])
@@ -183,14 +140,6 @@ class Examples:
                 pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, last]
         self.steps = np.array([p[2] for p in pools]), np.array([(p[0] + self.share) / (p[1] + 1) for p in pools])
 
-    def numbers(self, word: str) -> tuple[int, ...]:
-        """The indexed terms of a word, remembered for some words."""
-        if (found := self.told.get(word)) is None:
-            if len(self.told) >= REMEMBERED:
-                self.told.clear()
-            found = self.told[word] = tuple(self.terms[t] for t in forms_of(word) if t in self.terms)
-        return found
-
     def score(self, text: str) -> tuple[float, list]:
         """The probability that a text is toxic, and the ids of its nearest examples."""
         return self.scores([text])[0]
@@ -198,27 +147,19 @@ class Examples:
     def scores(self, texts: list[str | None]) -> list[tuple[float, list]]:
         """``score`` of each text; null counts as empty."""
         out = []
-        for k in range(0, len(texts), BATCH):
-            vectors = [self._weigh(terms_of(text or "", self.numbers)) for text in texts[k : k + BATCH]]
-            for rows, cosines in self.nearest_of(vectors):
-                if not len(rows):
-                    out.append((self.blank, []))
-                    continue
-                vote = self.vote(rows, cosines)
-                votes, chances = self.steps
-                calibrated = float(np.interp(vote, votes, chances)) if len(votes) else vote
-                out.append(((calibrated + vote) / 2, [self.ids[r] for r in rows]))
+        for rows, cosines in self.nearest(texts):
+            if not len(rows):
+                out.append((self.blank, []))
+                continue
+            vote = self.vote(rows, cosines)
+            votes, chances = self.steps
+            calibrated = float(np.interp(vote, votes, chances)) if len(votes) else vote
+            out.append(((calibrated + vote) / 2, [self.ids[r] for r in rows]))
         return out
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", examples: int = EXAMPLES) -> Examples:
-    """Index at most ``examples`` labelled texts. Rows without an id or label are left out."""
-    chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-              .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(examples))
-    texts = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                   .join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "toxicity")  # bounded by ``examples``
+def telling_stems(texts: DataFrame, n0: int, n1: int) -> set[str]:
+    """The word beginnings whose label shares can't be off by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()
@@ -229,39 +170,70 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([found[0][t] for t in names], pa.int64()),
                                           pa.array([found[1][t] for t in names], pa.int64())], names=["term", "n0", "n1"])
 
-    totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
-    n0, n1 = totals.get(0, 0), totals.get(1, 0)
-    counts = texts.select("text", "label").mapInArrow(count, "term string, n0 bigint, n1 bigint")
     share = (n1 + 1) / (n0 + n1 + 2)
 
     def surprise(n: str, expected: float) -> Column:  # n times the log of observed over expected share
         return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("n0") + F.col("n1")) / expected)).otherwise(0.0)
 
-    stems = {r["term"] for r in counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-             .where(surprise("n0", 1 - share) + surprise("n1", share) >= EVIDENCE).select("term").collect()}
+    counts = texts.select("text", "label").mapInArrow(count, "term string, n0 bigint, n1 bigint")
+    return {r["term"] for r in counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+            .where(surprise("n0", 1 - share) + surprise("n1", share) >= EVIDENCE).select("term").collect()}
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "toxic", examples: int = EXAMPLES, calibrated: int = CALIBRATED) -> Examples:
+    """Index at most ``examples`` labelled texts. Rows without an id or label are left out.
+
+    The driver receives codes and counts of each text's terms, not their text, except for the telling word beginnings.
+    """
+    chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+              .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64("id"), "id").limit(examples))
+    texts = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+                   .join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "toxicity")  # bounded by ``examples``
+    totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    n0, n1 = totals.get(0, 0), totals.get(1, 0)
+    share, stems = (n1 + 1) / (n0 + n1 + 2), telling_stems(texts, n0, n1)
 
     def reduce(texts: pa.Array) -> dict:
-        found = [terms_of(x or "", lambda word: [word, *(s for s in stems_of(word) if s in stems)]) for x in texts.to_pylist()]
+        told: dict[str, list[int]] = {}
+
+        def known(word: str) -> list[int]:
+            if word not in told:
+                told[word] = [code(word), *(code(stem) for stem in stems_of(word) if stem in stems)]
+            return told[word]
+
+        found = [terms_of(x or "", known) for x in texts.to_pylist()]
         return {"terms": [list(k) for k in found], "counts": [list(k.values()) for k in found]}
 
-    rows = map_texts(texts, ["id", "label"], "text", "terms array<string>, counts array<int>", reduce).toArrow()
-    ids, labels_of = rows.column("id").to_pylist(), rows.column("label").to_pylist()
-    listed = rows.column("terms").combine_chunks()
-    ends = np.cumsum([0, *listed.value_lengths().to_pylist()])
-    flat = listed.flatten().dictionary_encode()
-    names, at = flat.dictionary.to_pylist(), flat.indices.to_numpy()
-    numbers = rows.column("counts").combine_chunks().flatten().to_numpy()
-    having = np.bincount(at, minlength=len(names))
-    toxic = (np.bincount(at, np.repeat(np.array(labels_of, float), np.diff(ends)), len(names)) + PRIOR * share) / (having + PRIOR)
-    differs = toxic * np.log(toxic / share) + (1 - toxic) * np.log((1 - toxic) / (1 - share))
-    weights = np.log(1 + (n0 + n1) / having) * (1 + TELLING * differs)
-    del rows, listed, flat  # the texts' words take much of the driver's memory
-    pa.default_memory_pool().release_unused()
-    by_id = sorted(range(len(ids)), key=ids.__getitem__)  # the same index however the rows came in
-    by_name = sorted(range(len(names)), key=names.__getitem__)
-    each = ({names[t]: n for t, n in zip(at[ends[k] : ends[k + 1]].tolist(), numbers[ends[k] : ends[k + 1]].tolist())} for k in by_id)
-    return Examples({names[t]: (i, float(weights[t])) for i, t in enumerate(by_name)}, [ids[k] for k in by_id], each,
-                    [labels_of[k] for k in by_id])
+    numbers = map_texts(texts, ["id", "label"], "text", "terms array<bigint>, counts array<int>", reduce).toArrow().combine_chunks()
+    numbers = numbers.sort_by("id")  # the same index however the rows came in
+    ids, toxic = numbers.column("id").to_pylist(), numbers.column("label").to_numpy().astype(float)
+    listed = numbers.column("terms").combine_chunks()
+    rows = np.repeat(np.arange(len(ids), dtype=np.int32), np.array(listed.value_lengths(), np.int64))
+    codes, terms = np.unique(listed.flatten().to_numpy(), return_inverse=True)
+    counts = numbers.column("counts").combine_chunks().flatten().to_numpy()
+    having = np.bincount(terms, minlength=len(codes))
+    of_toxic = (np.bincount(terms, toxic[rows], len(codes)) + PRIOR * share) / (having + PRIOR)
+    differs = of_toxic * np.log(of_toxic / share) + (1 - of_toxic) * np.log((1 - of_toxic) / (1 - share))
+    found = Examples(codes, np.log(1 + len(ids) / having) * (1 + TELLING * differs), ids, toxic, rows, terms.astype(np.int32), counts, stems)
+    del numbers, listed, rows, terms, counts
+
+    known = texts.sparkSession.sparkContext.broadcast(found)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = known.value
+        places = {of: k for k, of in enumerate(examples.ids)}
+        for part in slices(batches, "text"):
+            others = examples.nearest(part.column("text").to_pylist(), [places[of] for of in part.column("id").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array([examples.vote(*near) if len(near[0]) else None for near in others], pa.float64()),
+                                              part.column("label")], names=["vote", "label"])
+
+    some = texts.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, len(ids) // calibrated))) == 0)
+    votes_of = some.select("id", "text", "label").mapInArrow(votes, "vote double, label int").where("vote is not null").toPandas()
+    found.calibrate(votes_of["vote"].to_numpy(float), votes_of["label"].to_numpy(float))
+    known.unpersist()
+    return found
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

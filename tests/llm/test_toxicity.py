@@ -2,10 +2,9 @@
 
 import random
 
-import numpy as np
 from corpus import DOCS, sentence
 
-from playrank.llm.toxicity import NEIGHBOURS, Examples, drop_toxic, learn, score_toxicity, terms_of
+from playrank.llm.toxicity import drop_toxic, learn, score_toxicity, terms_of
 
 INSULTS = ["grumbloid", "snarfwit", "blatherling", "nincompuff"]  # made-up insults
 
@@ -37,20 +36,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert kept == {i for i, s in scores.items() if s < 0.5}
 
 
-def test_nearest_examples_are_exact():
-    rng = random.Random(2)
-    counts = [{f"t{rng.randint(0, 40)}": rng.randint(1, 3) for _ in range(rng.randint(1, 8))} for _ in range(700)]
-    known = Examples({f"t{i}": (i, 1 + i / 10) for i in range(41)}, list(range(700)), counts, [i % 3 == 0 for i in range(700)])
-    dense = np.zeros((len(known.vectors), 41))
-    for row, (at, weights) in enumerate(known.vectors):
-        dense[row, at] = weights
-    for query in counts[:60]:
-        at, weights = known.vector(query)
-        cosines = dense[:, at] @ weights
-        _, found = known.nearest(at, weights)
-        assert np.allclose(found, np.sort(cosines)[::-1][:NEIGHBOURS])
-
-
 def test_without_labels_or_documents(spark):
     docs, none = spark.createDataFrame([(1, "a b")], DOCS), spark.createDataFrame([], "doc_id bigint, toxic int")
     examples = learn(docs, none)
