@@ -103,7 +103,7 @@ class BlockMaxIndex:
             n = self.cuts[at + 1] - self.cuts[at]
             listed = ranges(self.cuts[at], n)
             sums[:] = np.bincount(self.rows[listed], np.repeat(weights, n) * self.weights[listed], len(sums))
-        about = np.full((len(queries), n_blocks, BLOCK), -1.0)
+        about = np.full((len(queries), n_blocks, BLOCK), -1.0, np.float32)
         in_blocks = rare.reshape(about.shape)
         bounds = in_blocks.max(axis=2) + known @ self.peaks
         hidden = None

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 #: Text handled at once by a task, small enough for caches; a longer single text is still handled whole.
 SLICE_BYTES = 1 << 19
 
+#: Bytes from which on a word gets a digest.
+LONG_WORD = 256
+
 _STEP = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_STEP, -1, 1 << 64)
 
@@ -91,10 +95,12 @@ class WordHasher:
     """64-bit hashes of words; equal words get equal hashes in every task and session.
 
     A word's hash is a polynomial over random values of its bytes, read off running sums
-    over the whole buffer, then mixed. ``fold_case`` treats A-Z as a-z.
+    over the whole buffer, then mixed. Very long words could be made to share such a hash, so
+    they get a digest instead. ``fold_case`` treats A-Z as a-z.
     """
 
     def __init__(self, fold_case: bool = False):
+        self.fold_case = fold_case
         self.values = np.random.default_rng(7919).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
         if fold_case:
             self.values[65:91] = self.values[97:123]
@@ -108,12 +114,25 @@ class WordHasher:
                 table[0] = 1
                 setattr(self, name, np.multiply.accumulate(table))
 
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        """Running sums over a buffer, from which :meth:`spans` reads hashes."""
+        self._grow(len(data))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.powers[: len(data)], out=sums[1:])
+        return sums
+
+    def spans(self, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte spans."""
+        sizes = ends - starts
+        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts] + sizes.astype(np.uint64))
+        for k in np.flatnonzero(sizes > LONG_WORD):
+            word = data[starts[k] : ends[k]].tobytes()
+            digest = blake2b(word.lower() if self.fold_case else word, digest_size=8).digest()
+            hashes[k] = int.from_bytes(digest, "little")
+        return hashes
+
     def __call__(self, found: Words) -> np.ndarray:
-        self._grow(len(found.data))
-        sums = np.zeros(len(found.data) + 1, np.uint64)
-        np.cumsum(self.values[found.data] * self.powers[: len(found.data)], out=sums[1:])
-        spans = (sums[found.ends] - sums[found.starts]) * self.inverses[found.starts]
-        return mix(spans + (found.ends - found.starts).astype(np.uint64))
+        return self.spans(found.data, self.sums(found.data), found.starts, found.ends)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -9,20 +9,19 @@ the examples themselves, each scored by the others, turns vote shares into proba
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from hashlib import blake2b
-from itertools import islice
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.llm.block_index import BlockMaxIndex
 from playrank.llm.stored import stored
-from playrank.llm.text import map_texts, slices
+from playrank.llm.text import WordHasher, map_texts, slices, words
 
 #: Labelled examples used at most; those with the smallest hashes of their ids.
 EXAMPLES = 20_000
@@ -34,95 +33,99 @@ EVIDENCE = 14.0
 #: How much more a term weighs for each nat by which its label shares differ from the overall ones,
 #: and the texts with overall shares that are added to those that have it.
 TELLING, PRIOR = 2.0, 2.0
-#: Lengths of word beginnings that may count as terms beside whole words.
+#: Lengths of word beginnings, in bytes, that may count as terms beside whole words.
 STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
-#: Words whose terms a task remembers.
-REMEMBERED = 200_000
-#: Texts compared at once.
-BATCH = 64
-
-WORD = re.compile(r"[^\W\d_]+")
-
-
-def stems_of(word: str) -> list[str]:
-    """Beginnings of a word, marked with ``*``."""
-    return [f"{word[:size]}*" for size in STEMS if len(word) >= size]
-
-
-def forms_of(word: str) -> list[str]:
-    """A word and its stems."""
-    return [word, *stems_of(word)]
-
-
-def terms_of(text: str, known: Callable[[str], Iterable] = forms_of) -> Counter:
-    """Terms of a text with their counts; ``known`` tells which a word has."""
-    out: dict = {}
-    for word, n in Counter(WORD.findall(text.lower())).items():
-        for term in known(word):
-            out[term] = out.get(term, 0) + n
-    return Counter(out)
-
-
-def code(term: str) -> int:
-    """A 64-bit number that stands for a term, so that no index has to hold its text."""
-    return int.from_bytes(blake2b(term.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+#: Texts compared at once, and bytes of texts counted at once.
+BATCH, COUNTED_BYTES = 256, 1 << 22
+
+#: What stands between words: anything but letters and their marks.
+BETWEEN = r"[^\pL\pM]+"
+HASHER = WordHasher()
+
+
+class Terms:
+    """Words and word beginnings of a text column: for each, the row of its text and a 64-bit code."""
+
+    def __init__(self, column: pa.Array):
+        self.found = words(pc.replace_substring_regex(pc.utf8_lower(column.fill_null("")), BETWEEN, " "))
+        self.rows, self.sums = self.found.text_of(), HASHER.sums(self.found.data)
+        self.words = HASHER.spans(self.found.data, self.sums, self.found.starts, self.found.ends).view(np.int64)
+
+    def stems(self, size: int, of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Which words, of all or some, have a beginning of ``size`` bytes, and its codes."""
+        at = np.arange(len(self.rows)) if of is None else of
+        at = at[self.found.ends[at] - self.found.starts[at] >= size]
+        begin = self.found.starts[at]
+        return at, ~HASHER.spans(self.found.data, self.sums, begin, begin + size).view(np.int64)
+
+
+def places(sought: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where each number stands in sorted ``codes``, or -1."""
+    if not len(codes):
+        return np.full(len(sought), -1)
+    at = np.minimum(np.searchsorted(codes, sought), len(codes) - 1)
+    return np.where(codes[at] == sought, at, -1)
+
+
+class Vocabulary:
+    """Sorted codes of all terms, their weights, and which of them are word beginnings, by size."""
+
+    def __init__(self, codes: np.ndarray, scales: np.ndarray, stems: dict[int, np.ndarray]):
+        self.codes, self.scales, self.stems = codes, scales, stems
+
+    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Term numbers and unit-length TF-IDF weights of each text; null counts as empty."""
+        found = Terms(texts)
+        distinct, of = np.unique(found.words, return_inverse=True)
+        rows, terms = [found.rows], [places(distinct, self.codes)[of]]
+        for size, telling in self.stems.items():
+            at, codes = found.stems(size)
+            at = at[has := places(codes, telling) >= 0]
+            rows.append(found.rows[at])
+            terms.append(places(codes[has], self.codes))
+        rows, terms = np.concatenate(rows), np.concatenate(terms)
+        entries, n = np.unique(rows[terms >= 0] * len(self.codes) + terms[terms >= 0], return_counts=True)
+        rows, terms = np.divmod(entries, max(1, len(self.codes)))
+        weights = (1 + np.log(n)) * self.scales[terms]
+        weights /= np.sqrt(np.bincount(rows, weights * weights, len(texts)))[rows]
+        ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return [(terms[a:b], weights[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 class Examples:
-    """Labelled texts in a block-max index, and how their votes become probabilities.
+    """Labelled texts, and how their votes become probabilities.
 
-    ``codes`` are the sorted codes of all terms and ``scales`` their weights. ``rows``, ``terms`` and ``counts`` tell how often
-    each text (by its number in ``ids``) has each term (by its number in ``codes``). ``stems`` are the telling word beginnings.
+    ``terms`` and ``weights`` are the entries of all texts' vectors, one text after the other, and ``sizes`` their numbers. The
+    index is built where texts are scored, once in each process.
     """
 
-    def __init__(self, codes: np.ndarray, scales: np.ndarray, ids: list, labels: np.ndarray, rows: np.ndarray,
-                 terms: np.ndarray, counts: np.ndarray, stems: set[str]):
-        self.stems = stems
-        self.codes, self.scales, self.ids, self.labels = codes, scales, ids, labels
-        weights = ((1 + np.log(counts)) * scales[terms]).astype(np.float32)
-        lengths = np.sqrt(np.bincount(rows, weights.astype(float) ** 2, len(ids)))
-        self.index = BlockMaxIndex(rows, terms, weights / lengths[rows], len(ids), len(codes))
-        blank = labels[lengths == 0]
+    def __init__(self, vocabulary: Vocabulary, ids: list, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self.vocabulary, self.ids, self.labels = vocabulary, ids, labels
+        self.sizes, self.terms, self.weights = sizes, terms, weights
+        blank = labels[sizes == 0]
         self.share = (labels.sum() + 1) / (len(labels) + 2)
         self.blank = float((blank.sum() + self.share) / (len(blank) + 1))
         self.steps = np.zeros(0), np.zeros(0)
-        self.told: dict[str, list[int]] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"told": {}}
-
-    def look_up(self, words: list[str]) -> None:
-        """Remember the indexed terms of some words."""
-        forms = [[word, *(stem for stem in stems_of(word) if stem in self.stems)] for word in words]
-        sought = np.array([code(form) for of in forms for form in of], np.int64)
-        at = np.searchsorted(self.codes, sought)
-        at[at == len(self.codes)] = -1
-        found = iter(np.where(self.codes[at] == sought, at, -1).tolist() if len(self.codes) else [-1] * len(sought))
-        for word, of in zip(words, forms):
-            self.told[word] = [k for k in islice(found, len(of)) if k >= 0]
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights of a text."""
-        words = Counter(WORD.findall((text or "").lower()))
-        if len(self.told) > REMEMBERED:
-            self.told.clear()
-        self.look_up([word for word in words if word not in self.told])
-        found: dict[int, int] = {}
-        for word, n in words.items():
-            for k in self.told[word]:
-                found[k] = found.get(k, 0) + n
-        at, n = np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), float, len(found))
-        order = np.argsort(at)
-        at = at[order]
-        weights = (1 + np.log(n[order])) * self.scales[at]
-        return at, weights / (np.sqrt((weights * weights).sum()) or 1.0)
-
-    def nearest(self, texts: list[str | None], left_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return {k: v for k, v in self.__dict__.items() if k not in ("index", "shared")}
+
+    def share_with(self, spark: SparkSession) -> Broadcast:
+        """Send the examples to the executors, once."""
+        if "shared" not in self.__dict__:
+            self.shared = spark.sparkContext.broadcast(self)
+        return self.shared
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
+        return BlockMaxIndex(rows, self.terms, self.weights, len(self.ids), len(self.vocabulary.codes))
+
+    def nearest(self, texts: pa.Array, left_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers and cosines of the nearest examples of each text, nearest first."""
         for k in range(0, len(texts), BATCH):
-            yield from self.index.nearest([self.vector(text) for text in texts[k : k + BATCH]], NEIGHBOURS,
-                                          left_out and left_out[k : k + BATCH])
+            yield from self.index.nearest(self.vocabulary.vectors(texts.slice(k, BATCH)), NEIGHBOURS, left_out and left_out[k : k + BATCH])
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples, weighted by cosine, with one faint vote for the overall share."""
@@ -142,50 +145,57 @@ class Examples:
 
     def score(self, text: str) -> tuple[float, list]:
         """The probability that a text is toxic, and the ids of its nearest examples."""
-        return self.scores([text])[0]
+        return self.scores(pa.array([text], pa.string()), self.steps)[0]
 
-    def scores(self, texts: list[str | None]) -> list[tuple[float, list]]:
-        """``score`` of each text; null counts as empty."""
-        out = []
+    def scores(self, texts: pa.Array, steps: tuple[np.ndarray, np.ndarray]) -> list[tuple[float, list]]:
+        """``score`` of each text, by the ``steps`` of :meth:`calibrate`; null counts as empty."""
+        out, (votes, chances) = [], steps
         for rows, cosines in self.nearest(texts):
             if not len(rows):
                 out.append((self.blank, []))
                 continue
             vote = self.vote(rows, cosines)
-            votes, chances = self.steps
             calibrated = float(np.interp(vote, votes, chances)) if len(votes) else vote
             out.append(((calibrated + vote) / 2, [self.ids[r] for r in rows]))
         return out
 
 
-def telling_stems(texts: DataFrame, n0: int, n1: int) -> set[str]:
-    """The word beginnings whose label shares can't be off by chance."""
+def count_terms(texts: DataFrame, n0: int, n1: int) -> pa.Table:
+    """``term`` (code), ``n0`` and ``n1`` (texts of each label) of all words, where ``size`` is 0, and of the word beginnings
+    of ``size`` bytes whose label shares can't be off by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: tuple[Counter, Counter] = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                found[label].update(terms_of(text or "", stems_of).keys())
-        names = sorted(found[0] | found[1])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([found[0][t] for t in names], pa.int64()),
-                                          pa.array([found[1][t] for t in names], pa.int64())], names=["term", "n0", "n1"])
+        for part in slices(batches, "text", COUNTED_BYTES):
+            found, toxic = Terms(part.column("text")), part.column("label").to_numpy()
+            for size in (0, *STEMS):
+                at, codes = found.stems(size) if size else (slice(None), found.words)
+                rows, codes = found.rows[at], codes
+                order = np.lexsort((rows, codes))
+                rows, codes = rows[order], codes[order]
+                once = np.ones(len(rows), bool)  # a text counts once for each term
+                once[1:] = (rows[1:] != rows[:-1]) | (codes[1:] != codes[:-1])
+                terms, of = np.unique(codes[once], return_inverse=True)
+                n, of_toxic = np.bincount(of, minlength=len(terms)), np.bincount(of, toxic[rows[once]], len(terms)).astype(int)
+                yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.full(len(terms), size, np.int32)), pa.array((n - of_toxic).astype(np.int32)),
+                                                  pa.array(of_toxic.astype(np.int32))], names=["term", "size", "n0", "n1"])
 
     share = (n1 + 1) / (n0 + n1 + 2)
 
     def surprise(n: str, expected: float) -> Column:  # n times the log of observed over expected share
         return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("n0") + F.col("n1")) / expected)).otherwise(0.0)
 
-    counts = texts.select("text", "label").mapInArrow(count, "term string, n0 bigint, n1 bigint")
-    return {r["term"] for r in counts.groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-            .where(surprise("n0", 1 - share) + surprise("n1", share) >= EVIDENCE).select("term").collect()}
+    counts = texts.select("text", "label").mapInArrow(count, "term bigint, size int, n0 int, n1 int")
+    counts = counts.groupBy("term", "size").agg(F.sum("n0").cast("int").alias("n0"), F.sum("n1").cast("int").alias("n1"))
+    return counts.where((F.col("size") == 0) | (surprise("n0", 1 - share) + surprise("n1", share) >= EVIDENCE)).toArrow()
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "toxic", examples: int = EXAMPLES, calibrated: int = CALIBRATED) -> Examples:
     """Index at most ``examples`` labelled texts. Rows without an id or label are left out.
 
-    The driver receives codes and counts of each text's terms, not their text, except for the telling word beginnings.
+    The driver only passes numbers on: codes of terms, and the texts' vectors.
     """
+    spark = docs.sparkSession
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
               .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(examples))
@@ -193,46 +203,43 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                    .join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "toxicity")  # bounded by ``examples``
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
-    share, stems = (n1 + 1) / (n0 + n1 + 2), telling_stems(texts, n0, n1)
+    share, counts = (n1 + 1) / (n0 + n1 + 2), count_terms(texts, n0, n1)
+    codes, of_label = counts.column("term").to_numpy(), [counts.column(c).to_numpy().astype(float) for c in ("n0", "n1")]
+    having, order = of_label[0] + of_label[1], np.argsort(codes)
+    toxic = (of_label[1] + PRIOR * share) / (having + PRIOR)
+    differs = toxic * np.log(toxic / share) + (1 - toxic) * np.log((1 - toxic) / (1 - share))
+    scales = np.log(1 + (n0 + n1) / having) * (1 + TELLING * differs)
+    sizes = counts.column("size").to_numpy()
+    vocabulary = Vocabulary(codes[order], scales[order], {k: np.sort(codes[sizes == k]) for k in STEMS if (sizes == k).any()})
+    known_terms = spark.sparkContext.broadcast(vocabulary)
 
     def reduce(texts: pa.Array) -> dict:
-        told: dict[str, list[int]] = {}
-
-        def known(word: str) -> list[int]:
-            if word not in told:
-                told[word] = [code(word), *(code(stem) for stem in stems_of(word) if stem in stems)]
-            return told[word]
-
-        found = [terms_of(x or "", known) for x in texts.to_pylist()]
-        return {"terms": [list(k) for k in found], "counts": [list(k.values()) for k in found]}
-
-    numbers = map_texts(texts, ["id", "label"], "text", "terms array<bigint>, counts array<int>", reduce).toArrow().combine_chunks()
-    numbers = numbers.sort_by("id")  # the same index however the rows came in
-    ids, toxic = numbers.column("id").to_pylist(), numbers.column("label").to_numpy().astype(float)
-    listed = numbers.column("terms").combine_chunks()
-    rows = np.repeat(np.arange(len(ids), dtype=np.int32), np.array(listed.value_lengths(), np.int64))
-    codes, terms = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-    counts = numbers.column("counts").combine_chunks().flatten().to_numpy()
-    having = np.bincount(terms, minlength=len(codes))
-    of_toxic = (np.bincount(terms, toxic[rows], len(codes)) + PRIOR * share) / (having + PRIOR)
-    differs = of_toxic * np.log(of_toxic / share) + (1 - of_toxic) * np.log((1 - of_toxic) / (1 - share))
-    found = Examples(codes, np.log(1 + len(ids) / having) * (1 + TELLING * differs), ids, toxic, rows, terms.astype(np.int32), counts, stems)
-    del numbers, listed, rows, terms, counts
-
-    known = texts.sparkSession.sparkContext.broadcast(found)
+        found = known_terms.value.vectors(texts)
+        return {"terms": [at.astype(np.int32).tobytes() for at, _ in found], "weights": [w.astype(np.float32).tobytes() for _, w in found]}
+
+    vectors = map_texts(texts, ["id", "label"], "text", "terms binary, weights binary", reduce).toArrow()
+    ids = vectors.column("id").to_pylist()
+    order = sorted(range(len(ids)), key=ids.__getitem__)  # the same index however the rows came in
+    terms, weights = (vectors.column(c).to_pylist() for c in ("terms", "weights"))
+    toxic = vectors.column("label").to_numpy().astype(float)[order]
+    del vectors
+    found = Examples(vocabulary, [ids[k] for k in order], toxic, np.array([len(terms[k]) // 4 for k in order], np.int64),
+                     np.frombuffer(b"".join(terms[k] for k in order), np.int32), np.frombuffer(b"".join(weights[k] for k in order), np.float32))
+    del terms, weights
+    known_terms.unpersist()
+    known = found.share_with(spark)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = known.value
         places = {of: k for k, of in enumerate(examples.ids)}
         for part in slices(batches, "text"):
-            others = examples.nearest(part.column("text").to_pylist(), [places[of] for of in part.column("id").to_pylist()])
+            others = examples.nearest(part.column("text"), [places[of] for of in part.column("id").to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array([examples.vote(*near) if len(near[0]) else None for near in others], pa.float64()),
                                               part.column("label")], names=["vote", "label"])
 
     some = texts.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, len(ids) // calibrated))) == 0)
-    votes_of = some.select("id", "text", "label").mapInArrow(votes, "vote double, label int").where("vote is not null").toPandas()
-    found.calibrate(votes_of["vote"].to_numpy(float), votes_of["label"].to_numpy(float))
-    known.unpersist()
+    votes_of = some.select("id", "text", "label").mapInArrow(votes, "vote double, label int").where("vote is not null").toArrow()
+    found.calibrate(votes_of.column("vote").to_numpy(), votes_of.column("label").to_numpy().astype(float))
     return found
 
 
@@ -242,11 +249,11 @@ def score_toxicity(docs: DataFrame, examples: Examples, id_column: str = "doc_id
     A text without any word of the examples, such as an empty or null one, gets the share of toxic
     examples among texts without words, and no evidence. Repeated rows get equal scores; a null id is kept.
     """
-    known = docs.sparkSession.sparkContext.broadcast(examples)
+    known, steps = examples.share_with(docs.sparkSession), examples.steps
     kind = "bigint" if not examples.ids or isinstance(examples.ids[0], int) else "string"
 
     def results(texts: pa.Array) -> dict:
-        found = known.value.scores(texts.to_pylist())
+        found = known.value.scores(texts, steps)
         return {"score": [s for s, _ in found], "evidence": [e for _, e in found]}
 
     return map_texts(docs, id_column, text_column, f"score double, evidence array<{kind}>", results)
@@ -254,11 +261,10 @@ def score_toxicity(docs: DataFrame, examples: Examples, id_column: str = "doc_id
 
 def drop_toxic(docs: DataFrame, examples: Examples, limit: float = 0.5, text_column: str = "text") -> DataFrame:
     """Rows of ``docs``, with all their columns, whose toxicity score is below ``limit``."""
-    known = docs.sparkSession.sparkContext.broadcast(examples)
+    known, steps = examples.share_with(docs.sparkSession), examples.steps
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):
-            texts = part.column(text_column).to_pylist()
-            yield part.filter(pa.array([score < limit for score, _ in known.value.scores(texts)], pa.bool_()))
+            yield part.filter(pa.array([score < limit for score, _ in known.value.scores(part.column(text_column), steps)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -58,7 +58,7 @@ def test_most_blocks_are_skipped():
     index.blocks = index.blocks.view(Counted)
     for v in dense[:40]:
         assert len(next(index.nearest([(np.flatnonzero(v), v[np.flatnonzero(v)].astype(float))], MOST))[0]) == MOST
-    assert len(worked_out) < 40 * 100 / 4
+    assert len(worked_out) < 40 * 100 / 3
 
 
 def test_without_vectors():

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from corpus import DOCS, sentence
 
-from playrank.llm.toxicity import drop_toxic, learn, score_toxicity, terms_of
+from playrank.llm.toxicity import STEMS, Terms, drop_toxic, learn, score_toxicity
 
 INSULTS = ["grumbloid", "snarfwit", "blatherling", "nincompuff"]  # made-up insults
 
@@ -41,7 +42,13 @@ def test_without_labels_or_documents(spark):
     examples = learn(docs, none)
     assert score_toxicity(docs, examples).count() == 1
     assert score_toxicity(docs.limit(0), examples).count() == 0
-    assert terms_of("Abcdef abc")["abcd*"] == 1
+
+
+def test_terms():
+    found = Terms(pa.array(["Abcdef-\u201cÉtat\u201d abc", None, "état ABCDE 12"]))
+    assert found.rows.tolist() == [0, 0, 0, 2, 2] and found.words[1] == found.words[3]
+    at, codes = found.stems(STEMS[0])
+    assert at.tolist() == [0, 1, 3, 4] and codes[0] == codes[3] != codes[1] == codes[2]
 
 
 def test_copies_and_rare_insults_find_their_examples(spark):
