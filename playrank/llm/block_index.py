@@ -16,7 +16,7 @@ import numpy as np
 #: Vectors of a block.
 BLOCK = 64
 #: Terms of more than one in COMMON vectors are common.
-COMMON = 30
+COMMON = 10
 #: Vectors around which similar ones are gathered.
 PIVOTS = 64
 #: Blocks that each query works out before it skips any.

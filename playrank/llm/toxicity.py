@@ -37,7 +37,7 @@ TELLING, PRIOR = 2.0, 2.0
 STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 #: Texts compared at once, and bytes of texts counted at once.
-BATCH, COUNTED_BYTES = 256, 1 << 22
+BATCH, COUNTED_BYTES = 128, 1 << 20
 
 #: What stands between words: anything but letters and their marks.
 BETWEEN = r"[^\pL\pM]+"
