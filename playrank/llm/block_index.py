@@ -50,7 +50,8 @@ class BlockMaxIndex:
         order = np.flatnonzero(often)[np.argsort(rows[often], kind="stable")]
         self.starts = np.searchsorted(rows[order], np.arange(size + 1))
         self.words, self.shares = self.common[terms[order]], weights[order].astype(np.float32)
-        order = np.flatnonzero(~often)[np.argsort(terms[~often], kind="stable")]
+        rows, terms, weights = rows[~often], terms[~often], weights[~often]
+        order = np.argsort(terms, kind="stable")
         self.rows, self.weights = rows[order], weights[order].astype(np.float32)
         self.cuts = np.concatenate([[0], np.cumsum(np.where(self.common < 0, found, 0))])
 

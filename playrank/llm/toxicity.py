@@ -10,7 +10,6 @@ the examples themselves, each scored by the others, turns vote shares into proba
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -94,22 +93,22 @@ class Vocabulary:
 
 
 class Examples:
-    """Labelled texts, and how their votes become probabilities.
+    """Labelled texts in a block-max index, and how their votes become probabilities.
 
-    ``terms`` and ``weights`` are the entries of all texts' vectors, one text after the other, and ``sizes`` their numbers. The
-    index is built where texts are scored, once in each process.
+    ``terms`` and ``weights`` are the entries of all texts' vectors, one text after the other, and ``sizes`` their numbers.
     """
 
     def __init__(self, vocabulary: Vocabulary, ids: list, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
         self.vocabulary, self.ids, self.labels = vocabulary, ids, labels
-        self.sizes, self.terms, self.weights = sizes, terms, weights
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        self.index = BlockMaxIndex(rows, terms, weights, len(ids), len(vocabulary.codes))
         blank = labels[sizes == 0]
         self.share = (labels.sum() + 1) / (len(labels) + 2)
         self.blank = float((blank.sum() + self.share) / (len(blank) + 1))
         self.steps = np.zeros(0), np.zeros(0)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("index", "shared")}
+        return {k: v for k, v in self.__dict__.items() if k != "shared"}
 
     def share_with(self, spark: SparkSession) -> Broadcast:
         """Send the examples to the executors, once."""
@@ -117,11 +116,6 @@ class Examples:
             self.shared = spark.sparkContext.broadcast(self)
         return self.shared
 
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
-        return BlockMaxIndex(rows, self.terms, self.weights, len(self.ids), len(self.vocabulary.codes))
-
     def nearest(self, texts: pa.Array, left_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers and cosines of the nearest examples of each text, nearest first."""
         for k in range(0, len(texts), BATCH):

@@ -42,7 +42,8 @@ def test_same_as_all_cosines(monkeypatch, common):
             assert found.tolist() == best and np.allclose(cosines, want[best])
 
 
-def test_most_blocks_are_skipped():
+def test_most_blocks_are_skipped(monkeypatch):
+    monkeypatch.setattr(block_index, "COMMON", 30)
     rng = np.random.default_rng(1)
     dense = np.zeros((6400, 400), np.float32)  # vectors of 5 kinds, each with terms of its own
     for row in dense:
