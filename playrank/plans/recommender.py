@@ -30,16 +30,18 @@ from playrank.operators.ratings import (
 from playrank.operators.tuning import DEFAULT_GRID, cross_validate, grid_search
 from playrank.session import run_folder
 from playrank.sources import text
+from playrank.sources.ratings_log import RATINGS_SCHEMA, append_ratings, compact_ratings, read_ratings
 from playrank.sources.store import VersionedStore
 from playrank.sources.tables import read_table, read_text_lines
 
-RATINGS_SCHEMA = "user int, item int, rating double"
 FACTORS_SCHEMA = "id int, features array<float>"
 # Plays recorded after this instant are new relative to the historical export.
 CUTOFF = dt.datetime(2018, 1, 16, tzinfo=dt.timezone.utc)
 SEED = 42
 # Refreshes after which the ids of all folded plays are written together.
 COMPACTED = 50
+# Deltas that readers of a snapshot sum up before the nightly run folds them into it.
+READ_DELTAS = 20
 
 
 # ----------------------------------------------------------------------------- inputs
@@ -149,7 +151,7 @@ def build_training_set_into(spark: SparkSession, data_dir: str, root: str) -> in
 
 
 def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    return VersionedStore(spark, f"{root}/snapshots").read(RATINGS_SCHEMA, version)
+    return read_ratings(VersionedStore(spark, f"{root}/snapshots"), version)
 
 
 def folded_events(store: VersionedStore) -> DataFrame | None:
@@ -170,7 +172,7 @@ def folded_events(store: VersionedStore) -> DataFrame | None:
 
 def refresh_into(spark: SparkSession, events_df: DataFrame, aliases_df: DataFrame, root: str,
                  cutoff: dt.datetime = CUTOFF, batch_id: int | None = None) -> int | None:
-    """Fold plays that no version holds yet into the latest snapshot and publish a new version.
+    """Add plays that no version holds yet to the latest snapshot, as a new version of which only these are written.
 
     Batch runs and stream micro-batches both come here. A play is known by its event id, whatever the
     order in which rows arrive or are split into runs, so a repeated or replayed row changes
@@ -190,17 +192,15 @@ def refresh_into(spark: SparkSession, events_df: DataFrame, aliases_df: DataFram
     count, high = new.agg(F.count(F.lit(1)), F.max("event_id")).first()
     if not count:
         return None
-    merged = merge_ratings(store.read(RATINGS_SCHEMA), resolve_aliases(new, aliases_df).select("user", "item", "rating"))
     compact = known is not None and (latest["version"] + 1) % COMPACTED == 0
     ids = new.select("event_id").union(known) if compact else new.select("event_id")
 
-    def write(path: str) -> None:
-        merged.write.mode("errorifexists").parquet(path)
+    def write_ids(path: str) -> None:
         ids.repartitionByRange("event_id").sortWithinPartitions("event_id").write.mode("errorifexists").parquet(path + "_events")
 
-    return store.publish_with(write, high_water=max(high, latest["high_water"] or high), batch_id=batch_id,
-                              info={"source": "refresh", "cutoff": cutoff.isoformat(),
-                                    "events": "all" if compact or known is None else "new"})
+    return append_ratings(store, resolve_aliases(new, aliases_df).select("user", "item", "rating"), write_ids,
+                          info={"source": "refresh", "cutoff": cutoff.isoformat(), "events": "all" if compact or known is None else "new"},
+                          high_water=max(high, latest["high_water"] or high), batch_id=batch_id)
 
 
 def retrain_into(spark: SparkSession, root: str, grid=DEFAULT_GRID, final_iterations: int = 5,
@@ -405,6 +405,7 @@ def nightly_recommendation_run(spark: SparkSession, data_dir: str, root: str | N
     if VersionedStore(spark, f"{root}/snapshots").latest() is None:
         build_training_set_into(spark, data_dir, root)
     refresh_into(spark, events(spark, data_dir), aliases(spark, data_dir), root)
+    compact_ratings(VersionedStore(spark, f"{root}/snapshots"), least_deltas=READ_DELTAS)
     retrain_into(spark, root, grid=grid)
     return _named_recommendations(spark, data_dir, root, exclude_played=False)
 
