@@ -17,6 +17,7 @@ from playrank.operators.ordering import (
     bounded_broadcast,
     previous_values,
     row_chunks,
+    running_last,
     running_sums,
 )
 
@@ -287,6 +288,50 @@ def station_level_changes(events: DataFrame, devices: DataFrame, stations: DataF
         F.col("cum_d_total").cast("bigint").alias("total"))
 
 
+def station_availability(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per station and UTC month: seconds in which its devices were observed, and their shares in fault and offline.
+
+    A device is observed from its first to its last event, in the status of its latest one. ``history`` tells where it was
+    (``device_code, period, station_id, valid_from, valid_to``). Events and moves form one timeline per device, so that
+    each piece of time is found by one sort, however often a device reports or moves.
+    """
+    events = events.select("device", "msg_id", "event_time", "status").checkpoint(eager=True)
+    seen = events.groupBy("device").agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
+    moves = history.withColumnRenamed("device_code", "device").join(seen, "device").select(
+        "device", "_first", "_last", F.explode(F.array(
+            F.struct(F.coalesce("valid_from", "_first").alias("at"), (F.col("period") * 2).alias("seq"), F.struct("station_id").alias("place")),
+            F.struct(F.col("valid_to").alias("at"), (F.col("period") * 2 + 1).alias("seq"),
+                     F.struct(F.lit(None).cast("string").alias("station_id")).alias("place")),
+        )).alias("_m"))
+    moves = moves.where(F.col("_m.at") < F.col("_last")).select(
+        "device", F.greatest("_first", "_m.at").alias("at"), F.lit(0).alias("kind"), F.col("_m.seq").cast("bigint").alias("seq"),
+        F.lit(None).cast("int").alias("status"), F.col("_m.place").alias("place"))
+    timeline = moves.unionByName(events.select(
+        "device", F.col("event_time").alias("at"), F.lit(1).alias("kind"), F.col("msg_id").alias("seq"), "status",
+        F.lit(None).cast("struct<station_id: string>").alias("place")))
+    order = ["at", "kind", "seq"]
+    d, chunk = row_chunks(timeline, ["device"], "at", CHUNK_ROWS)
+    d = running_last(d, ["device"], order, chunk, ["status", "place"])
+    d = previous_values(d, ["device"], order, chunk, ["at", "last_status", "last_place"])
+    begin, end = F.unix_micros("prev_at"), F.unix_micros("at")
+    d = d.where((end > begin) & F.col("prev_last_place.station_id").isNotNull() & F.col("prev_last_status").isNotNull())
+
+    months = F.months_between(F.trunc(utc_date("at"), "MM"), F.trunc(utc_date("prev_at"), "MM")).cast("int")
+    d = d.select(F.col("prev_last_place.station_id").alias("station_id"), F.col("prev_last_status").alias("status"), begin.alias("_from"),
+                 end.alias("_to"), F.trunc(utc_date("prev_at"), "MM").alias("_month"), F.explode(F.sequence(F.lit(0), months)).alias("_k"))
+    month = F.add_months("_month", F.col("_k"))
+    within = (F.least("_to", F.unix_date(F.add_months("_month", F.col("_k") + 1)) * F.lit(DAY_MICROS))
+              - F.greatest("_from", F.unix_date(month) * F.lit(DAY_MICROS)))
+    d = d.select("station_id", "status", F.date_format(month, "yyyy-MM").alias("month"), within.alias("_micros")).where("_micros > 0")
+    total = F.sum("_micros")
+
+    def share(status: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("_micros"))), F.lit(0)) / total
+
+    return d.groupBy("station_id", "month").agg((total / 1_000_000).alias("observed_seconds"), share(FAULT).alias("fault_rate"),
+                                                share(OFFLINE).alias("offline_rate"))
+
+
 def iso_utc_text(ts: Column) -> Column:
     """ISO-8601 text of an instant in UTC with microseconds, e.g. 2018-01-02T03:04:05.000000Z."""
     micros = F.unix_micros(ts)

@@ -136,6 +136,34 @@ def running_sums(
     return d.drop(*drop)
 
 
+def running_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    chunk: Column | None,
+    values: Sequence[str],
+    prefix: str = "last_",
+) -> DataFrame:
+    """Add ``prefix + v``: the last non-null ``v`` of the key up to and including this row, by ``order``.
+
+    A value that may itself be null can be wrapped in a struct. Without a ``chunk``, each key is sorted as a whole.
+    """
+    keys, values, order_cols = list(keys), list(values), _cols(order)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({prefix + v: F.last(v, ignorenulls=True).over(w) for v in values})
+    d = df.withColumn(_CHUNK, chunk)
+    w_in = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({"_in_" + v: F.last(v, ignorenulls=True).over(w_in) for v in values})
+    ends = d.groupBy(*keys, _CHUNK).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order_cols))).alias("_end_" + v) for v in values])
+    w_chunks = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, _CHUNK, *[F.last("_end_" + v, ignorenulls=True).over(w_chunks).alias("_carry_" + v) for v in values])
+    d = d.join(carry, [*keys, _CHUNK])
+    d = d.withColumns({prefix + v: F.coalesce("_in_" + v, "_carry_" + v) for v in values})
+    return d.drop(_CHUNK, *[p + v for v in values for p in ("_in_", "_carry_")])
+
+
 def number_chunk(value: str | Column, width: int | float) -> Column:
     """Chunk id of a number: ``floor(value / width)``; nulls fall in their own chunk."""
     col = F.col(value) if isinstance(value, str) else value

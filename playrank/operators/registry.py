@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.operators.ordering import previous_values, row_chunks, running_last, running_sums
+
+# Changes of one key that are sorted together; keys with more are cut into chunks.
+CHUNK_ROWS = 1_000_000
+
 
 def _present(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
@@ -100,3 +105,40 @@ def patch_rows(base: DataFrame, changes: DataFrame, entity: str, key: str, field
             out.append(F.col(c))
     out.append(F.col("_patch").isNotNull().alias("patched"))
     return d.select(*out)
+
+
+def field_history(base: DataFrame, changes: DataFrame, entity: str, key: str, field: str) -> DataFrame:
+    """When each key had which value of ``field``: ``key, period, field, valid_from, valid_to``.
+
+    ``base`` is the registry before all ``changes``, which follow the rules of :func:`apply_changes`. A row is a
+    longest unbroken stretch with one non-null value. It begins at ``valid_from`` (null if the value held
+    before the key's first change) and ends just before ``valid_to`` (null if it still holds). Of several changes at one
+    instant only the final state counts.
+    """
+    log = change_log(changes, entity, [field])
+    value, reset = F.col("_p")[field], F.col("op") != "edit"
+    # A reset sets the value, null or not; an edit only a value that is there.
+    log = log.select("key", "changed_at", "change_id", F.when(reset, F.col("op")).alias("_op"),
+                     F.when(reset | _present(value), F.struct(value.alias("v"))).alias("_set"))
+    known = base.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
+        F.lit("add").alias("_op"), F.struct(F.col(field).alias("v")).alias("_set"))
+    order = ["changed_at", "change_id"]
+    d, chunk = row_chunks(log.union(known).checkpoint(eager=True), ["key"], "changed_at", CHUNK_ROWS)
+    d = running_last(d, ["key"], order, chunk, ["_op", "_set"])
+    part = [] if chunk is None else ["_part"]
+    held = F.struct(F.when(F.col("last__op") == "add", F.col("last__set.v")).alias("v"))
+    d = d.groupBy("key", "changed_at", *part).agg(F.max_by(held, F.coalesce("change_id", F.lit(-1))).alias("_held"))
+    d = d.select("key", "changed_at", *part, F.col("_held.v").alias("value"))
+
+    d = previous_values(d, ["key"], ["changed_at"], chunk, ["value"])
+    d = d.where(~F.col("prev_exists") | ~F.col("value").eqNullSafe(F.col("prev_value"))).select("key", "changed_at", *part, "value")
+    # Each change ends the stretch before it; the last stretch of a key is still open.
+    ended = previous_values(d, ["key"], ["changed_at"], chunk, ["value", "changed_at"]).where("prev_exists").select(
+        "key", *part, F.col("prev_value").alias("value"), F.col("prev_changed_at").alias("valid_from"), F.col("changed_at").alias("valid_to"))
+    last = d.groupBy("key").agg(F.max_by(F.struct(*part, "value", "changed_at"), F.struct("changed_at")).alias("_l")).select(
+        "key", *[F.col("_l")[p].alias(p) for p in part], "_l.value", F.col("_l.changed_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    stretches = ended.union(last).where("value is not null").withColumn("one", F.lit(1))
+    numbered = running_sums(stretches, ["key"], ["valid_from"], chunk, ["one"])
+    return numbered.select(F.col("key").alias(key), F.col("cum_one").cast("int").alias("period"), F.col("value").alias(field),
+                           "valid_from", "valid_to")

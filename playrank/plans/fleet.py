@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.operators import fleet as fl
-from playrank.operators.registry import apply_changes, patch_rows
+from playrank.operators.registry import apply_changes, field_history, patch_rows
 from playrank.session import run_folder
 from playrank.sources.store import VersionedStore
 from playrank.sources.tables import read_table
@@ -174,3 +174,14 @@ def patch_device_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = read_table(spark, data_dir, "devices").select("device_code", "name", "station_id", "cap")
     changes = read_table(spark, data_dir, "registry_changes")
     return patch_rows(devices, changes, "pile", "device_code", DEVICE_FIELDS, {"cap": "double"})
+
+
+def device_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station each device belonged to, and when, through all registry changes."""
+    return field_history(read_table(spark, data_dir, "devices"), read_table(spark, data_dir, "registry_changes"), "pile", "device_code",
+                         "station_id")
+
+
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly observed device time per station and its shares in fault and offline, following devices that move."""
+    return fl.station_availability(status_events(spark, data_dir), device_station_history(spark, data_dir))
