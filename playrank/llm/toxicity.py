@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from playrank.llm.block_index import BlockMaxIndex
 from playrank.llm.stored import stored
@@ -36,7 +37,7 @@ TELLING, PRIOR = 2.0, 2.0
 STEMS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
 #: Texts compared at once, and bytes of texts counted at once.
-BATCH, COUNTED_BYTES = 128, 1 << 20
+BATCH, COUNTED_BYTES = 64, 1 << 20
 
 #: What stands between words: anything but letters and their marks.
 BETWEEN = r"[^\pL\pM]+"
@@ -93,18 +94,12 @@ class Vocabulary:
 
 
 class Examples:
-    """Labelled texts in a block-max index, and how their votes become probabilities.
+    """Labelled texts in a block-max index, and how their votes become probabilities. ``blank`` tells which texts have no term."""
 
-    ``terms`` and ``weights`` are the entries of all texts' vectors, one text after the other, and ``sizes`` their numbers.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, ids: list, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        self.vocabulary, self.ids, self.labels = vocabulary, ids, labels
-        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        self.index = BlockMaxIndex(rows, terms, weights, len(ids), len(vocabulary.codes))
-        blank = labels[sizes == 0]
+    def __init__(self, vocabulary: Vocabulary, ids: list, labels: np.ndarray, blank: np.ndarray, index: BlockMaxIndex):
+        self.vocabulary, self.ids, self.labels, self.index = vocabulary, ids, labels, index
         self.share = (labels.sum() + 1) / (len(labels) + 2)
-        self.blank = float((blank.sum() + self.share) / (len(blank) + 1))
+        self.blank = float((labels[blank].sum() + self.share) / (blank.sum() + 1))
         self.steps = np.zeros(0), np.zeros(0)
 
     def __getstate__(self) -> dict:
@@ -211,15 +206,28 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         found = known_terms.value.vectors(texts)
         return {"terms": [at.astype(np.int32).tobytes() for at, _ in found], "weights": [w.astype(np.float32).tobytes() for _, w in found]}
 
-    vectors = map_texts(texts, ["id", "label"], "text", "terms binary, weights binary", reduce).toArrow()
-    ids = vectors.column("id").to_pylist()
-    order = sorted(range(len(ids)), key=ids.__getitem__)  # the same index however the rows came in
-    terms, weights = (vectors.column(c).to_pylist() for c in ("terms", "weights"))
-    toxic = vectors.column("label").to_numpy().astype(float)[order]
-    del vectors
-    found = Examples(vocabulary, [ids[k] for k in order], toxic, np.array([len(terms[k]) // 4 for k in order], np.int64),
-                     np.frombuffer(b"".join(terms[k] for k in order), np.int32), np.frombuffer(b"".join(weights[k] for k in order), np.float32))
-    del terms, weights
+    vectors = stored(map_texts(texts, ["id", "label"], "text", "terms binary, weights binary", reduce), "toxicity")
+    n_terms, schema = len(codes), to_arrow_schema(vectors.schema)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.Table.from_batches(batches, schema=schema).sort_by("id")  # the same index however rows come in
+        sizes = pc.binary_length(entries.column("terms")).to_numpy() // 4
+        terms, weights = (np.frombuffer(b"".join(entries.column(c).to_pylist()), kind) for c, kind in (("terms", np.int32), ("weights", np.float32)))
+        del entries
+        index = BlockMaxIndex(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), terms, weights, len(sizes), n_terms)
+        for name, array in index.__getstate__().items():
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([array.dtype.str]), pa.array([array.tobytes()], pa.binary())],
+                                             names=["name", "kind", "data"])
+
+    # one task builds the index of all examples, of which there is a bounded number
+    arrays = vectors.coalesce(1).mapInArrow(build, "name string, kind string, data binary").toArrow()
+    index = BlockMaxIndex(*np.zeros((3, 0), np.int32), 0, n_terms)  # stays so without examples
+    for name, kind, data in zip(*(arrays.column(c) for c in arrays.column_names)):
+        setattr(index, name.as_py(), np.frombuffer(data.as_buffer(), kind.as_py()))
+    listed = vectors.select("id", "label", F.length("terms").alias("size")).toArrow().sort_by("id")
+    found = Examples(vocabulary, listed.column("id").to_pylist(), listed.column("label").to_numpy().astype(float),
+                     listed.column("size").to_numpy() == 0, index)
+    del arrays, index
     known_terms.unpersist()
     known = found.share_with(spark)
 
@@ -231,7 +239,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([pa.array([examples.vote(*near) if len(near[0]) else None for near in others], pa.float64()),
                                               part.column("label")], names=["vote", "label"])
 
-    some = texts.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, len(ids) // calibrated))) == 0)
+    some = texts.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, len(found.ids) // calibrated))) == 0)
     votes_of = some.select("id", "text", "label").mapInArrow(votes, "vote double, label int").where("vote is not null").toArrow()
     found.calibrate(votes_of.column("vote").to_numpy(), votes_of.column("label").to_numpy().astype(float))
     return found
