@@ -65,11 +65,12 @@ class RepeatedCells:
     def unpack(self) -> list[np.ndarray]:
         """Bitmaps by row, unpacked once in each Python worker."""
         if not self.maps:
-            empty = bytes((1 << self.bits) // RANGES // 8)
-            for row in range(ROWS):
-                parts = (self.ranges.get(row * RANGES + k) for k in range(RANGES))
-                self.maps.append(np.frombuffer(b"".join(zlib.decompress(p) if p else empty for p in parts), np.uint8))
-            self.ranges = {}
+            size = (1 << self.bits) // RANGES // 8
+            self.maps = [np.zeros(RANGES * size, np.uint8) for _ in range(ROWS)]
+            while self.ranges:  # each part is freed as soon as it is unpacked
+                key, packed = self.ranges.popitem()
+                row, k = divmod(key, RANGES)
+                self.maps[row][k * size : (k + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
         return self.maps
 
     def __call__(self, hashes: list[np.ndarray]) -> np.ndarray:

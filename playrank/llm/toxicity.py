@@ -41,23 +41,23 @@ BATCH, COUNTED_BYTES = 64, 1 << 20
 
 #: What stands between words: anything but letters and their marks.
 BETWEEN = r"[^\pL\pM]+"
-HASHER = WordHasher()
 
 
 class Terms:
     """Words and word beginnings of a text column: for each, the row of its text and a 64-bit code."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, hasher: WordHasher):
+        self.hasher = hasher
         self.found = words(pc.replace_substring_regex(pc.utf8_lower(column.fill_null("")), BETWEEN, " "))
-        self.rows, self.sums = self.found.text_of(), HASHER.sums(self.found.data)
-        self.words = HASHER.spans(self.found.data, self.sums, self.found.starts, self.found.ends).view(np.int64)
+        self.rows, self.sums = self.found.text_of(), hasher.sums(self.found.data)
+        self.words = hasher.spans(self.found.data, self.sums, self.found.starts, self.found.ends).view(np.int64)
 
     def stems(self, size: int, of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Which words, of all or some, have a beginning of ``size`` bytes, and its codes."""
         at = np.arange(len(self.rows)) if of is None else of
         at = at[self.found.ends[at] - self.found.starts[at] >= size]
         begin = self.found.starts[at]
-        return at, ~HASHER.spans(self.found.data, self.sums, begin, begin + size).view(np.int64)
+        return at, ~self.hasher.spans(self.found.data, self.sums, begin, begin + size).view(np.int64)
 
 
 def places(sought: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -72,11 +72,11 @@ class Vocabulary:
     """Sorted codes of all terms, their weights, and which of them are word beginnings, by size."""
 
     def __init__(self, codes: np.ndarray, scales: np.ndarray, stems: dict[int, np.ndarray]):
-        self.codes, self.scales, self.stems = codes, scales, stems
+        self.codes, self.scales, self.stems, self.hasher = codes, scales, stems, WordHasher()
 
     def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Term numbers and unit-length TF-IDF weights of each text; null counts as empty."""
-        found = Terms(texts)
+        found = Terms(texts, self.hasher)
         distinct, of = np.unique(found.words, return_inverse=True)
         rows, terms = [found.rows], [places(distinct, self.codes)[of]]
         for size, telling in self.stems.items():
@@ -154,11 +154,12 @@ def count_terms(texts: DataFrame, n0: int, n1: int) -> pa.Table:
     of ``size`` bytes whose label shares can't be off by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for part in slices(batches, "text", COUNTED_BYTES):
-            found, toxic = Terms(part.column("text")), part.column("label").to_numpy()
+            found, toxic = Terms(part.column("text"), hasher), part.column("label").to_numpy()
             for size in (0, *STEMS):
                 at, codes = found.stems(size) if size else (slice(None), found.words)
-                rows, codes = found.rows[at], codes
+                rows = found.rows[at]
                 order = np.lexsort((rows, codes))
                 rows, codes = rows[order], codes[order]
                 once = np.ones(len(rows), bool)  # a text counts once for each term

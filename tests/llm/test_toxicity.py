@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 from corpus import DOCS, sentence
 
+from playrank.llm.text import WordHasher
 from playrank.llm.toxicity import STEMS, Terms, drop_toxic, learn, score_toxicity
 
 INSULTS = ["grumbloid", "snarfwit", "blatherling", "nincompuff"]  # made-up insults
@@ -45,7 +46,7 @@ def test_without_labels_or_documents(spark):
 
 
 def test_terms():
-    found = Terms(pa.array(["Abcdef-\u201cÉtat\u201d abc", None, "état ABCDE 12"]))
+    found = Terms(pa.array(["Abcdef-\u201cÉtat\u201d abc", None, "état ABCDE 12"]), WordHasher())
     assert found.rows.tolist() == [0, 0, 0, 2, 2] and found.words[1] == found.words[3]
     at, codes = found.stems(STEMS[0])
     assert at.tolist() == [0, 1, 3, 4] and codes[0] == codes[3] != codes[1] == codes[2]
