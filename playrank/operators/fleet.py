@@ -72,7 +72,9 @@ def status_messages(messages: DataFrame, once: bool = True) -> DataFrame:
     Redelivered copies are dropped after decoding, when rows are narrow: only undecodable
     ones keep their payload. Where copies do no harm, ``once=False`` saves that shuffle.
     """
-    d = messages.where(F.col("channel") == STATUS_CHANNEL).withColumn("_j", parse_json("payload", STATUS_JSON))
+    # Filters on the fields aren't pushed below the explode, where they would parse each payload again.
+    d = messages.where(F.col("channel") == STATUS_CHANNEL).select(
+        "*", F.explode_outer(F.array(parse_json("payload", STATUS_JSON))).alias("_j"))
     device = F.when(F.schema_of_variant(F.col("_j.pileCode")) == "STRING",
                     F.try_variant_get(F.col("_j.pileCode"), "$", "string"))
     code_map = F.create_map(*[x for k, v in STATUS_CODES.items() for x in (F.lit(k), F.lit(v))])
