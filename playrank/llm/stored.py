@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playrank.llm.memory import release
 from playrank.session import run_folder
 
 
@@ -35,6 +36,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, run_folder(df.sparkSession, name)
     with short_lived_shuffles(spark):
         df.write.parquet(path)
+    release()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playrank.llm.memory import release
+
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 #: Everything in ASCII but digits and letters.
@@ -32,7 +34,11 @@ _INVERSE = pow(_STEP, -1, 1 << 64)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most ``limit`` bytes, or one row, in each."""
+    """Cut batches so that ``column`` holds at most ``limit`` bytes, or one row, in each.
+
+    Before the first and after the last one, the task's process gives up memory that it no longer uses.
+    """
+    release()
     for batch in batches:
         _, offsets = value_buffer(batch.column(column))
         at, n = 0, batch.num_rows
@@ -41,6 +47,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             to = min(n, max(to, at + 1))
             yield batch.slice(at, to - at)
             at = to
+        del batch, offsets
+    release()
 
 
 def value_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
