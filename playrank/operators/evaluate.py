@@ -137,3 +137,20 @@ def popularity_baseline_auc(split: DataFrame, universe: DataFrame) -> DataFrame:
     return per.where(F.col("negatives") > 0).select(
         "user", "positives", "negatives",
         (F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+
+
+def popular_picks(history: DataFrame, asked: DataFrame, n: int = 5) -> DataFrame:
+    """``user, item, popular`` for the pairs of ``asked`` that are among the user's ``n`` popular picks.
+
+    Picks are the items with the highest rating summed over all users, ties by smaller id, without those that
+    the user has in ``history``. An item's place in a user's list is its place in the one global
+    ranking less the user's own items before it, so no list is ever built.
+    """
+    totals = history.groupBy("item").agg(F.sum("rating").alias("_total"))
+    chunk = F.floor(-8 * F.log2(F.greatest("_total", F.lit(1.0))))
+    places = positions(totals, [], [F.col("_total").desc(), "item"], chunk, out="_place").select("item", "_place")
+    own = history.select("user", "item").join(asked.select("user").distinct(), "user", "left_semi")
+    both = own.withColumn("_own", F.lit(1)).unionByName(asked.select("user", "item", F.lit(0).alias("_own"))).join(places, "item")
+    before = F.sum("_own").over(Window.partitionBy("user").orderBy("_place"))
+    return both.withColumn("_before", before).where((F.col("_own") == 0) & (F.col("_place") - F.col("_before") < n)).select(
+        "user", "item", F.lit(True).alias("popular"))

@@ -1,9 +1,9 @@
 """Hierarchies held as parent links: forests, ancestor closure and nested JSON export.
 
-Spark has no recursive row type, so trees are edge tables plus arrays. Walks are
-breadth-first: each step is one join of the current frontier with the parent links,
-checkpointed to keep the plan short. The number of steps is the tree depth; the data
-never passes through the driver.
+Spark has no recursive row type, so trees are edge tables plus arrays. Walks towards the
+root double in length with each join, so their number of steps is the logarithm of the
+depth; JSON documents are put together level by level. Each step is checkpointed to keep
+the plan short.
 """
 
 from __future__ import annotations
@@ -34,29 +34,33 @@ def ordered_children(nodes: DataFrame) -> DataFrame:
     return grouped.select(F.col("parent").alias("id"), F.transform("_c", lambda s: s["id"]).alias("children"))
 
 
-def build_forest(nodes: DataFrame) -> DataFrame:
-    """Every node reachable from a root: ``id, root, depth, path, children``.
+def walks(nodes: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """``id, walk, looped``: each node and its ancestors from the node upwards, each once.
 
-    Nodes reachable only through a cycle never join a frontier and are absent.
+    Every step joins the walks with themselves and so doubles their length: a chain of 5,000 nodes takes 13
+    steps. A walk has ended when it reaches a root or meets a node again (``looped``). With
+    ``max_depth``, walks may stop once they are that many steps long.
     """
-    links = parent_links(nodes).checkpoint(eager=True)
-    frontier = roots(nodes).select("id", F.col("id").alias("root"), F.lit(0).alias("depth"),
-                                   F.array("id").alias("path")).checkpoint(eager=True)
-    levels = [frontier]
-    while True:
-        nxt = links.join(frontier.select(F.col("id").alias("parent"), "root", "depth", "path"), "parent").select(
-            "id", "root", (F.col("depth") + 1).alias("depth"), F.concat("path", F.array("id")).alias("path"))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
-    kids = ordered_children(nodes)
-    return reached.join(kids, "id", "left").select(
-        "id", "root", F.col("depth").cast("int"), "path",
+    found = nodes.select("id").join(parent_links(nodes), "id", "left").select(
+        "id", F.array("id").alias("walk"), F.col("parent").alias("_next"), F.lit(False).alias("looped")).checkpoint(eager=True)
+    length = 1
+    while (max_depth is None or length <= max_depth) and not found.where("_next is not null").isEmpty():
+        above = found.select(F.col("id").alias("_next"), F.col("walk").alias("_walk"), F.col("_next").alias("_after"),
+                             F.col("looped").alias("_looped"))
+        longer = found.where("_next is not null").drop("looped").join(above, "_next").withColumn(
+            "_all", F.array_distinct(F.concat("walk", "_walk")))
+        looped = F.col("_looped") | (F.size("_all") < F.size("walk") + F.size("_walk"))
+        longer = longer.select("id", F.col("_all").alias("walk"), F.when(~looped, F.col("_after")).alias("_next"), looped.alias("looped"))
+        found = found.where("_next is null").unionByName(longer).checkpoint(eager=True)
+        length *= 2
+    return found.select("id", "walk", "looped")
+
+
+def build_forest(nodes: DataFrame) -> DataFrame:
+    """Every node reachable from a root: ``id, root, depth, path, children``; nodes above which is a cycle are absent."""
+    reached = walks(nodes).where("not looped")
+    return reached.join(ordered_children(nodes), "id", "left").select(
+        "id", F.element_at("walk", -1).alias("root"), (F.size("walk") - 1).alias("depth"), F.reverse("walk").alias("path"),
         F.coalesce("children", F.array().cast("array<string>")).alias("children"))
 
 
@@ -66,24 +70,8 @@ def ancestors(nodes: DataFrame, max_depth: int | None = None) -> DataFrame:
     A walk stops at a missing parent, at ``max_depth`` steps if given, or when the next node is
     already on its path, so nodes in a cycle list each member of the cycle once.
     """
-    links = parent_links(nodes).checkpoint(eager=True)
-    frontier = nodes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("distance"),
-                            F.array("id").alias("path")).checkpoint(eager=True)
-    parts = [frontier]
-    while max_depth is None or len(parts) <= max_depth:
-        step = frontier.join(links.select(F.col("id").alias("ancestor"), F.col("parent").alias("_next")), "ancestor")
-        step = step.where(~F.array_contains("path", F.col("_next"))).select(
-            "id", F.col("_next").alias("ancestor"), (F.col("distance") + 1).alias("distance"),
-            F.concat("path", F.array("_next")).alias("path"))
-        step = step.checkpoint(eager=True)
-        if step.isEmpty():
-            break
-        parts.append(step)
-        frontier = step
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("id", "ancestor", F.col("distance").cast("int"))
+    out = walks(nodes, max_depth).select("id", F.posexplode("walk").alias("distance", "ancestor"))
+    return out.where(F.lit(max_depth is None) | (F.col("distance") <= F.lit(max_depth))).select("id", "ancestor", "distance")
 
 
 def tree_documents(nodes: DataFrame, forest: DataFrame) -> DataFrame:

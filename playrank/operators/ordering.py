@@ -164,6 +164,20 @@ def running_last(
     return d.drop(_CHUNK, *[p + v for v in values for p in ("_in_", "_carry_")])
 
 
+def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:
+    """Add ``prior_max``: the largest ``value`` over all rows of the key that come earlier by ``order``.
+
+    Rows are ordered inside chunks; each chunk's maximum is carried to later ones through a table
+    with one row per chunk. ``value`` may be a struct, which compares field by field.
+    """
+    d = df.withColumn(_CHUNK, chunk)
+    before = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(value).over(before))
+    chunks_before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*keys, _CHUNK).agg(F.max(value).alias("_m")).select(*keys, _CHUNK, F.max("_m").over(chunks_before).alias("_before"))
+    return d.join(carry, [*keys, _CHUNK]).withColumn("prior_max", F.greatest("_in", "_before")).drop(_CHUNK, "_in", "_before")
+
+
 def number_chunk(value: str | Column, width: int | float) -> Column:
     """Chunk id of a number: ``floor(value / width)``; nulls fall in their own chunk."""
     col = F.col(value) if isinstance(value, str) else value

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playrank.functions.calendar import calendar_keys, filter_days, utc_date
 from playrank.functions.search import filter_by_example, search_text
-from playrank.operators.ordering import number_chunk, positions
+from playrank.operators.ordering import number_chunk, positions, prior_max
 from playrank.operators.ratings import distinct_events, plays_since, resolve_aliases
 from playrank.plans.recommender import CUTOFF, aliases, artists, events
 from playrank.session import run_folder
@@ -161,22 +161,6 @@ def track_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "music_name", "artist_id", F.coalesce("_p", F.lit(0)).cast("bigint").alias("plays"))
 
 
-def prior_max(df: DataFrame, order: str, value: str, chunk_width: int = EVENT_RANGE) -> DataFrame:
-    """Add ``prior_max``: the largest ``value`` over all rows earlier by ``order`` (global).
-
-    Rows are ordered inside ranges of ``order``; each range's maximum is carried to
-    later ranges through a table with one row per range.
-    """
-    d = df.withColumn("_chunk", number_chunk(order, chunk_width))
-    w_in = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max(value).over(w_in))
-    per = d.groupBy("_chunk").agg(F.max(value).alias("_m"))
-    w_chunks = Window.partitionBy().orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select("_chunk", F.max("_m").over(w_chunks).alias("_before"))
-    return d.join(carry, "_chunk").withColumn("prior_max", F.greatest("_in", "_before")).drop(
-        "_chunk", "_in", "_before")
-
-
 def listener_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener: plays, distinct artists and tracks, first and last play, late plays.
 
@@ -184,7 +168,7 @@ def listener_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     later time.
     """
     d = distinct_events(events(spark, data_dir))
-    d = prior_max(d, "event_id", "update_time")
+    d = prior_max(d, [], "event_id", "update_time", number_chunk("event_id", EVENT_RANGE))
     late = F.col("update_time").isNotNull() & (F.col("update_time") < F.col("prior_max"))
     return d.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),

@@ -10,7 +10,6 @@ an explicit store root for production use.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.ml.recommendation import ALSModel
@@ -31,7 +30,7 @@ from playrank.operators.tuning import DEFAULT_GRID, cross_validate, grid_search
 from playrank.session import run_folder
 from playrank.sources import text
 from playrank.sources.ratings_log import RATINGS_SCHEMA, append_ratings, compact_ratings, read_ratings
-from playrank.sources.store import VersionedStore
+from playrank.sources.store import VersionedStore, folded_events
 from playrank.sources.tables import read_table, read_text_lines
 
 FACTORS_SCHEMA = "id int, features array<float>"
@@ -154,22 +153,6 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return read_ratings(VersionedStore(spark, f"{root}/snapshots"), version)
 
 
-def folded_events(store: VersionedStore) -> DataFrame | None:
-    """``event_id`` of all plays that any published version holds; None before the first refresh.
-
-    Each refreshed version keeps its new ids beside its rows. Every ``COMPACTED``-th refresh keeps all ids,
-    so that a reader opens few folders.
-    """
-    paths = []
-    for row in store.manifest().orderBy("version", ascending=False).select("path", "info").toLocalIterator():
-        kept = json.loads(row["info"] or "{}").get("events")
-        if kept:
-            paths.append(row["path"] + "_events")
-        if kept == "all":
-            break
-    return store.spark.read.schema("event_id bigint").parquet(*paths) if paths else None
-
-
 def refresh_into(spark: SparkSession, events_df: DataFrame, aliases_df: DataFrame, root: str,
                  cutoff: dt.datetime = CUTOFF, batch_id: int | None = None) -> int | None:
     """Add plays that no version holds yet to the latest snapshot, as a new version of which only these are written.
@@ -478,6 +461,38 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_search(spark, _split(spark, data_dir).checkpoint(eager=True))
 
 
+def backtest_into(history: DataFrame, later: DataFrame, root: str) -> DataFrame:
+    """Per listener of both tables: how many of the artists first played ``later`` were recommended before.
+
+    The five picks of a model fitted on ``history`` (``user, item, rating``) are compared with the five most
+    popular artists, both without the listener's own. The report is published below ``root``; its
+    manifest row holds the listeners and the mean hits of both methods.
+    """
+    history = history.checkpoint(eager=True)
+    pairs = later.select("user", "item").distinct().join(history.select("user").distinct(), "user", "left_semi").checkpoint(eager=True)
+    users = pairs.select("user").distinct()
+    new = pairs.join(history, ["user", "item"], "left_anti")
+    model = train_implicit(history, rank=10, iterations=10, reg=1.0, alpha=1.0, seed=SEED)
+    picks = recommend(model, n=5, users=users, exclude=history.join(users, "user", "left_semi"))
+    hits = (new.join(ev.popular_picks(history, new), ["user", "item"], "left")
+            .join(picks.select("user", "item", F.lit(1).alias("_model")), ["user", "item"], "left")
+            .groupBy("user").agg(F.count(F.lit(1)).alias("new_artists"), F.count("popular").alias("popular_hits"),
+                                 F.count("_model").alias("model_hits")))
+    seen = Observation("backtest")
+    report = users.join(hits, "user", "left").select(
+        "user", F.coalesce("new_artists", F.lit(0)).cast("bigint").alias("new_artists"),
+        *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("popular_hits", "model_hits")]).observe(
+        seen, F.count(F.lit(1)).alias("users"), F.avg("popular_hits").alias("mean_popular_hits"), F.avg("model_hits").alias("mean_model_hits"))
+    store = VersionedStore(history.sparkSession, f"{root}/backtests")
+    store.publish_with(lambda path: report.write.parquet(path), info=lambda: dict(seen.get))
+    return store.read("user int, new_artists bigint, popular_hits int, model_hits int")
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would recommendations from the export have named what listeners went on to play on the site?"""
+    return backtest_into(training_ratings(spark, data_dir), new_plays(spark, data_dir), run_folder(spark, "backtest_recommendations"))
+
+
 def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold model selection over the grid: mean and spread of AUC per candidate."""
     return cross_validate(spark, training_ratings(spark, data_dir).checkpoint(eager=True), k=5)

@@ -98,3 +98,19 @@ class VersionedStore:
         """Read the version the pointer names (or ``version``)."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path_of(version))
+
+
+def folded_events(store: VersionedStore, column: str = "event_id") -> DataFrame | None:
+    """Ids (``column``) of all events that any published version holds; None before the first ones.
+
+    A version that takes in events keeps their ids beside its rows and says so in its manifest row:
+    "new" for its own ids, "all" for those of earlier versions too, so that a reader opens few folders.
+    """
+    paths = []
+    for row in store.manifest().orderBy("version", ascending=False).select("path", "info").toLocalIterator():
+        kept = json.loads(row["info"] or "{}").get("events")
+        if kept:
+            paths.append(row["path"] + "_events")
+        if kept == "all":
+            break
+    return store.spark.read.schema(f"{column} bigint").parquet(*paths) if paths else None

@@ -1,113 +1,143 @@
-"""Streaming device state: per-device tracking with dropped late readings, and live roll-ups.
+"""Live device state: per-device tracking that drops late readings, and station and region figures.
 
-``track_devices`` keeps one state row per device with ``applyInPandasWithState``:
-messages are applied in message-id order and a reading is dropped when it is not newer
-(by event time, then message id) than the kept state. ``live_rollup`` keeps the latest
-state of every device in a versioned table and recomputes station and region figures
-after each micro-batch, which makes a replayed batch harmless.
+Both jobs handle one micro-batch at a time and keep what they know in versioned tables. A version
+names the micro-batch it took in, so a replayed one changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playrank.operators import fleet as fl
-from playrank.sources.store import VersionedStore
-
-STATE_SCHEMA = (
-    "status int, soc int, event_time_us long, msg_id long, applied long, dropped long, "
-    "faults long, offlines long, fulls long"
-)
-OUTPUT_SCHEMA = (
-    "device string, status int, soc int, event_time timestamp, applied bigint, dropped bigint, "
-    "faults bigint, offlines bigint, fulls bigint"
-)
-ENTRY_COUNTERS = {fl.FAULT: "faults", fl.OFFLINE: "offlines", fl.FULL: "fulls"}
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one device's new messages in message-id order to its kept state."""
-    if state.exists:
-        (status, soc, et, mid, applied, dropped, faults, offlines, fulls) = state.get
-        kept = {"status": status, "soc": soc, "et": et, "mid": mid, "applied": applied, "dropped": dropped,
-                "faults": faults, "offlines": offlines, "fulls": fulls}
-    else:
-        kept = {"status": None, "soc": None, "et": None, "mid": None, "applied": 0, "dropped": 0,
-                "faults": 0, "offlines": 0, "fulls": 0}
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("msg_id", kind="stable")
-    for status, soc, et, mid in zip(rows["status"], rows["soc"], rows["event_time_us"], rows["msg_id"]):
-        newer = kept["et"] is None or (et, mid) > (kept["et"], kept["mid"])
-        if not newer:
-            kept["dropped"] += 1
-            continue
-        if kept["status"] is None or int(status) != kept["status"]:
-            counter = ENTRY_COUNTERS.get(int(status))
-            if counter:
-                kept[counter] += 1
-        kept.update(status=int(status), soc=None if pd.isna(soc) else int(soc), et=int(et), mid=int(mid))
-        kept["applied"] += 1
-    state.update((kept["status"], kept["soc"], kept["et"], kept["mid"], kept["applied"], kept["dropped"],
-                  kept["faults"], kept["offlines"], kept["fulls"]))
-    yield pd.DataFrame([{
-        "device": key[0], "status": kept["status"], "soc": kept["soc"],
-        "event_time": pd.Timestamp(kept["et"], unit="us", tz="UTC"),
-        "applied": kept["applied"], "dropped": kept["dropped"], "faults": kept["faults"],
-        "offlines": kept["offlines"], "fulls": kept["fulls"],
-    }])
-
-
-def track_devices(messages: DataFrame) -> DataFrame:
-    """Streaming frame of changed device states (update mode) from a stream of messages."""
-    events = fl.decode_status(messages.dropDuplicates(["msg_id"]))
-    prepared = events.select("device", "status", "soc", F.unix_micros("event_time").alias("event_time_us"), "msg_id")
-    return prepared.groupBy("device").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
+from playrank.operators.ordering import number_chunk, prior_max
+from playrank.sources.store import VersionedStore, folded_events
 
+READING = "struct<event_time: timestamp, msg_id: bigint, status: int, soc: int>"
+TRACKED_SCHEMA = (f"device string, reading {READING}, applied bigint, dropped bigint, faults bigint, offlines bigint, "
+                  "fulls bigint, changed boolean")
+COUNTERS = ["applied", "dropped", "faults", "offlines", "fulls"]
+# Message ids per ordering range; bounds the rows of one device sorted together.
+MESSAGE_RANGE = 1_000_000
+# Micro-batches after which the ids of all applied messages are written together.
+COMPACTED = 50
 
-def start_tracking(spark: SparkSession, messages: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Run :func:`track_devices`, writing each micro-batch's changed states to its own folder.
 
-    A replayed batch overwrites its own folder with the same rows, so nothing is counted twice.
+def _taken_in(latest: dict | None, batch_id: int) -> bool:
+    return latest is not None and latest["batch_id"] is not None and batch_id <= latest["batch_id"]
+
+
+def advance(events: DataFrame, kept: DataFrame) -> DataFrame:
+    """Apply new status events to the kept device states, as if one by one in message-id order.
+
+    An event counts as applied when its (event time, message id) is greater than that of every event
+    applied before, which is the running maximum; others are dropped. ``changed`` marks devices with new events.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+    readings = events.select("device", "msg_id", F.struct("event_time", "msg_id", "status", "soc").cast(READING).alias("reading"))
+    d = prior_max(readings, ["device"], "msg_id", "reading", number_chunk("msg_id", MESSAGE_RANGE))
+    d = d.join(kept.select("device", F.col("reading").alias("_kept")), "device", "left")
+    d = d.withColumn("_last", F.greatest("prior_max", "_kept"))
+    applied = F.col("_last").isNull() | (F.col("reading") > F.col("_last"))
+    status = F.col("reading.status")
+    entry = applied & (F.col("_last").isNull() | (status != F.col("_last.status")))
+    new = d.groupBy("device").agg(
+        F.max("reading").alias("reading"), F.count_if(applied).alias("applied"), F.count_if(~applied).alias("dropped"),
+        F.count_if(entry & (status == fl.FAULT)).alias("faults"), F.count_if(entry & (status == fl.OFFLINE)).alias("offlines"),
+        F.count_if(entry & (status == fl.FULL)).alias("fulls"), F.lit(True).alias("changed"))
+    return new.unionByName(kept.withColumn("changed", F.lit(False))).groupBy("device").agg(
+        F.max("reading").alias("reading"), *[F.sum(c).alias(c) for c in COUNTERS], F.max("changed").alias("changed"))
+
+
+def track_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Publish the device states after a micro-batch of messages; redelivered messages count once."""
+    store = VersionedStore(spark, f"{root}/tracked")
+    latest = store.latest()
+    if _taken_in(latest, batch_id):
+        return
+    new, known = fl.decode_status(batch), folded_events(store, "msg_id")
+    if known is not None:
+        low, high = batch.agg(F.min("msg_id"), F.max("msg_id")).first()
+        new = new.join(known.where(F.col("msg_id").between(low, high)), "msg_id", "left_anti")
+    new = new.checkpoint(eager=True)
+    kept = spark.createDataFrame([], TRACKED_SCHEMA) if latest is None else store.read(TRACKED_SCHEMA)
+    compact = known is None or (latest["version"] + 1) % COMPACTED == 0
+    ids = new.select("msg_id") if known is None or not compact else new.select("msg_id").union(known)
+
+    def write(path: str) -> None:
+        ids.repartitionByRange("msg_id").sortWithinPartitions("msg_id").write.parquet(path + "_events")
+        advance(new, kept).write.parquet(path)
+
+    store.publish_with(write, batch_id=batch_id, info={"source": "tracking", "events": "all" if compact else "new"})
+
 
-    writer = track_devices(messages).writeStream.outputMode("update").foreachBatch(write).option(
+def start_tracking(spark: SparkSession, messages: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every device's state and counters below ``root`` current as messages arrive."""
+    writer = messages.writeStream.foreachBatch(lambda df, batch_id: track_batch(spark, df, batch_id, root)).option(
         "checkpointLocation", f"{root}/_stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def tracked_states(spark: SparkSession, root: str) -> DataFrame:
-    """Current state per device: its row from the latest micro-batch that changed it."""
-    changes = spark.read.parquet(f"{root}/changes")
-    last = F.max_by(F.struct(*[c for c in changes.columns if c not in ("device", "batch_id")]), "batch_id")
-    return changes.groupBy("device").agg(last.alias("_s")).select(
-        "device", "_s.status", "_s.soc", "_s.event_time", "_s.applied", "_s.dropped", "_s.faults",
-        "_s.offlines", "_s.fulls")
+def tracked_states(spark: SparkSession, root: str, changed_only: bool = False) -> DataFrame:
+    """Current state and counters per device, or only of devices with events in the last micro-batch."""
+    states = VersionedStore(spark, f"{root}/tracked").read(TRACKED_SCHEMA)
+    return (states.where("changed") if changed_only else states).select(
+        "device", "reading.status", "reading.soc", "reading.event_time", *COUNTERS)
 
 
 STATES_SCHEMA = "device string, status int, soc int, event_time timestamp, msg_id bigint"
+COUNTS = ["faults", "free", "charging", "offline", "total"]
+COUNTS_SCHEMA = "station_id string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+REGION_FIGURES = ["devices", "faulty", "offline", "stations", "general_alarms", "critical_alarms"]
+REGIONS_SCHEMA = "level string, code string, " + ", ".join(f"{c} bigint" for c in REGION_FIGURES)
+
+
+def moved_counts(old: DataFrame, new: DataFrame, devices: DataFrame) -> DataFrame:
+    """``station_id`` and by how much its counts change when ``new`` device states take the place of ``old`` ones."""
+    signed = old.select("device", "status", F.lit(-1).alias("_n")).unionByName(new.select("device", "status", F.lit(1).alias("_n")))
+    placed = signed.join(devices.select(F.col("device_code").alias("device"), "station_id"), "device")
+    of = {"faults": fl.FAULT, "free": fl.FREE, "charging": fl.CHARGING, "offline": fl.OFFLINE}
+    return placed.groupBy("station_id").agg(
+        *[F.sum(F.when(F.col("status") == code, F.col("_n")).otherwise(0)).alias(c) for c, code in of.items()], F.sum("_n").alias("total"))
+
+
+def moved_regions(regions: DataFrame, old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFrame:
+    """``regions`` after the counts of some stations went from ``old`` to ``new``."""
+    gone = fl.region_rollup(old, stations).select("level", "code", *[(-F.col(c)).alias(c) for c in REGION_FIGURES])
+    return regions.unionByName(gone).unionByName(fl.region_rollup(new, stations)).groupBy("level", "code").agg(
+        *[F.sum(c).alias(c) for c in REGION_FIGURES])
 
 
 def rollup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, devices: DataFrame, stations: DataFrame,
-                 root: str) -> None:
-    """Merge a micro-batch into the device states and publish station and region figures."""
-    states = VersionedStore(spark, f"{root}/states")
-    latest = states.latest()
-    if latest is not None and latest["batch_id"] is not None and batch_id <= latest["batch_id"]:
+                 root: str, recount: bool = False) -> None:
+    """Merge a micro-batch into the device states and publish station and region figures.
+
+    Only devices with a newer state move the figures: their old share is taken off and the new one
+    added. ``recount`` works the figures out from all states instead, as needed when the registries changed.
+    """
+    store = VersionedStore(spark, f"{root}/states")
+    latest = store.latest()
+    if _taken_in(latest, batch_id):
         return
-    events = fl.decode_status(batch).select("device", "status", "soc", "event_time", "msg_id")
-    merged = events if latest is None else states.read(STATES_SCHEMA).unionByName(events)
-    current = fl.latest_state(merged).checkpoint(eager=True)
-    counts = fl.station_counts(current, devices, stations).checkpoint(eager=True)
-    regions = fl.region_rollup(counts, stations)
+    fresh = fl.latest_state(fl.decode_status(batch, once=False))
+    known = spark.createDataFrame([], STATES_SCHEMA) if latest is None else store.read(STATES_SCHEMA)
+    if latest is None or recount:
+        current = fl.latest_state(known.unionByName(fresh)).checkpoint(eager=True)
+        counts = fl.station_counts(current, devices, stations).checkpoint(eager=True)
+        regions = fl.region_rollup(counts, stations)
+    else:
+        old = known.join(fresh.select("device"), "device", "left_semi").checkpoint(eager=True)
+        new = fl.latest_state(old.unionByName(fresh)).checkpoint(eager=True)
+        current = known.join(new.select("device"), "device", "left_anti").unionByName(new)
+        before = spark.read.schema(COUNTS_SCHEMA).parquet(latest["path"] + "_stations")
+        moved = moved_counts(old, new, devices).where(" or ".join(f"{c} <> 0" for c in COUNTS)).checkpoint(eager=True)
+        counts = before.unionByName(moved.join(before.select("station_id"), "station_id", "left_semi")).groupBy("station_id").agg(
+            *[F.sum(c).alias(c) for c in COUNTS]).checkpoint(eager=True)
+        touched = [c.join(moved.select("station_id"), "station_id", "left_semi") for c in (before, counts)]
+        regions = moved_regions(spark.read.schema(REGIONS_SCHEMA).parquet(latest["path"] + "_regions"), *touched, stations)
 
     def write(path: str) -> None:
         current.write.parquet(path)
@@ -115,14 +145,18 @@ def rollup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, devices:
                                        "station_id").write.parquet(path + "_stations")
         regions.write.parquet(path + "_regions")
 
-    states.publish_with(write, batch_id=batch_id, info={"source": "live_rollup"})
+    store.publish_with(write, batch_id=batch_id, info={"source": "live_rollup"})
 
 
 def start_live_rollup(spark: SparkSession, messages: DataFrame, devices: DataFrame, stations: DataFrame,
                       root: str, available_now: bool = True) -> StreamingQuery:
-    """Keep station and region figures current as status messages arrive."""
+    """Keep station and region figures current as status messages arrive.
+
+    Each start counts everything once, with the registries as they are then; later micro-batches only add changes.
+    """
+    runs = count()
     writer = messages.writeStream.foreachBatch(
-        lambda df, bid: rollup_batch(spark, df, bid, devices, stations, root)).option(
+        lambda df, batch_id: rollup_batch(spark, df, batch_id, devices, stations, root, recount=next(runs) == 0)).option(
         "checkpointLocation", f"{root}/_stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

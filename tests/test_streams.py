@@ -183,3 +183,33 @@ def test_live_rollup_after_each_run_equals_batch_on_rows_seen(spark, tmp_path):
         s = spark.readStream.schema(MSG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
         live.start_live_rollup(spark, s, devices, stations, root).awaitTermination()
         assert sorted(tuple(r) for r in live.published_regions(spark, root).collect()) == batch_figures(rows[:upto])
+
+
+def test_rollup_changes_equal_a_recount_in_any_batch_order(spark, tmp_path):
+    rows = _messages(120)
+    devices = spark.createDataFrame([("P1", "s1"), ("P2", "s1"), ("P3", "s2"), ("P4", "unknown")], "device_code string, station_id string")
+    stations = spark.createDataFrame([("s1", "110000", "110100", "110101"), ("s2", "110000", "110200", None), ("s3", "120000", "120100", "")],
+                                     "station_id string, province_code string, city_code string, district_code string")
+    random.Random(8).shuffle(rows)
+    seen, root = [], str(tmp_path / "live")
+    for batch_id, (start, end) in enumerate([(0, 10), (10, 70), (60, 122)]):  # some messages come twice
+        batch = spark.createDataFrame(rows[start:end], MSG_SCHEMA)
+        seen += rows[start:end]
+        live.rollup_batch(spark, batch, batch_id, devices, stations, root)
+        live.rollup_batch(spark, batch, batch_id, devices, stations, root)  # a replay
+        state = fl.latest_state(fl.decode_status(spark.createDataFrame(seen, MSG_SCHEMA)))
+        want = fl.region_rollup(fl.station_counts(state, devices, stations), stations)
+        assert sorted(tuple(r) for r in live.published_regions(spark, root).collect()) == sorted(tuple(r) for r in want.collect())
+    assert VersionedStore(spark, f"{root}/states").manifest().count() == 3
+
+
+def test_tracking_counts_redelivered_messages_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "COMPACTED", 2)
+    monkeypatch.setattr(live, "MESSAGE_RANGE", 7)  # several ordering ranges per device
+    rows, split, whole = _messages(60), str(tmp_path / "split"), str(tmp_path / "whole")
+    for batch_id, (start, end) in enumerate([(0, 25), (15, 40), (10, 45), (0, 62)]):
+        live.track_batch(spark, spark.createDataFrame(rows[start:end], MSG_SCHEMA), batch_id, split)
+    live.track_batch(spark, spark.createDataFrame(rows, MSG_SCHEMA), 0, whole)
+    got, want = (sorted(tuple(r) for r in live.tracked_states(spark, root).collect()) for root in (split, whole))
+    assert got == want and sum(r[4] + r[5] for r in got) == 60
+    assert 0 < live.tracked_states(spark, split, changed_only=True).count() <= 4

@@ -181,3 +181,22 @@ def test_strict_time_parsing_fails_on_junk_and_search_modes(spark):
     assert search_text(tracks, "music_name", "  ", "substring").count() == 4
     assert [r["id"] for r in filter_by_example(tracks, {"music_name": "Echo", "id": None}).collect()] == [3]
     assert filter_by_example(tracks, {"music_name": ""}).count() == 4
+
+
+def test_walks_double_and_end_in_cycles(spark):
+    chain = [(f"n{i:04d}", f"n{i - 1:04d}" if i else None) for i in range(300)]
+    loop = [("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("self", "self")]
+    tree = spark.createDataFrame([(i, p, i, 0) for i, p in chain + loop], "id string, parent_id string, name string, position int")
+    parent = dict(chain + loop)
+    want = set()
+    for node in parent:
+        seen, at = [], node
+        while at is not None and at not in seen:
+            seen.append(at)
+            at = parent[at]
+        want |= {(node, a, d) for d, a in enumerate(seen)}
+    assert {tuple(r) for r in hi.ancestors(tree).collect()} == want
+    assert {tuple(r) for r in hi.ancestors(tree, max_depth=2).collect()} == {w for w in want if w[2] <= 2}
+    deepest = hi.build_forest(tree).orderBy("depth", ascending=False).first()
+    assert (deepest["id"], deepest["root"], deepest["depth"]) == ("n0299", "n0000", 299) and deepest["path"][1] == "n0001"
+    assert hi.build_forest(tree).count() == 300
