@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from playrank.functions.calendar import calendar_keys, filter_days, utc_date
 from playrank.functions.search import filter_by_example, search_text
-from playrank.operators.ordering import number_chunk, positions, prior_max
+from playrank.operators.ordering import number_chunk, positions, previous_values, prior_max, row_chunks
 from playrank.operators.ratings import distinct_events, plays_since, resolve_aliases
 from playrank.plans.recommender import CUTOFF, aliases, artists, events
 from playrank.session import run_folder
+from playrank.sources import text
 from playrank.sources.store import path_exists
 from playrank.sources.tables import SCHEMAS, read_table
 
@@ -63,6 +64,49 @@ def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("update_time").alias("first_play"), F.max("update_time").alias("last_play"))
 
 
+def weekly_artist_chart(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most played artists of each week, with last week's rank and the number of weeks in the chart.
+
+    Weeks begin on Monday, UTC. Ties go to the smaller artist id.
+    """
+    week = F.trunc(utc_date("update_time"), "week").alias("week")
+    plays = _canonical(spark, data_dir).where("update_time is not null").groupBy(week, "artist_id").agg(F.count(F.lit(1)).alias("plays"))
+    best = Window.partitionBy("week").orderBy(F.col("plays").desc(), "artist_id")
+    chart = plays.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    weeks = Window.partitionBy("artist_id").orderBy("week")
+    follows = F.lag("week").over(weeks) == F.date_sub("week", 7)
+    chart = chart.withColumns({"last_rank": F.when(follows, F.lag("rank").over(weeks)), "weeks": F.row_number().over(weeks)})
+    names = text.artist_names(artists(spark, data_dir)).withColumnRenamed("item", "artist_id")
+    return chart.join(names, "artist_id", "left").select("week", "rank", "artist_id", "name", "plays", "last_rank", "weeks")
+
+
+# Longest pause between two plays, in minutes, for the later one to follow the earlier.
+PAUSE = 30
+
+
+def next_track_suggestions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each track, the ``n`` others that most listeners played right after it.
+
+    Only catalogue tracks count. A play follows the listener's play before it if it begins within
+    ``PAUSE`` minutes. Ties go to the track that follows more often, then to the smaller id.
+    """
+    tracks = read_table(spark, data_dir, "tracks").select("id", "music_name")
+    plays = distinct_events(events(spark, data_dir).where("update_time is not null and music_id is not null"))
+    plays = plays.join(tracks.select(F.col("id").alias("music_id")), "music_id", "left_semi").select(
+        "user_id", "event_id", "music_id", "update_time").checkpoint(eager=True)
+    d, chunk = row_chunks(plays, ["user_id"], "update_time")
+    d = previous_values(d, ["user_id"], ["update_time", "event_id"], chunk, ["music_id", "update_time"])
+    soon = F.unix_micros("update_time") - F.unix_micros("prev_update_time") <= PAUSE * 60_000_000
+    pairs = d.where(F.col("prev_exists") & soon & (F.col("music_id") != F.col("prev_music_id")))
+    per_listener = pairs.groupBy(F.col("prev_music_id").alias("track_id"), F.col("music_id").alias("next_id"), "user_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    counts = per_listener.groupBy("track_id", "next_id").agg(F.count(F.lit(1)).alias("listeners"), F.sum("_n").alias("times"))
+    best = Window.partitionBy("track_id").orderBy(F.col("listeners").desc(), F.col("times").desc(), "next_id")
+    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return top.join(tracks.withColumnRenamed("id", "next_id"), "next_id").select(
+        "track_id", "rank", "next_id", "music_name", "listeners", "times")
+
+
 def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listeners and plays per UTC day of play."""
     d = distinct_events(events(spark, data_dir).where(F.col("update_time").isNotNull()))
