@@ -4,6 +4,7 @@ import random
 import shutil
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
@@ -90,3 +91,16 @@ def test_every_user_gets_as_many_negatives_as_held_out_items(spark):
     drawn = Counter(r.item for r in rows if r.user >= 10)
     mean = 390 * 3 / 47
     assert len(drawn) == 47 and all(abs(n - mean) < 5 * mean**0.5 for n in drawn.values())
+
+
+def test_similar_items_among_nearly_parallel_ones(spark, model, tmp_path):
+    vectors = {i: np.float32([s * np.cos(i * 1e-4), s * np.sin(i * 1e-4)]) for i, s in enumerate(random.Random(6).choices([0.3, 1.7, 9.1], k=30))}
+    model.write().save(f"{tmp_path}/fitted")
+    shutil.copytree(f"{tmp_path}/fitted/metadata", f"{tmp_path}/made/metadata")
+    for name in ("userFactors", "itemFactors"):
+        spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], FACTORS).write.parquet(f"{tmp_path}/made/{name}")
+    found = similar_items(ALSModel.load(f"{tmp_path}/made"), f"{tmp_path}/similar", 4).collect()
+    unit = {i: v.astype(float) / np.linalg.norm(v.astype(float)) for i, v in vectors.items()}
+    for item in vectors:
+        got = [r.similar for r in sorted(found, key=lambda r: r["rank"]) if r.item == item]
+        assert got == sorted(set(vectors) - {item}, key=lambda other: (-(unit[item] @ unit[other]), other))[:4]
