@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playrank.operators import evaluate as ev
 from playrank.operators.model import recommend, score_pairs, train_implicit
 from playrank.operators.ratings import resolve_aliases, sum_ratings
-from playrank.operators.tuning import grid_search
+from playrank.operators.tuning import fits_at_once, grid_search
 from playrank.plans.recommender import read_snapshot, refresh_into
 from playrank.sources.store import VersionedStore
 
@@ -249,3 +250,14 @@ def test_nightly_rerun_without_new_plays_publishes_no_snapshot(spark, tmp_path):
         scores = [s for _, s in sorted(ranks)]
         assert scores == sorted(scores, reverse=True)
     assert second.count() == first.count()
+
+
+def test_factors_are_checkpointed_in_every_iteration(spark, monkeypatch):
+    found, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, rows: found.append(als.getCheckpointInterval()) or fit(als, rows))
+    train_implicit(spark.createDataFrame([(1, 1, 1.0), (2, 2, 1.0)], "user int, item int, rating double"), rank=2, iterations=2)
+    assert found == [1]
+
+
+def test_large_fits_run_one_at_a_time():
+    assert [fits_at_once(pairs, 4) for pairs in (0, 1_000_000, 20_000_000)] == [4, 4, 1]
