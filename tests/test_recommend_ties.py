@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
+from playrank.operators import model as operator
 from playrank.operators.evaluate import item_index, sample_negatives
 from playrank.operators.model import recommend, score_pairs, similar_items, train_implicit
 
@@ -104,3 +105,15 @@ def test_similar_items_among_nearly_parallel_ones(spark, model, tmp_path):
     for item in vectors:
         got = [r.similar for r in sorted(found, key=lambda r: r["rank"]) if r.item == item]
         assert got == sorted(set(vectors) - {item}, key=lambda other: (-(unit[item] @ unit[other]), other))[:4]
+
+
+def test_only_items_in_reach_are_proposed(spark, monkeypatch):
+    monkeypatch.setattr(operator, "ITEM_BLOCK", 500)
+    rng = np.random.default_rng(7)
+    users, items = rng.normal(size=(40, 5)) * 1e-4, rng.normal(size=(2000, 5)) * rng.uniform(size=(2000, 1)) ** 4
+    tables = [spark.createDataFrame([(i, row) for i, row in enumerate(m.tolist())], "id int, features array<double>") for m in (users, items)]
+    wanted = spark.createDataFrame([(u, 8) for u in range(40)], "user int, width int")
+    found = operator._fetch(tuple(tables), wanted, 2000).collect()
+    best = np.argsort(-(users @ items.T), axis=1)[:, :8]
+    assert {(u, int(i)) for u in range(40) for i in best[u]} <= {(r.user, r.item) for r in found}
+    assert len(found) < 2 * 8 * 40
