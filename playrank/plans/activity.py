@@ -27,6 +27,8 @@ from playrank.sources.tables import SCHEMAS, read_table
 
 # Event ids per ordering range; bounds the rows of one listener sorted in one task.
 EVENT_RANGE = 1_000_000
+# The most tasks that ranges of event ids are dealt to.
+MOST_TASKS = 10_000
 
 
 def _canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +213,10 @@ def listener_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A play is late when some play with a smaller event id (of any listener) has a
     later time.
     """
-    d = distinct_events(events(spark, data_dir))
-    d = prior_max(d, [], "event_id", "update_time", number_chunk("event_id", EVENT_RANGE))
+    played, ids = events(spark, data_dir), number_chunk("event_id", EVENT_RANGE // 4)
+    first, last = played.agg(F.min(ids), F.max(ids)).first()
+    d = distinct_events(played).repartition(min((last or 0) - (first or 0) + 1, MOST_TASKS), ids)  # a task sorts few ranges, however many plays there are
+    d = prior_max(d, [], "event_id", "update_time", ids)
     late = F.col("update_time").isNotNull() & (F.col("update_time") < F.col("prior_max"))
     return d.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),

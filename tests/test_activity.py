@@ -54,3 +54,12 @@ def test_approx_distinct_is_close_in_groups_of_any_size(spark):
     for k in (1, 2):
         exact = df.where(F.col("k") == k).select("v").distinct().count()
         assert abs(got[k] - exact) <= 0.05 * exact
+
+
+def test_profile_deals_ranges_of_plays_to_tasks_of_their_own(spark, tmp_path):
+    rows = [(i * 250_000, 1, 2, 3, dt.datetime(2018, 1, 1 + i % 3, tzinfo=dt.timezone.utc)) for i in range(20)]
+    spark.createDataFrame(rows, "event_id bigint, user_id int, artist_id int, music_id int, update_time timestamp").write.parquet(
+        f"{tmp_path}/play_events.parquet")
+    found = activity.listener_activity_profile(spark, str(tmp_path))
+    assert "], 20" in next(x for x in found._jdf.queryExecution().analyzed().toString().splitlines() if "RepartitionByExpression" in x)
+    assert found.select("plays", "late_plays").first() == (20, 12)
