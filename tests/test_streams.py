@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from playrank.operators import fleet as fl
+from playrank.plans import streams
 from playrank.plans.recommender import read_snapshot, refresh_into
 from playrank.sources.store import VersionedStore
 from playrank.streaming import devices as live
@@ -213,3 +214,10 @@ def test_tracking_counts_redelivered_messages_once(spark, tmp_path, monkeypatch)
     got, want = (sorted(tuple(r) for r in live.tracked_states(spark, root).collect()) for root in (split, whole))
     assert got == want and sum(r[4] + r[5] for r in got) == 60
     assert 0 < live.tracked_states(spark, split, changed_only=True).count() <= 4
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    land(spark, _messages(), MSG_SCHEMA, f"{tmp_path}/device_messages.parquet", 5, "msg_id")
+    monkeypatch.setattr(streams, "run_folder", lambda *_: f"{tmp_path}/run")
+    found = streams.live_device_tracking(spark, str(tmp_path))
+    assert found.count() and VersionedStore(spark, f"{tmp_path}/run/tracked").manifest().count() == 1
