@@ -221,3 +221,15 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "run_folder", lambda *_: f"{tmp_path}/run")
     found = streams.live_device_tracking(spark, str(tmp_path))
     assert found.count() and VersionedStore(spark, f"{tmp_path}/run/tracked").manifest().count() == 1
+
+
+def test_deliveries_are_compared_only_if_a_session_subscribed_twice(spark):
+    messages = spark.createDataFrame([(1, "pile.alarm", '{"pileCode":"P1"}', None)], MSG_SCHEMA)
+    devices = spark.createDataFrame([("P1", "s1")], "device_code string, station_id string")
+    stations = spark.createDataFrame([("s1", "11", "1101", "1101")], "station_id string, province_code string, city_code string, district_code string")
+    subs = [("w1", "1101", "pile.*"), ("w2", "11", "p*m"), ("w3", "11", "pile.alarm"), ("w4", "11", "pile")]
+    for more, compared in ([], False), ([("w1", "11", "*")], True):
+        found = routing.route(messages, devices, stations, spark.createDataFrame(
+            subs + more, "session_id string, org_code string, channel_pattern string"))
+        assert sorted(r.session_id for r in found.collect()) == ["w1", "w2", "w3"]
+        assert ("Deduplicate" in found._jdf.queryExecution().analyzed().toString()) == compared
