@@ -1,6 +1,7 @@
 """Hand-worked cases of aliasing, refresh, AUC, sampling, ALS quality and recommendation."""
 
 import datetime as dt
+import time
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -261,3 +262,13 @@ def test_factors_are_checkpointed_in_every_iteration(spark, monkeypatch):
 
 def test_large_fits_run_one_at_a_time():
     assert [fits_at_once(pairs, 4) for pairs in (0, 1_000_000, 20_000_000)] == [4, 4, 1]
+
+
+def test_models_tried_in_tuning_do_not_pile_up(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, split = set(cached()), ev.holdout_split(planted(spark)).checkpoint(eager=True)
+    grid_search(spark, split, [(2, 1.0, 1.0)] * 3, iterations=1, parallelism=1)
+    until = time.monotonic() + 5  # Spark frees in the background
+    while len(set(cached()) - before) > 2 and time.monotonic() < until:
+        time.sleep(0.1)
+    assert len(set(cached()) - before) <= 2  # user and item factors of the last model
