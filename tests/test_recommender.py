@@ -2,10 +2,12 @@
 
 import datetime as dt
 import time
+from threading import Event
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from playrank import session
 from playrank.operators import evaluate as ev
 from playrank.operators.model import recommend, score_pairs, train_implicit
 from playrank.operators.ratings import resolve_aliases, sum_ratings
@@ -272,3 +274,12 @@ def test_models_tried_in_tuning_do_not_pile_up(spark):
     while len(set(cached()) - before) > 2 and time.monotonic() < until:
         time.sleep(0.1)
     assert len(set(cached()) - before) <= 2  # user and item factors of the last model
+
+
+def test_disk_is_freed_while_a_fit_runs(spark, monkeypatch):
+    freed, during = Event(), []
+    monkeypatch.setattr(session, "FREE_EVERY", 0.1, raising=False)
+    monkeypatch.setattr(session, "free_unused", lambda spark: freed.set(), raising=False)
+    monkeypatch.setattr(ALS, "fit", lambda als, rows: during.append(freed.wait(5)))
+    train_implicit(spark.createDataFrame([(1, 1, 1.0)], "user int, item int, rating double"))
+    assert during == [True]
