@@ -10,6 +10,7 @@ of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,12 @@ from playrank.llm.text import WordHasher, slices, words
 REMEMBERED = 500_000
 #: Text tokenised at once; new words of a larger slice are merged into the known ones less often.
 TOKENISED_BYTES = 2 << 20
+#: How CLIP's tokenizer and its kin split texts: contractions, runs of letters, single digits, runs of anything else.
+LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Keeps words apart that are encoded together.
+STOP = "\x01"
+#: Words encoded together; longer texts take the tokenizer more time a word.
+JOINED = 50
 #: Output rows sent back at once.
 ROWS = 2_000
 
@@ -35,16 +42,31 @@ ROWS = 2_000
 class WordTokenizer:
     """Token ids of texts from a tokenizer that never joins words across ASCII white space.
 
-    Each distinct word is encoded once and looked up by its hash afterwards.
+    Each distinct word is encoded once and looked up by its hash afterwards. If the tokenizer splits
+    texts by ``LETTER_RUNS``, words are cut where it always cuts them, so that far fewer are distinct.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task; threads would each hold memory
         self.tokenizer = Tokenizer.from_str(definition)
-        self.marks = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kinds = self._kinds(json.loads(definition).get("pre_tokenizer"))
         self.hasher = WordHasher()
+        stop = self.tokenizer.encode(STOP, add_special_tokens=False).ids
+        self.stop = stop[0] if len(stop) == 1 else None
         self._forget()
 
+    def _kinds(self, splitter: dict | None) -> np.ndarray | None:
+        """ASCII letters, digits and punctuation apart, but for apostrophes and what special tokens are made of."""
+        first = ((splitter or {}).get("pretokenizers") or [splitter or {}])[0]
+        if first.get("pattern") != {"Regex": LETTER_RUNS} or not first.get("invert"):
+            return None
+        kinds = np.zeros(256, np.uint8)
+        for byte in range(33, 127):
+            kinds[byte] = 1 if chr(byte).isalpha() else 2 if chr(byte).isdigit() else 3
+        kinds[[ord("'"), *(byte for mark in self.marks for byte in mark if kinds[byte] != 1)]] = 0
+        return kinds
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
@@ -54,29 +76,30 @@ class WordTokenizer:
     def _encode(self, fresh: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words, and how many each has.
 
-        Many words are encoded at once, kept apart by a special token.
+        Many words are encoded at once, kept apart by a control character with an id of its own.
         """
-        if not self.marks or any(m in w for w in fresh if "<" in w for m in self.marks):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
-        mark, stop = next(iter(self.marks.items()))
-        joined = [mark.join([*fresh[i : i + 1000], ""]) for i in range(0, len(fresh), 1000)]
-        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
-        return ids[ids != stop], np.diff(np.flatnonzero(ids == stop), prepend=-1) - 1
+        if self.stop is not None:
+            joined = [f" {STOP} ".join([*fresh[i : i + JOINED], ""]) for i in range(0, len(fresh), JOINED)]
+            found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+            stops = np.flatnonzero(ids == self.stop)
+            if len(stops) == len(fresh):  # no word has this id itself
+                return ids[ids != self.stop], np.diff(stops, prepend=-1) - 1
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
 
     def _learn(self, hashes: np.ndarray, fresh: list[str]) -> None:
         ids, n = self._encode(fresh)
         at = len(self.ids) + np.cumsum(n) - n
         self.ids = np.concatenate([self.ids, ids])
         known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")  # merges two sorted runs
         self.known = known[order]
         self.at = np.concatenate([self.at, at])[order]
         self.n = np.concatenate([self.n, n])[order]
 
     def __call__(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        found = words(texts)
+        found = words(texts, kinds=self.kinds)
         distinct, first, inverse = np.unique(self.hasher(found), return_index=True, return_inverse=True)
         place = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)

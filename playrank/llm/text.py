@@ -84,13 +84,22 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def words(column: pa.Array, separators: bytes = SPACES) -> Words:
+def words(column: pa.Array, separators: bytes = SPACES, kinds: np.ndarray | None = None) -> Words:
+    """Words of a string column.
+
+    ``kinds`` numbers the 256 bytes. Words are also cut between two bytes of different kinds, unless one has kind 0.
+    """
     data, offsets = value_buffer(column)
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     within = inside[data]
     before, after = np.zeros_like(within), np.zeros_like(within)
     before[1:], after[:-1] = within[:-1], within[1:]
+    if kinds is not None:
+        kind = kinds[data]
+        joined = (kind[1:] == kind[:-1]) | (kind[1:] == 0) | (kind[:-1] == 0)
+        before[1:] &= joined
+        after[:-1] &= joined
     edges = offsets[1:-1]
     before[edges[edges < len(data)]] = False
     after[edges[edges > 0] - 1] = False

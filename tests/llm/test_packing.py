@@ -4,11 +4,12 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import DOCS, documents
 from tokenizers import Tokenizer
 
-from playrank.llm.packing import LevelPacker, pack_documents
+from playrank.llm.packing import LevelPacker, WordTokenizer, pack_documents
 from playrank.llm.queries import tokenizer_file
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary files")
@@ -39,6 +40,28 @@ def test_every_token_once(spark, width):
         assert at <= width and at & (at - 1) == 0
 
 
+def word_tokenizer():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return WordTokenizer(file.read())
+
+
+def test_cut_words_give_the_ids_of_whole_texts():
+    # Texts made up for the test from signs at which words may or may not be cut.
+    signs = [*"aZsrtJ19'.,<|>-_ \n\x01é\u0301\u030c\u0338İ中²", "<|endoftext|>", "'re", "'s", None]
+    rng, encode = np.random.default_rng(3), word_tokenizer()
+    plain = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for size in [1, 2, 3, 12] * 25:
+        texts = ["".join(s or "" for s in rng.choice(np.array(signs, object), size)) for _ in range(60)]
+        want = [e.ids + [2] for e in plain.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encode(pa.array(texts), 2)] == want
+
+
+def test_punctuation_makes_no_new_words():
+    encode = word_tokenizer()
+    encode(pa.array([f"{word}{sign} ({word})" for word in ("tree", "Baum", "árbol", "x86") for sign in ",.;:!?"]), 2)
+    assert len(encode.known) == 6 + 8  # tree, Baum, árbol, (árbol, x and 86; signs. Nothing is cut beside other letters than ASCII ones
+
+
 def test_levels_fill_windows_online():
     packer, rng, closed = LevelPacker(100), np.random.default_rng(0), 0
     for i in range(3000):
